@@ -222,3 +222,87 @@ def approx_activity_quantiles_job(spark: SparkSession, tables_dir: str) -> DataF
     """q, n_actions_est for q = 0.5, 0.9, 0.99 of actions per user, rank error <= 1e-4."""
     per_user = act.actions_per_user(lenient_actions(read_log(spark, tables_dir)))
     return sketches.approx_quantiles(per_user, "n_actions", (0.5, 0.9, 0.99), out="n_actions_est")
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.  Each
+# states what one job returns, independently of the Spark code; the tests compare
+# the two.  Jobs that must fail on bad lines have none: SQL cannot state a failure.
+
+#: Common table expressions: the log in input order, its data lines, their parse,
+#: per-user counts of valid lines and the histogram of those counts.
+LOG_CTES_SQL = r"""
+WITH ordered AS (
+    SELECT l.file_id, l.line_no, l.line,
+           row_number() OVER (ORDER BY f.path, l.line_no) - 1 AS idx
+    FROM log_lines l JOIN log_files f USING (file_id)),
+data AS (SELECT file_id, line_no, line FROM ordered WHERE idx > 0),
+fields AS (SELECT file_id, line_no, line, string_split(line, chr(9)) AS fs FROM data),
+classified AS (
+    SELECT file_id, line_no, line, fs[2] AS action_ts,
+           CASE WHEN len(fs) < 3 THEN 'too_few_fields'
+                WHEN NOT regexp_full_match(fs[3], '[+-]?[0-9]+') THEN 'bad_user_id'
+                WHEN try_cast(fs[3] AS BIGINT) IS NULL THEN 'user_id_out_of_range'
+           END AS reason,
+           CASE WHEN len(fs) >= 3 AND regexp_full_match(fs[3], '[+-]?[0-9]+')
+                THEN try_cast(fs[3] AS BIGINT) END AS user_id
+    FROM fields),
+valid AS (SELECT file_id, line_no, user_id, action_ts FROM classified WHERE reason IS NULL),
+per_user AS (SELECT user_id, count(*) AS n_actions FROM valid GROUP BY user_id),
+hist AS (SELECT n_actions, count(*) AS n_users FROM per_user GROUP BY n_actions)
+"""
+
+LINE_INDEX_SQL = LOG_CTES_SQL + "SELECT idx, line FROM ordered"
+
+DATA_LINES_SQL = LOG_CTES_SQL + "SELECT file_id, line_no, line FROM data"
+
+BAD_LINES_SQL = LOG_CTES_SQL + (
+    "SELECT file_id, line_no, line, reason FROM classified WHERE reason IS NOT NULL")
+
+VALID_ACTIONS_SQL = LOG_CTES_SQL + "SELECT file_id, line_no, user_id, action_ts FROM valid"
+
+VALID_ACTIONS_PER_USER_SQL = LOG_CTES_SQL + "SELECT user_id, n_actions FROM per_user"
+
+VALID_HISTOGRAM_SQL = LOG_CTES_SQL + "SELECT n_actions, n_users FROM hist"
+
+VALID_REPORT_SQL = LOG_CTES_SQL + """
+SELECT -1::BIGINT AS ord, 'uniq users ' || count(*) AS line FROM per_user
+UNION ALL SELECT 0, 'sessions sizes distrib:'
+UNION ALL SELECT n_actions, n_actions || chr(9) || n_users FROM hist
+"""
+
+VALID_HISTOGRAM_LINES_SQL = LOG_CTES_SQL + (
+    "SELECT n_actions || chr(9) || n_users AS line FROM hist")
+
+SORTED_HISTOGRAM_LINES_SQL = LOG_CTES_SQL + (
+    "SELECT row_number() OVER (ORDER BY n_actions) - 1 AS idx, "
+    "n_actions || chr(9) || n_users AS line FROM hist")
+
+LOG_FILE_SUMMARY_SQL = LOG_CTES_SQL + """
+SELECT f.file_id, f.path, f.landed_at,
+       coalesce(a.n_lines, 0)::BIGINT AS n_lines,
+       coalesce(b.n_data, 0)::BIGINT AS n_data,
+       coalesce(b.n_bad, 0)::BIGINT AS n_bad,
+       coalesce(b.n_users, 0)::BIGINT AS n_users
+FROM log_files f
+LEFT JOIN (SELECT file_id, count(*) AS n_lines FROM log_lines GROUP BY file_id) a USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) AS n_data, count(reason) AS n_bad,
+                  count(DISTINCT user_id) AS n_users
+           FROM classified GROUP BY file_id) b USING (file_id)
+"""
+
+ACTIVITY_SUMMARY_SQL = LOG_CTES_SQL + """,
+cum AS (SELECT n_actions, n_users,
+               sum(n_users) OVER (ORDER BY n_actions) AS c,
+               sum(n_users) OVER () AS u
+        FROM hist)
+SELECT coalesce(sum(n_users), 0)::BIGINT AS n_users,
+       coalesce(sum(n_actions * n_users), 0)::BIGINT AS n_actions,
+       coalesce(sum(n_users) FILTER (WHERE n_actions = 1), 0)::BIGINT AS n_single,
+       (sum(n_actions * n_users) / sum(n_users))::DOUBLE AS mean_actions,
+       min(n_actions) FILTER (WHERE c >= (u * 50 + 99) // 100)::BIGINT AS p50,
+       min(n_actions) FILTER (WHERE c >= (u * 90 + 99) // 100)::BIGINT AS p90,
+       min(n_actions) FILTER (WHERE c >= (u * 99 + 99) // 100)::BIGINT AS p99,
+       max(n_actions)::BIGINT AS max_actions
+FROM cum
+"""

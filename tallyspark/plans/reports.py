@@ -88,3 +88,54 @@ def report_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def histogram_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per printed histogram: n_users, n_actions, n_single, mean, p50, p90, p99, max."""
     return profile(read_reports(spark, tables_dir))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over ``report_lines`` registered as a view; each states what
+# one job returns, and the tests compare the Spark result with it.
+
+REPORT_BUCKETS_SQL = r"""
+SELECT run_id, line_no,
+       CAST(split_part(line, chr(9), 1) AS BIGINT) AS n_actions,
+       CAST(split_part(line, chr(9), 2) AS BIGINT) AS n_users
+FROM report_lines
+WHERE regexp_full_match(line, '[0-9]+\t[0-9]+')
+"""
+
+REPORT_CHECK_SQL = r"""
+WITH b AS (""" + REPORT_BUCKETS_SQL + r"""),
+d AS (SELECT run_id, n_actions, n_users,
+             n_actions < lag(n_actions) OVER (PARTITION BY run_id ORDER BY line_no) AS descent
+      FROM b),
+agg AS (SELECT run_id, sum(n_users) AS sum_users, count(*) AS n_buckets,
+               max(n_actions) AS max_n_actions, count(*) FILTER (WHERE descent) AS n_descents
+        FROM d GROUP BY run_id),
+s AS (SELECT run_id, min_by(CAST(substr(line, 12) AS BIGINT), line_no) AS stated
+      FROM report_lines WHERE regexp_full_match(line, 'uniq users [0-9]+') GROUP BY run_id),
+runs AS (SELECT DISTINCT run_id FROM report_lines)
+SELECT r.run_id, s.stated AS stated_users,
+       coalesce(agg.sum_users, 0)::BIGINT AS sum_users,
+       coalesce(agg.n_buckets, 0)::BIGINT AS n_buckets,
+       agg.max_n_actions::BIGINT AS max_n_actions,
+       coalesce(agg.n_descents, 0)::BIGINT AS n_descents,
+       coalesce(s.stated = coalesce(agg.sum_users, 0), false) AS complete
+FROM runs r LEFT JOIN agg USING (run_id) LEFT JOIN s USING (run_id)
+"""
+
+HISTOGRAM_PROFILE_SQL = r"""
+WITH b AS (""" + REPORT_BUCKETS_SQL + r"""),
+cum AS (SELECT run_id, n_actions, n_users,
+               sum(n_users) OVER (PARTITION BY run_id ORDER BY n_actions) AS c,
+               sum(n_users) OVER (PARTITION BY run_id) AS u
+        FROM b)
+SELECT run_id,
+       sum(n_users)::BIGINT AS n_users,
+       sum(n_actions * n_users)::BIGINT AS n_actions,
+       coalesce(sum(n_users) FILTER (WHERE n_actions = 1), 0)::BIGINT AS n_single,
+       (sum(n_actions * n_users) / sum(n_users))::DOUBLE AS mean_actions,
+       min(n_actions) FILTER (WHERE c >= (u * 50 + 99) // 100)::BIGINT AS p50,
+       min(n_actions) FILTER (WHERE c >= (u * 90 + 99) // 100)::BIGINT AS p90,
+       min(n_actions) FILTER (WHERE c >= (u * 99 + 99) // 100)::BIGINT AS p99,
+       max(n_actions)::BIGINT AS max_actions
+FROM cum GROUP BY run_id
+"""

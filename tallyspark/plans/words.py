@@ -160,3 +160,76 @@ def file_ingest_job(spark: SparkSession, tables_dir: str, dest: str | None = Non
     write_lines(corpus_lines(spread(corpus)), dest, guard=(corpus,))
     return read_text_lines(spark, dest)
 
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.  Each
+# states what one job returns, independently of the Spark code; the tests compare
+# the two.
+
+#: Common table expressions: corpus lines, their tokens and the word counts.
+CORPUS_CTES_SQL = r"""
+WITH corpus_text AS (
+    SELECT file_id, path,
+           CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END AS content
+    FROM corpus_files),
+corpus_parts AS (
+    SELECT file_id, path, content, regexp_split_to_array(content, '\r\n|\r|\n') AS parts
+    FROM corpus_text),
+corpus_line_lists AS (
+    SELECT file_id, path,
+           CASE WHEN content = '' THEN []::VARCHAR[]
+                WHEN suffix(content, chr(10)) OR suffix(content, chr(13))
+                    THEN list_slice(parts, 1, len(parts) - 1)
+                ELSE parts END AS lines
+    FROM corpus_parts),
+lines AS (
+    SELECT file_id, unnest(generate_series(1, len(lines))) AS line_no, unnest(lines) AS line
+    FROM corpus_line_lists),
+line_tokens AS (
+    SELECT file_id, line_no,
+           CASE WHEN line = '' THEN ['']
+                WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+    FROM lines),
+tokens AS (
+    SELECT file_id, line_no, unnest(generate_series(0, len(toks) - 1)) AS pos, unnest(toks) AS word
+    FROM line_tokens),
+wc AS (SELECT word, count(*) AS cnt FROM tokens GROUP BY word)
+"""
+
+TEXT_SCAN_SQL = CORPUS_CTES_SQL + "SELECT file_id, line_no, line FROM lines"
+
+TOKENIZE_SQL = CORPUS_CTES_SQL + "SELECT file_id, line_no, pos, word FROM tokens"
+
+WORD_COUNT_SQL = CORPUS_CTES_SQL + "SELECT word, cnt FROM wc"
+
+FILE_WORD_COUNTS_SQL = CORPUS_CTES_SQL + (
+    "SELECT file_id, word, count(*) AS cnt FROM tokens GROUP BY file_id, word")
+
+WORD_TOTALS_SQL = CORPUS_CTES_SQL + (
+    "SELECT word, sum(n)::BIGINT AS total FROM "
+    "(SELECT file_id, word, count(*) AS n FROM tokens GROUP BY file_id, word) GROUP BY word")
+
+CORPUS_TOKEN_TOTALS_SQL = CORPUS_CTES_SQL + """
+SELECT c.file_id, c.path,
+       coalesce(l.n_lines, 0)::BIGINT AS n_lines,
+       coalesce(t.n_tokens, 0)::BIGINT AS n_tokens,
+       coalesce(t.n_empty, 0)::BIGINT AS n_empty
+FROM corpus_files c
+LEFT JOIN (SELECT file_id, count(*) AS n_lines FROM lines GROUP BY file_id) l USING (file_id)
+LEFT JOIN (SELECT file_id, count(*) AS n_tokens, count(*) FILTER (WHERE word = '') AS n_empty
+           FROM tokens GROUP BY file_id) t USING (file_id)
+"""
+
+WORD_FREQUENCY_HISTOGRAM_SQL = CORPUS_CTES_SQL + (
+    "SELECT cnt, count(*) AS n_words FROM wc GROUP BY cnt")
+
+FREQUENT_WORDS_SQL = CORPUS_CTES_SQL + (
+    "SELECT word, cnt AS est_cnt FROM wc WHERE cnt * 1000 >= (SELECT sum(cnt) FROM wc)")
+
+STORED_LINES_SQL = CORPUS_CTES_SQL + "SELECT line FROM lines"
+
+WORD_COUNT_LINES_SQL = CORPUS_CTES_SQL + "SELECT word || chr(9) || cnt AS line FROM wc"
+
+SORTED_WORD_LINES_SQL = CORPUS_CTES_SQL + (
+    "SELECT row_number() OVER (ORDER BY word) - 1 AS idx, word || chr(9) || cnt AS line FROM wc")

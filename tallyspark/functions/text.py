@@ -29,6 +29,30 @@ def strip_bom(content: Column | str) -> Column:
     return F.when(c.startswith(BOM), F.substring(c, 2, 2**31 - 1)).otherwise(c)
 
 
+def file_text(content: Column | str) -> Column:
+    """The text of a file ready to be split into lines, or NULL if it has none.
+
+    One leading byte-order mark and one final terminator (CR LF, CR or LF) are
+    removed, so splitting the result at every terminator gives exactly the lines;
+    an empty file has no lines and gives NULL.  Select this once in a projection
+    and split the projected column, so the file is trimmed and split only once.
+    """
+    c = strip_bom(content)
+    n = F.length(c)
+    trimmed = (
+        F.when(c.endswith("\r\n"), c.substr(F.lit(1), n - 2))
+        .when(c.endswith("\n") | c.endswith("\r"), c.substr(F.lit(1), n - 1))
+        .otherwise(c)
+    )
+    return F.when(c != "", trimmed)
+
+
+def split_text(text: Column | str) -> Column:
+    """The lines of a :func:`file_text` value as ``array<string>`` (empty for NULL)."""
+    t = _col(text)
+    return F.coalesce(F.split(t, LINE_BREAK, -1), F.array().cast("array<string>"))
+
+
 def split_lines(content: Column | str) -> Column:
     """The lines of a whole file as ``array<string>``.
 
@@ -36,14 +60,7 @@ def split_lines(content: Column | str) -> Column:
     terminator adds no line and an empty file has no lines.  Blank lines become
     empty strings; every other character is kept.
     """
-    c = strip_bom(content)
-    parts = F.split(c, LINE_BREAK, -1)
-    ends_with_break = c.endswith("\n") | c.endswith("\r")
-    return (
-        F.when(c == "", F.array().cast("array<string>"))
-        .when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
-    )
+    return split_text(file_text(content))
 
 
 def tokens(line: Column | str) -> Column:

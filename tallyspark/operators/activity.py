@@ -16,6 +16,18 @@ def actions_per_user(actions: DataFrame) -> DataFrame:
     return count_by_key(actions.select("user_id"), "user_id", "n_actions")
 
 
+def valid_actions_per_user(keyed: DataFrame) -> DataFrame:
+    """user_id and n_actions from rows whose user_id is NULL for bad lines.
+
+    Bad lines fall into one NULL group, which partial aggregation reduces to a row
+    per task; ``count(user_id)`` gives that group 0 and it is dropped after the
+    aggregation.  Parsing thus happens once per line, in a projection, instead of
+    once in a filter and again in the projection.
+    """
+    counts = keyed.groupBy("user_id").agg(F.count("user_id").alias("n_actions"))
+    return counts.where(F.col("n_actions") > 0)
+
+
 def unique_users(per_user: DataFrame) -> DataFrame:
     """One row: n_users, the number of distinct users (0 for no actions)."""
     return per_user.agg(F.count(F.lit(1)).alias("n_users"))
@@ -34,11 +46,12 @@ def report_lines(hist: DataFrame) -> DataFrame:
     off the histogram, so the per-user counts are aggregated only once.
     """
     total = hist.agg(F.coalesce(F.sum("n_users"), F.lit(0)).cast("bigint").alias("n"))
-    header = total.select(
-        F.lit(-1).cast("bigint").alias("ord"),
-        F.concat(F.lit(UNIQ_USERS), F.col("n").cast("string")).alias("line"))
-    title = total.select(F.lit(0).cast("bigint").alias("ord"), F.lit(DISTRIB_HEADER).alias("line"))
+    heading = total.select(F.inline(F.array(
+        F.struct(F.lit(-1).cast("bigint").alias("ord"),
+                 F.concat(F.lit(UNIQ_USERS), F.col("n").cast("string")).alias("line")),
+        F.struct(F.lit(0).cast("bigint").alias("ord"), F.lit(DISTRIB_HEADER).alias("line")),
+    )))
     buckets = hist.select(
         F.col("n_actions").cast("bigint").alias("ord"),
         F.concat_ws("\t", F.col("n_actions").cast("string"), F.col("n_users").cast("string")).alias("line"))
-    return header.unionByName(title).unionByName(buckets).orderBy("ord")
+    return heading.unionByName(buckets).orderBy("ord")

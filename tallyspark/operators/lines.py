@@ -54,18 +54,23 @@ def is_first_line(log: Log) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
-def drop_first_line(log: Log, lines: DataFrame | None = None) -> DataFrame:
+def drop_first_line(log: Log, lines: DataFrame | None = None, mask: bool = True) -> DataFrame:
     """All lines but the first of the whole log: file_id, line_no, line.
 
-    The dropped line is filtered out and also masked to NULL, so a filter that a
-    caller adds later and that the optimizer evaluates before the removal still
-    never sees its text.  Header-like lines elsewhere stay.  ``lines`` may be a
-    subset of the log's lines (for example those of newly landed files); the first
-    line is still the first of the whole log.
+    With ``mask`` (the default) the dropped line is also masked to NULL, so a
+    filter that a caller adds later, and that the optimizer may evaluate before
+    the removal, still never sees its text; strict parsing relies on it.  Without
+    it the plan is a single filter, which suits lenient parsing.  Header-like
+    lines elsewhere stay.  ``lines`` may be a subset of the log's lines (for
+    example those of newly landed files); the first line is still the first of the
+    whole log.
     """
     first = is_first_line(log)
+    source = log.lines if lines is None else lines
+    if not mask:
+        return source.where(~first).select("file_id", "line_no", "line")
     return (
-        (log.lines if lines is None else lines)
+        source
         .select("file_id", "line_no",
                 F.when(first, F.lit(None).cast("string")).otherwise(F.col("line")).alias("line"),
                 first.alias("_first"))

@@ -41,7 +41,8 @@ def extract_fields(data_lines: DataFrame, key_field: int = USER_FIELD,
     reason = parse_reason(line, key_field)
     message = F.concat(F.lit("bad log line ("), reason, F.lit(") "), _where(data_lines),
                        F.lit(": "), F.substring(line, 1, 200))
-    check = F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    ok = parse_key(line, key_field).isNotNull() | line.isNull()
+    check = F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
     keep = [c for c in data_lines.columns if c != "line"]
     return (
         data_lines

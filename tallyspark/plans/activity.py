@@ -19,6 +19,7 @@ from tallyspark.operators import activity as act
 from tallyspark.operators import sketches
 from tallyspark.operators.aggregates import distribution_summary
 from tallyspark.operators.lines import drop_first_line, is_first_line, line_index
+from tallyspark.functions.fields import parse_key
 from tallyspark.operators.parse import bad_lines, classify, extract_fields, valid_actions
 from tallyspark.session import broadcast_if_bounded, work_dir
 from tallyspark.sources.sinks import guard_destination, read_indexed_text, write_kv_text
@@ -29,18 +30,28 @@ from tallyspark.sources.text import read_text_lines
 # ---------------------------------------------------------------- over a Log
 
 def strict_actions(log: Log) -> DataFrame:
-    """file_id, line_no, user_id, action_ts of every data line; any bad line fails."""
-    return extract_fields(drop_first_line(log))
+    """file_id, line_no, user_id, action_ts of every data line; any bad line fails.
+
+    The header drop and the check form one filter whose conjuncts run in order, so
+    the first line is removed before any check or later filter looks at it.
+    """
+    return extract_fields(drop_first_line(log, mask=False))
 
 
 def lenient_actions(log: Log) -> DataFrame:
     """file_id, line_no, user_id, action_ts of valid data lines; bad ones left out."""
-    return valid_actions(drop_first_line(log))
+    return valid_actions(drop_first_line(log, mask=False))
+
+
+def lenient_per_user(log: Log) -> DataFrame:
+    """user_id, n_actions over the valid data lines; bad lines are left out."""
+    keyed = drop_first_line(log, mask=False).select(parse_key(F.col("line")).alias("user_id"))
+    return act.valid_actions_per_user(keyed)
 
 
 def validation_listing(log: Log) -> DataFrame:
     """Bad data lines: file_id, line_no, line and reason.  The first line never counts."""
-    return bad_lines(drop_first_line(log)).select("file_id", "line_no", "line", "reason")
+    return bad_lines(drop_first_line(log, mask=False)).select("file_id", "line_no", "line", "reason")
 
 
 def file_summary(log: Log) -> DataFrame:
@@ -79,7 +90,7 @@ def ingest(log: Log, dest: str) -> tuple[str, str]:
     a rerun over the same files leaves the same rows.  Returns the two folders.
     """
     guard_destination(dest, log.files, log.lines)
-    c = classify(drop_first_line(log))
+    c = classify(drop_first_line(log, mask=False))
     bad = F.col("reason").isNotNull()
     (c.select("file_id", "line_no", "user_id", "action_ts",
               F.when(bad, F.col("line")).alias("line"), "reason",
@@ -137,7 +148,7 @@ def activity_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_activity_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n_actions, n_users over the valid data lines only; bad lines are left out."""
-    return act.activity_histogram(act.actions_per_user(lenient_actions(read_log(spark, tables_dir))))
+    return act.activity_histogram(lenient_per_user(read_log(spark, tables_dir)))
 
 
 def activity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +169,7 @@ def log_file_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def activity_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: users, actions, single-action users, mean, p50, p90, p99, max."""
-    per_user = act.actions_per_user(lenient_actions(read_log(spark, tables_dir)))
+    per_user = lenient_per_user(read_log(spark, tables_dir))
     return distribution_summary(act.activity_histogram(per_user), "n_actions", "n_users")
 
 
@@ -189,7 +200,7 @@ def sort_by_key_job(spark: SparkSession, tables_dir: str, dest: str | None = Non
     """Write the histogram of valid lines sorted by n_actions; return idx, line as written."""
     dest = dest or work_dir(spark, "sort_by_key")
     log = read_log(spark, tables_dir)
-    hist = act.activity_histogram(act.actions_per_user(lenient_actions(log)))
+    hist = act.activity_histogram(lenient_per_user(log))
     write_kv_text(hist, "n_actions", "n_users", dest, sort=True, guard=(log.files, log.lines))
     return read_indexed_text(spark, dest)
 
@@ -202,7 +213,7 @@ def overwrite_output_job(spark: SparkSession, tables_dir: str, dest: str | None
     """
     dest = dest or work_dir(spark, "overwrite_output")
     log = read_log(spark, tables_dir)
-    per_user = act.actions_per_user(lenient_actions(log))
+    per_user = lenient_per_user(log)
     write_kv_text(per_user, "user_id", "n_actions", dest, guard=(log.files, log.lines))
     hist = act.activity_histogram(per_user)
     write_kv_text(hist, "n_actions", "n_users", dest, guard=(log.files, log.lines))
@@ -213,14 +224,15 @@ def approx_unique_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n_users_est: distinct users of valid lines from mergeable HLL sketches."""
     log = read_log(spark, tables_dir)
     days = broadcast_if_bounded(log.files.select("file_id", "landed_at"), log.files.count())
-    actions = lenient_actions(log).join(days, "file_id")
+    keyed = drop_first_line(log, mask=False).select("file_id", parse_key(F.col("line")).alias("user_id"))
+    actions = keyed.join(days, "file_id")
     per_day = sketches.user_sketches(actions, F.to_date("landed_at").alias("day"))
     return sketches.merged_estimate(per_day)
 
 
 def approx_activity_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """q, n_actions_est for q = 0.5, 0.9, 0.99 of actions per user, rank error <= 1e-4."""
-    per_user = act.actions_per_user(lenient_actions(read_log(spark, tables_dir)))
+    per_user = lenient_per_user(read_log(spark, tables_dir))
     return sketches.approx_quantiles(per_user, "n_actions", (0.5, 0.9, 0.99), out="n_actions_est")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import split_lines, tokens
+from tallyspark.functions.text import file_text, split_lines, split_text, tokens
 from tallyspark.operators import sketches
 from tallyspark.operators.aggregates import histogram, sum_by_key
 from tallyspark.operators.tokenize import count_words, tokenize
@@ -48,7 +48,8 @@ def corpus_tokens(corpus: DataFrame, with_pos: bool = True) -> DataFrame:
 
 def word_counts(corpus: DataFrame) -> DataFrame:
     """word, cnt over the whole corpus; copies of a file count again."""
-    lines = corpus.select(F.explode(split_lines("content")).alias("line"))
+    text = corpus.select(file_text("content").alias("_text"))
+    lines = text.select(F.explode(split_text("_text")).alias("line"))
     return count_words(lines.select(F.explode(tokens("line")).alias("word")))
 
 
@@ -63,14 +64,14 @@ def token_totals(corpus: DataFrame) -> DataFrame:
     Computed inside each file's row with array functions, so there is no explode,
     shuffle or join, and empty files keep their row with zeros.
     """
-    lines = split_lines("content")
+    lines = F.col("_lines")
     per_line_tokens = F.transform(lines, lambda ln: F.size(tokens(ln)))
     per_line_empty = F.transform(lines, lambda ln: F.size(F.filter(tokens(ln), lambda t: t == "")))
 
     def total(arr):
         return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
 
-    return corpus.select(
+    return corpus.select("file_id", "path", split_lines("content").alias("_lines")).select(
         "file_id", "path",
         F.size(lines).cast("bigint").alias("n_lines"),
         total(per_line_tokens).alias("n_tokens"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.fields import kv_key, kv_value
-from tallyspark.functions.text import split_lines
+from tallyspark.functions.text import file_text, split_text
 
 
 def file_lines(files: DataFrame, content: str = "content", keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
@@ -22,7 +22,8 @@ def file_lines(files: DataFrame, content: str = "content", keep: tuple[str, ...]
     dropped, CR LF, CR and LF end lines, a final terminator adds no line and an
     empty file has none.  Only ``keep`` and ``content`` are read from the scan.
     """
-    return files.select(*keep, F.posexplode(split_lines(content)).alias("pos", "line")).select(
+    text = files.select(*keep, file_text(content).alias("_text"))
+    return text.select(*keep, F.posexplode(split_text("_text")).alias("pos", "line")).select(
         *keep, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 

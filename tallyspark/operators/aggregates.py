@@ -105,3 +105,55 @@ def distribution_summary(hist: DataFrame, value: str, weight: str,
         F.when(F.col("n_users") > 0, F.col("n_actions") / F.col("n_users")).cast("double").alias("mean_actions"),
         *[name for name, _, _ in QUANTILES], "max_actions",
     )
+
+
+#: Rows one task may order by itself when computing running offsets.
+ROWS_PER_TASK = 1_000_000
+
+
+def running_offsets(df: DataFrame, order: Sequence[str], value: str, out: str = "offset",
+                    n_rows: int | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows before each row in ``order``.
+
+    ``order`` must give a total order.  Up to ``rows_per_task`` rows are ordered by
+    one window.  Beyond that the rows are range-partitioned into contiguous runs,
+    each run is summed (one row per run), the run totals become run offsets by a
+    window over those few rows, and each run adds its own running sum; the
+    range-partitioned rows are checkpointed first so the run numbers are fixed.
+    """
+    order = list(order)
+    n = df.count() if n_rows is None else n_rows
+    if n <= rows_per_task:
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0)).cast("bigint"))
+    runs = -(-n // rows_per_task)
+    parts = df.repartitionByRange(runs, *order).withColumn("_run", F.spark_partition_id()).checkpoint()
+    totals = parts.groupBy("_run").agg(F.sum(value).alias("_total"))
+    before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    base = totals.select("_run", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
+    inside = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (parts.join(F.broadcast(base), "_run")
+            .withColumn(out, (F.col("_base") + F.coalesce(F.sum(value).over(inside), F.lit(0))).cast("bigint"))
+            .drop("_run", "_base"))
+
+
+def global_positions(df: DataFrame, order: Sequence[str], out: str = "pos",
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``out``: each row's position from 0 in ``order`` over the whole DataFrame.
+
+    The rows are range-partitioned on ``order`` (so one hot group is spread over
+    many tasks), sorted within each partition and numbered there; the per-partition
+    counts become offsets.  The numbered rows are checkpointed so the numbering is
+    fixed before the counts are taken.
+    """
+    order = list(order)
+    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    numbered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_id", F.monotonically_increasing_id())
+                .checkpoint())
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    offsets = running_offsets(counts, ["_part"], "_n", "_offset")
+    return (numbered.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
+            .withColumn(out, F.col("_offset") + F.col("_id") - F.col("_first"))
+            .drop("_part", "_id", "_offset", "_first"))

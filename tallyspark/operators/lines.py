@@ -8,9 +8,10 @@ row per file, orders those rows, and maps the result back onto the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.aggregates import global_positions, running_offsets
 from tallyspark.session import broadcast_if_bounded
 from tallyspark.sources.tables import Log
 
@@ -79,32 +80,32 @@ def drop_first_line(log: Log, lines: DataFrame | None = None, mask: bool = True)
     )
 
 
-def _file_offsets(stats: DataFrame) -> DataFrame:
-    """Add ``offset``: the number of lines in all files before each one by path.
-
-    The window runs over one row per file, not per line.
-    """
-    w = Window.orderBy("path", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-    return stats.withColumn("offset", F.coalesce(F.sum("n_lines").over(w), F.lit(0)))
-
-
 def line_index(log: Log) -> DataFrame:
     """Every line of the log with ``idx``, its position from 0 in input order.
 
-    Returns idx, file_id, line_no and line.  Per-file line counts give each file's
-    offset; inside a file whose line numbers have no gaps the position is
-    ``line_no - min(line_no)``, so the lines are never sorted or shuffled.  Files
-    with gaps, if any, are ranked inside the file instead.  The per-file table is
-    written to the checkpoint folder once and broadcast only when small enough.
+    Returns idx, file_id, line_no and line.  Per-file line counts (one row per
+    file, checkpointed) give each file's offset by a running sum in path order.  In
+    a file whose line numbers have no gaps a line's position is
+    ``line_no - min(line_no)``, so those lines are never sorted or shuffled.  Lines
+    of files with gaps, if any, are numbered by a range-partitioned global sort,
+    which spreads even a very large file over many tasks.
     """
-    stats = _file_offsets(file_stats(log)).withColumn(
+    stats = file_stats(log).withColumn(
         "dense", F.col("max_no") - F.col("min_no") + 1 == F.col("n_lines")).checkpoint()
     n_files = stats.count()
-    all_dense = stats.where(~F.col("dense")).isEmpty()
-    lookup = broadcast_if_bounded(stats.select("file_id", "offset", "min_no"), n_files)
-    joined = log.lines.join(lookup, "file_id")
-    if all_dense:
-        pos = F.col("line_no") - F.col("min_no")
-    else:
-        pos = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no")) - 1
-    return joined.select((F.col("offset") + pos).alias("idx"), "file_id", "line_no", "line")
+    stats = running_offsets(stats, ["path", "file_id"], "n_lines", "offset", n_rows=n_files).checkpoint()
+    gappy = stats.where(~F.col("dense"))
+    n_gappy = gappy.count()
+    dense_lookup = broadcast_if_bounded(
+        stats.where(F.col("dense")).select("file_id", "offset", "min_no"), n_files)
+    dense = log.lines.join(dense_lookup, "file_id").select(
+        (F.col("offset") + F.col("line_no") - F.col("min_no")).alias("idx"), "file_id", "line_no", "line")
+    if n_gappy == 0:
+        return dense
+    gappy_lookup = broadcast_if_bounded(gappy.select("file_id", "path", "offset"), n_gappy)
+    ranked = global_positions(log.lines.join(gappy_lookup, "file_id"), ["path", "line_no"], "_pos")
+    # a line's place inside its file is its rank minus the rank of the file's first line
+    first_pos = ranked.groupBy("file_id").agg(F.min("_pos").alias("_start"))
+    gaps = ranked.join(broadcast_if_bounded(first_pos, n_gappy), "file_id").select(
+        (F.col("offset") + F.col("_pos") - F.col("_start")).alias("idx"), "file_id", "line_no", "line")
+    return dense.unionByName(gaps)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.fields import kv_line
+from tallyspark.operators.aggregates import running_offsets
 from tallyspark.session import broadcast_if_bounded
 
 
@@ -90,8 +91,9 @@ def read_indexed_text(spark: SparkSession, path: str) -> DataFrame:
     )
     blocks = raw.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(order), F.lit(0))).checkpoint()
-    lookup = broadcast_if_bounded(blocks.select("_file", "_block", "_offset", "_first"), blocks.count())
+    blocks = blocks.checkpoint()
+    n_blocks = blocks.count()
+    blocks = running_offsets(blocks, ["_file", "_block"], "_n", "_offset", n_rows=n_blocks)
+    lookup = broadcast_if_bounded(blocks.select("_file", "_block", "_offset", "_first"), n_blocks)
     return raw.join(lookup, ["_file", "_block"]).select(
         (F.col("_offset") + F.col("_id") - F.col("_first")).alias("idx"), "line")

@@ -151,3 +151,25 @@ def test_classify_keeps_every_line(spark):
     c = classify(drop_first_line(log))
     assert c.count() == len(LINES) - 1 + len(BAD)
     assert c.where(F.col("reason").isNull()).count() == len(LINES) - 1
+
+
+def test_running_offsets_split_over_runs_match_one_window(spark):
+    from tallyspark.operators.aggregates import running_offsets
+    rows = [(f"p{i:04d}", i, (i * 37) % 11) for i in range(500)]
+    df = spark.createDataFrame(rows, "path string, file_id long, n long")
+    one = {r.file_id: r.offset for r in running_offsets(df, ["path", "file_id"], "n").collect()}
+    many = {r.file_id: r.offset for r in running_offsets(df, ["path", "file_id"], "n", rows_per_task=37).collect()}
+    want, acc = {}, 0
+    for p, fid, n in sorted(rows):
+        want[fid] = acc
+        acc += n
+    assert one == want and many == want
+
+
+def test_global_positions_spread_a_hot_group(spark):
+    from tallyspark.operators.aggregates import global_positions
+    rows = [(1 if i % 3 else 2, 1000 - i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "g long, k long")
+    got = sorted((r.pos, r.g, r.k) for r in global_positions(df, ["g", "k"], partitions=7).collect())
+    want = [(i, g, k) for i, (g, k) in enumerate(sorted(rows))]
+    assert got == want

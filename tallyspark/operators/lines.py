@@ -43,19 +43,37 @@ def first_line(log: Log) -> DataFrame:
                         F.col("first.line_no").alias("line_no"))
 
 
-def is_first_line(log: Log) -> Column:
-    """A predicate on ``log.lines`` rows: true only for the first line of the log.
-
-    The first line comes from one uncorrelated scalar subquery, evaluated once
-    before the scan, so the predicate is a plain comparison per row with no join.
+def is_first_line(log: Log, at: tuple[int, int] | None = None) -> Column:
+    """A predicate on line rows: true only for the first line of the log.
+
+    By default the first line comes from one uncorrelated scalar subquery over the
+    log, evaluated once per query before the scan, so the predicate is a plain
+    comparison per row with no join.  Long-running jobs (streams, repeated
+    incremental runs) pass ``at`` = (file_id, line_no), found once with
+    :func:`locate_first_line`, so that no batch scans the whole log again.
     """
+    if at is not None:
+        if at[0] is None:
+            return F.lit(False)
+        hit = (F.col("file_id") == F.lit(at[0])) & (F.col("line_no") == F.lit(at[1]))
+        return F.coalesce(hit, F.lit(False))
     first = first_line(log).select(F.struct("file_id", "line_no")).scalar()
     hit = (F.col("file_id") == first.getField("file_id")) & (
         F.col("line_no") == first.getField("line_no"))
     return F.coalesce(hit, F.lit(False))
 
 
-def drop_first_line(log: Log, lines: DataFrame | None = None, mask: bool = True) -> DataFrame:
+def locate_first_line(log: Log) -> tuple[int | None, int | None]:
+    """(file_id, line_no) of the first line of the log; (None, None) when it has none.
+
+    One small job; the result is a single pair of values.
+    """
+    row = first_line(log).first()
+    return (row.file_id, row.line_no) if row is not None else (None, None)
+
+
+def drop_first_line(log: Log, lines: DataFrame | None = None, mask: bool = True,
+                    at: tuple[int, int] | None = None) -> DataFrame:
     """All lines but the first of the whole log: file_id, line_no, line.
 
     With ``mask`` (the default) the dropped line is also masked to NULL, so a
@@ -64,9 +82,9 @@ def drop_first_line(log: Log, lines: DataFrame | None = None, mask: bool = True)
     it the plan is a single filter, which suits lenient parsing.  Header-like
     lines elsewhere stay.  ``lines`` may be a subset of the log's lines (for
     example those of newly landed files); the first line is still the first of the
-    whole log.
+    whole log, given by ``at`` when already located (see :func:`is_first_line`).
     """
-    first = is_first_line(log)
+    first = is_first_line(log, at)
     source = log.lines if lines is None else lines
     if not mask:
         return source.where(~first).select("file_id", "line_no", "line")

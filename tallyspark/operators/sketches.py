@@ -20,8 +20,20 @@ HLL_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
 
+#: Number of file groups that keep their own distinct-user sketch.
+FILE_GROUPS = 64
+
+
+def file_group(file_id: str) -> Column:
+    """A stable group of a file (0 .. FILE_GROUPS-1), so sketches stay few and small."""
+    return F.pmod(F.col(file_id), F.lit(FILE_GROUPS)).alias("file_group")
+
+
 def user_sketches(actions: DataFrame, group: Column, key: str = "user_id") -> DataFrame:
-    """One HLL sketch of distinct ``key`` values per group: group column and ``sketch``."""
+    """One HLL sketch of distinct ``key`` values per group: group column and ``sketch``.
+
+    NULL keys (bad lines) are ignored by the sketch.
+    """
     return actions.groupBy(group).agg(F.hll_sketch_agg(F.col(key), HLL_LG_K).alias("sketch"))
 
 

@@ -21,7 +21,7 @@ from tallyspark.operators.aggregates import distribution_summary
 from tallyspark.operators.lines import drop_first_line, is_first_line, line_index
 from tallyspark.functions.fields import parse_key
 from tallyspark.operators.parse import bad_lines, classify, extract_fields, valid_actions
-from tallyspark.session import broadcast_if_bounded, work_dir
+from tallyspark.session import work_dir
 from tallyspark.sources.sinks import guard_destination, read_indexed_text, write_kv_text
 from tallyspark.sources.tables import Log, read_log
 from tallyspark.sources.text import read_text_lines
@@ -221,13 +221,16 @@ def overwrite_output_job(spark: SparkSession, tables_dir: str, dest: str | None
 
 
 def approx_unique_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """n_users_est: distinct users of valid lines from mergeable HLL sketches."""
+    """n_users_est: distinct users of valid lines from mergeable HLL sketches.
+
+    One sketch is kept per group of files (file_id modulo a fixed number of
+    groups), so no line is joined to the listing; sketches of disjoint file groups
+    merge into the estimate for all files.
+    """
     log = read_log(spark, tables_dir)
-    days = broadcast_if_bounded(log.files.select("file_id", "landed_at"), log.files.count())
     keyed = drop_first_line(log, mask=False).select("file_id", parse_key(F.col("line")).alias("user_id"))
-    actions = keyed.join(days, "file_id")
-    per_day = sketches.user_sketches(actions, F.to_date("landed_at").alias("day"))
-    return sketches.merged_estimate(per_day)
+    per_group = sketches.user_sketches(keyed, sketches.file_group("file_id"))
+    return sketches.merged_estimate(per_group)
 
 
 def approx_activity_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

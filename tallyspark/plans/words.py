@@ -83,12 +83,12 @@ def token_totals(corpus: DataFrame) -> DataFrame:
 
 def text_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """file_id, line_no, line of every corpus line."""
-    return corpus_lines(read_corpus(spark, tables_dir))
+    return corpus_lines(spread(read_corpus(spark, tables_dir)))
 
 
 def tokenize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """file_id, line_no, pos, word of every token occurrence."""
-    return corpus_tokens(read_corpus(spark, tables_dir))
+    return corpus_tokens(spread(read_corpus(spark, tables_dir)))
 
 
 def file_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

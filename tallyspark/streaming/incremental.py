@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators.activity import actions_per_user
-from tallyspark.operators.lines import drop_first_line
+from tallyspark.operators.lines import drop_first_line, locate_first_line
 from tallyspark.operators.parse import bad_lines, valid_actions
-from tallyspark.plans.words import word_counts
-from tallyspark.session import broadcast_if_bounded
+from tallyspark.plans.words import spread, word_counts
 from tallyspark.sources.tables import Log
 from tallyspark.streaming.stores import CountStore
 
@@ -30,7 +29,7 @@ def actions_store(spark: SparkSession, root: str) -> CountStore:
 
 
 def _only(df: DataFrame, new_files: DataFrame) -> DataFrame:
-    return df.join(broadcast_if_bounded(new_files, new_files.count()), "file_id", "left_semi")
+    return df.join(new_files, "file_id", "left_semi")
 
 
 def merge_word_counts(store: CountStore, corpus: DataFrame) -> int | None:
@@ -39,7 +38,7 @@ def merge_word_counts(store: CountStore, corpus: DataFrame) -> int | None:
     Copies of a file have their own file_id and are counted again.
     """
     def count_new(new_files: DataFrame) -> DataFrame:
-        return word_counts(_only(corpus, new_files)).withColumnRenamed("cnt", "n")
+        return word_counts(spread(_only(corpus, new_files))).withColumnRenamed("cnt", "n")
 
     return store.merge(corpus.select("file_id"), count_new)
 
@@ -49,10 +48,13 @@ def merge_actions(store: CountStore, log: Log, files: DataFrame) -> int | None:
 
     Bad data lines are left out of the counts and kept in the run's
     ``quarantine`` side output (file_id, line_no, line, reason).  The first line of
-    the whole log is never counted, whichever run holds its file.
+    the whole log is never counted, whichever run holds its file; it is located
+    once per run.
     """
+    at = locate_first_line(log)
+
     def data(new_files: DataFrame) -> DataFrame:
-        return drop_first_line(log, _only(log.lines, new_files))
+        return drop_first_line(log, _only(log.lines, new_files), mask=False, at=at)
 
     def count_new(new_files: DataFrame) -> DataFrame:
         return actions_per_user(valid_actions(data(new_files))).withColumnRenamed("n_actions", "n")

@@ -88,13 +88,17 @@ class CountStore:
         """Merge the files of ``files`` (a DataFrame with ``file_id``) not merged before.
 
         ``count_new`` maps the new file ids to partial counts (key, n); ``extras``
-        may map them to side outputs.  Returns the committed run number, or None when
-        every file was merged already, in which case nothing is written.
+        may map them to side outputs.  Both receive the new file ids with a
+        broadcast hint when their counted number allows it.  Returns the committed
+        run number, or None when every file was merged already, in which case
+        nothing is written.
         """
         merged = self.merged_files()
         new_files = files.select("file_id").distinct().join(merged, "file_id", "left_anti").checkpoint()
-        if new_files.isEmpty():
+        n_new = new_files.count()
+        if n_new == 0:
             return None
+        new_files = broadcast_if_bounded(new_files, n_new)
         run = time.time_ns() // 1_000_000
         partial = count_new(new_files).select(F.col(self.key), F.col("n").cast("bigint"))
         partial.write.mode("errorifexists").parquet(f"{self.root}/counts/run={run}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.operators.activity import activity_histogram, report_lines
-from tallyspark.operators.lines import drop_first_line
+from tallyspark.operators.lines import drop_first_line, locate_first_line
 from tallyspark.operators.parse import bad_lines, valid_actions
 from tallyspark.plans.words import word_counts
 from tallyspark.sources.tables import Log
@@ -74,25 +74,24 @@ def read_word_count(spark: SparkSession, table: str) -> DataFrame:
 
 # --------------------------------------------------------------- activity
 
-def _data_lines(log: Log, lines: DataFrame) -> DataFrame:
-    return drop_first_line(log, lines)
-
-
 def start_actions_per_user(spark: SparkSession, log: Log, landing: str, table: str,
                            quarantine: str, checkpoint: str,
                            files_per_batch: int | None = None,
                            report: str | None = None) -> list[StreamingQuery]:
     """Maintain per-user action counts of the log lines landing in ``landing``.
 
-    ``log`` is the full listing of the log, used only to know its first line, which
-    is never counted.  Valid data lines update the counts in ``table``; bad ones
+    ``log`` is the full listing of the log, used only to locate its first line,
+    which is never counted; it is located once, when the queries start.  Valid data lines update the counts in ``table``; bad ones
     are appended with their reason to the Parquet folder ``quarantine`` by a second
     query with its own checkpoint.  With ``report``, every batch also refreshes
     the activity report over all counts so far into ``report/batch=<id>``.
     Returns both queries.
     """
+    at = locate_first_line(log)
+
     def source() -> DataFrame:
-        return _data_lines(log, _source(spark, landing, LOG_LINE_SCHEMA, files_per_batch))
+        lines = _source(spark, landing, LOG_LINE_SCHEMA, files_per_batch)
+        return drop_first_line(log, lines, mask=False, at=at)
 
     counts = valid_actions(source()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_actions"))
     store = upsert_batches(table)

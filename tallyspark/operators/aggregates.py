@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import reliable_checkpoint
+
 #: Quantiles reported by the activity summaries, as (name, numerator, denominator).
 QUANTILES = (("p50", 50, 100), ("p90", 90, 100), ("p99", 99, 100))
 
@@ -127,7 +129,7 @@ def running_offsets(df: DataFrame, order: Sequence[str], value: str, out: str =
         w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0)).cast("bigint"))
     runs = -(-n // rows_per_task)
-    parts = df.repartitionByRange(runs, *order).withColumn("_run", F.spark_partition_id()).checkpoint()
+    parts = reliable_checkpoint(df.repartitionByRange(runs, *order).withColumn("_run", F.spark_partition_id()))
     totals = parts.groupBy("_run").agg(F.sum(value).alias("_total"))
     before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select("_run", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
@@ -148,10 +150,10 @@ def global_positions(df: DataFrame, order: Sequence[str], out: str = "pos",
     """
     order = list(order)
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    numbered = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_id", F.monotonically_increasing_id())
-                .checkpoint())
+    numbered = reliable_checkpoint(
+        df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id()))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     offsets = running_offsets(counts, ["_part"], "_n", "_offset")
     return (numbered.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.aggregates import global_positions, running_offsets
-from tallyspark.session import broadcast_if_bounded
+from tallyspark.session import broadcast_if_bounded, reliable_checkpoint
 from tallyspark.sources.tables import Log
 
 
@@ -108,10 +108,10 @@ def line_index(log: Log) -> DataFrame:
     of files with gaps, if any, are numbered by a range-partitioned global sort,
     which spreads even a very large file over many tasks.
     """
-    stats = file_stats(log).withColumn(
-        "dense", F.col("max_no") - F.col("min_no") + 1 == F.col("n_lines")).checkpoint()
+    stats = reliable_checkpoint(file_stats(log).withColumn(
+        "dense", F.col("max_no") - F.col("min_no") + 1 == F.col("n_lines")))
     n_files = stats.count()
-    stats = running_offsets(stats, ["path", "file_id"], "n_lines", "offset", n_rows=n_files).checkpoint()
+    stats = reliable_checkpoint(running_offsets(stats, ["path", "file_id"], "n_lines", "offset", n_rows=n_files))
     gappy = stats.where(~F.col("dense"))
     n_gappy = gappy.count()
     dense_lookup = broadcast_if_bounded(

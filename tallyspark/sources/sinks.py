@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.fields import kv_line
 from tallyspark.operators.aggregates import running_offsets
-from tallyspark.session import broadcast_if_bounded
+from tallyspark.session import broadcast_if_bounded, reliable_checkpoint
 
 
 def _norm(path: str) -> str:
@@ -91,7 +91,7 @@ def read_indexed_text(spark: SparkSession, path: str) -> DataFrame:
     )
     blocks = raw.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    blocks = blocks.checkpoint()
+    blocks = reliable_checkpoint(blocks)
     n_blocks = blocks.count()
     blocks = running_offsets(blocks, ["_file", "_block"], "_n", "_offset", n_rows=n_blocks)
     lookup = broadcast_if_bounded(blocks.select("_file", "_block", "_offset", "_first"), n_blocks)

@@ -7,7 +7,12 @@ Layout under a root folder, all Parquet:
 - ``files/run=<n>/``   the file ids run n merged; written last, it commits the run
 
 A run counts only once its ``files`` folder exists, so a run that died halfway is
-ignored and its folders are never read.  Runs are numbered by their start time in
+ignored and its folders are never read.
+
+:meth:`CountStore.compact` folds all committed runs into one: it writes the summed
+table and the merged file list under ``base/run=<n>/`` and commits with the marker
+``base_commit/run=<n>/``; reads then combine only the latest base and the runs after
+it, so their cost stays bounded however many runs came before.  Runs are numbered by their start time in
 milliseconds, so a new run never reuses the folders of a dead one.  The
 current table is the sum of the committed partial counts per key, which is what an
 upsert of added counts leaves.  Runs never delete or rewrite earlier folders.
@@ -22,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.session import broadcast_if_bounded
+from tallyspark.session import broadcast_if_bounded, reliable_checkpoint
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -50,19 +55,34 @@ class CountStore:
         self.value = value
 
     # -- reading
+    def _latest_base(self) -> int | None:
+        marks = read_parquet_or_none(self.spark, f"{self.root}/base_commit")
+        if marks is None:
+            return None
+        return marks.agg(F.max("run")).first()[0]
+
     def committed_runs(self) -> DataFrame:
-        """One row per committed run: ``run``."""
+        """One row per committed run after the latest base: ``run``."""
         files = read_parquet_or_none(self.spark, f"{self.root}/files")
         if files is None:
             return self.spark.createDataFrame([], "run bigint")
-        return files.select(F.col("run").cast("bigint")).distinct()
+        runs = files.select(F.col("run").cast("bigint")).distinct()
+        base = self._latest_base()
+        return runs if base is None else runs.where(F.col("run") > base)
+
+    def _base(self, part: str) -> DataFrame | None:
+        base = self._latest_base()
+        if base is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/base/run={base}/{part}")
 
     def merged_files(self) -> DataFrame:
         """One row per merged file: ``file_id``."""
         files = read_parquet_or_none(self.spark, f"{self.root}/files")
-        if files is None:
-            return self.spark.createDataFrame([], "file_id bigint")
-        return files.select("file_id")
+        recent = (self.spark.createDataFrame([], "file_id bigint") if files is None
+                  else self._committed(files).select("file_id"))
+        base = self._base("files")
+        return recent if base is None else base.select("file_id").unionByName(recent)
 
     def _committed(self, df: DataFrame) -> DataFrame:
         runs = self.committed_runs()
@@ -71,10 +91,29 @@ class CountStore:
     def table(self) -> DataFrame:
         """The stored table: key and value, the sum of all committed partial counts."""
         counts = read_parquet_or_none(self.spark, f"{self.root}/counts")
-        if counts is None:
+        parts = [] if counts is None else [self._committed(counts).select(self.key, "n")]
+        base = self._base("counts")
+        if base is not None:
+            parts.append(base.select(self.key, F.col(self.value).alias("n")))
+        if not parts:
             return self.spark.createDataFrame([], f"{self.key} {self.key_type}, {self.value} bigint")
-        return (self._committed(counts).groupBy(self.key)
-                .agg(F.sum("n").cast("bigint").alias(self.value)))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows.groupBy(self.key).agg(F.sum("n").cast("bigint").alias(self.value))
+
+    def compact(self) -> int | None:
+        """Fold the latest base and all runs after it into a new base.
+
+        Returns the new base number, or None when there is nothing to fold.  The
+        folded runs stay on disk but are no longer read.
+        """
+        if self.committed_runs().isEmpty():
+            return None
+        run = time.time_ns() // 1_000_000
+        self.table().write.mode("errorifexists").parquet(f"{self.root}/base/run={run}/counts")
+        self.merged_files().write.mode("errorifexists").parquet(f"{self.root}/base/run={run}/files")
+        (self.spark.range(1).select(F.lit(run).cast("bigint").alias("base"))
+         .write.mode("errorifexists").parquet(f"{self.root}/base_commit/run={run}"))
+        return run
 
     def extra(self, name: str) -> DataFrame | None:
         """A side output of all committed runs, or None when no run wrote one."""
@@ -94,7 +133,7 @@ class CountStore:
         nothing is written.
         """
         merged = self.merged_files()
-        new_files = files.select("file_id").distinct().join(merged, "file_id", "left_anti").checkpoint()
+        new_files = reliable_checkpoint(files.select("file_id").distinct().join(merged, "file_id", "left_anti"))
         n_new = new_files.count()
         if n_new == 0:
             return None

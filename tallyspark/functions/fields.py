@@ -26,11 +26,14 @@ def _col(c: Column | str) -> Column:
 
 
 def has_fields(line: Column | str, n: int) -> Column:
-    """True when the line has at least ``n`` tab-separated fields (n >= 1)."""
+    """True when the line has at least ``n`` tab-separated fields (n >= 1).
+
+    Compares byte lengths, which UTF-8 strings know without scanning.
+    """
     ln = _col(line)
     if n <= 1:
         return ln.isNotNull()
-    return F.length(F.substring_index(ln, TAB, n - 1)) < F.length(ln)
+    return F.octet_length(F.substring_index(ln, TAB, n - 1)) < F.octet_length(ln)
 
 
 def field(line: Column | str, i: int) -> Column:

@@ -15,7 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.fields import field, parse_key, parse_reason
+from tallyspark.functions.fields import (
+    BAD_USER_ID,
+    TOO_FEW_FIELDS,
+    USER_ID_OUT_OF_RANGE,
+    field,
+    long_text_ok,
+    parse_key,
+    parse_reason,
+)
 
 USER_FIELD = 2
 TIME_FIELD = 1
@@ -57,15 +65,34 @@ def classify(data_lines: DataFrame, key_field: int = USER_FIELD,
     """Every data line with its parse outcome.
 
     Adds user_id and action_ts (NULL for bad lines) and ``reason`` (NULL for valid
-    lines): ``too_few_fields``, ``bad_user_id`` or ``user_id_out_of_range``.
+    lines): ``too_few_fields``, ``bad_user_id`` or ``user_id_out_of_range``.  The
+    key text, its digit check and its cast are each projected once and reused, so
+    no line is cut or matched twice.
     """
     line = F.col("line")
-    return data_lines.select(
-        "*",
-        parse_key(line, key_field).alias("user_id"),
-        field(line, time_field).alias("action_ts"),
-        parse_reason(line, key_field).alias("reason"),
+    keep = data_lines.columns
+    cut = data_lines.select(*keep, field(line, key_field).alias("_key"),
+                            field(line, time_field).alias("action_ts"))
+    checked = cut.select(*keep, "_key", "action_ts",
+                         long_text_ok(F.col("_key")).alias("_digits"),
+                         F.col("_key").try_cast("bigint").alias("_num"))
+    digits, num = F.col("_digits"), F.col("_num")
+    reason = (
+        F.when(line.isNull(), F.lit(None).cast("string"))
+        .when(F.col("_key").isNull(), F.lit(TOO_FEW_FIELDS))
+        .when(~digits, F.lit(BAD_USER_ID))
+        .when(num.isNull(), F.lit(USER_ID_OUT_OF_RANGE))
     )
+    return checked.select(*keep, F.when(digits, num).alias("user_id"), "action_ts", reason.alias("reason"))
+
+
+def user_keys(data_lines: DataFrame, key_field: int = USER_FIELD) -> DataFrame:
+    """One ``user_id`` per data line, NULL for bad lines; parsed once, not filtered.
+
+    Feed it to :func:`tallyspark.operators.activity.valid_actions_per_user`, which
+    drops the NULL group after aggregating.
+    """
+    return data_lines.select(parse_key(F.col("line"), key_field).alias("user_id"))
 
 
 def valid_actions(data_lines: DataFrame, key_field: int = USER_FIELD,

@@ -20,7 +20,7 @@ from tallyspark.operators import sketches
 from tallyspark.operators.aggregates import distribution_summary
 from tallyspark.operators.lines import drop_first_line, is_first_line, line_index
 from tallyspark.functions.fields import parse_key
-from tallyspark.operators.parse import bad_lines, classify, extract_fields, valid_actions
+from tallyspark.operators.parse import bad_lines, classify, extract_fields, user_keys, valid_actions
 from tallyspark.session import work_dir
 from tallyspark.sources.sinks import guard_destination, read_indexed_text, write_kv_text
 from tallyspark.sources.tables import Log, read_log
@@ -45,8 +45,7 @@ def lenient_actions(log: Log) -> DataFrame:
 
 def lenient_per_user(log: Log) -> DataFrame:
     """user_id, n_actions over the valid data lines; bad lines are left out."""
-    keyed = drop_first_line(log, mask=False).select(parse_key(F.col("line")).alias("user_id"))
-    return act.valid_actions_per_user(keyed)
+    return act.valid_actions_per_user(user_keys(drop_first_line(log, mask=False)))
 
 
 def validation_listing(log: Log) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators.activity import actions_per_user
+from tallyspark.operators.activity import valid_actions_per_user
 from tallyspark.operators.lines import drop_first_line, locate_first_line
-from tallyspark.operators.parse import bad_lines, valid_actions
+from tallyspark.operators.parse import bad_lines, user_keys
 from tallyspark.plans.words import spread, word_counts
 from tallyspark.sources.tables import Log
 from tallyspark.streaming.stores import CountStore
@@ -57,7 +57,7 @@ def merge_actions(store: CountStore, log: Log, files: DataFrame) -> int | None:
         return drop_first_line(log, _only(log.lines, new_files), mask=False, at=at)
 
     def count_new(new_files: DataFrame) -> DataFrame:
-        return actions_per_user(valid_actions(data(new_files))).withColumnRenamed("n_actions", "n")
+        return valid_actions_per_user(user_keys(data(new_files))).withColumnRenamed("n_actions", "n")
 
     def extras(new_files: DataFrame) -> dict[str, DataFrame]:
         quarantine = bad_lines(data(new_files)).select("file_id", "line_no", "line", "reason")

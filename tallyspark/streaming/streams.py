@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.operators.activity import activity_histogram, report_lines
+from tallyspark.operators.activity import activity_histogram, report_lines, valid_actions_per_user
 from tallyspark.operators.lines import drop_first_line, locate_first_line
-from tallyspark.operators.parse import bad_lines, valid_actions
+from tallyspark.operators.parse import bad_lines, user_keys
 from tallyspark.plans.words import word_counts
 from tallyspark.sources.tables import Log
 from tallyspark.streaming.stores import read_parquet_or_none
@@ -93,7 +93,7 @@ def start_actions_per_user(spark: SparkSession, log: Log, landing: str, table: s
         lines = _source(spark, landing, LOG_LINE_SCHEMA, files_per_batch)
         return drop_first_line(log, lines, mask=False, at=at)
 
-    counts = valid_actions(source()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_actions"))
+    counts = valid_actions_per_user(user_keys(source()))
     store = upsert_batches(table)
 
     def write(batch: DataFrame, batch_id: int) -> None:

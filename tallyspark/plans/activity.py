@@ -21,7 +21,7 @@ from tallyspark.operators.aggregates import distribution_summary
 from tallyspark.operators.lines import drop_first_line, is_first_line, line_index
 from tallyspark.functions.fields import parse_key
 from tallyspark.operators.parse import bad_lines, classify, extract_fields, user_keys, valid_actions
-from tallyspark.session import work_dir
+from tallyspark.session import reliable_checkpoint, work_dir
 from tallyspark.sources.sinks import guard_destination, read_indexed_text, write_kv_text
 from tallyspark.sources.tables import Log, read_log
 from tallyspark.sources.text import read_text_lines
@@ -185,12 +185,13 @@ def activity_report_quarantine_job(spark: SparkSession, tables_dir: str,
 
     Ingests the log once (typed actions plus a quarantine of bad lines), builds the
     report from the actions table, which holds only narrow typed columns, writes it
-    as text in ord order to ``dest/report`` and returns it.
+    as text in ord order to ``dest/report`` and returns it.  The report (one row
+    per action count) is checkpointed so writing and returning it compute it once.
     """
     dest = dest or work_dir(spark, "activity_report_quarantine")
     actions, _ = ingest(read_log(spark, tables_dir), f"{dest}/ingest")
     per_user = act.actions_per_user(read_ingested(spark, actions))
-    report = act.report_lines(act.activity_histogram(per_user))
+    report = reliable_checkpoint(act.report_lines(act.activity_histogram(per_user)))
     report.select(F.col("line").alias("value")).coalesce(1).write.mode("overwrite").text(f"{dest}/report")
     return report
 
@@ -208,11 +209,12 @@ def overwrite_output_job(spark: SparkSession, tables_dir: str, dest: str | None
     """Write per-user counts, then the histogram, to one folder; return its lines.
 
     The second write replaces the first entirely; both refuse a folder that holds
-    a file the job reads.
+    a file the job reads.  The per-user counts are checkpointed once (one row per
+    user), so the log is scanned once for both writes.
     """
     dest = dest or work_dir(spark, "overwrite_output")
     log = read_log(spark, tables_dir)
-    per_user = lenient_per_user(log)
+    per_user = reliable_checkpoint(lenient_per_user(log))
     write_kv_text(per_user, "user_id", "n_actions", dest, guard=(log.files, log.lines))
     hist = act.activity_histogram(per_user)
     write_kv_text(hist, "n_actions", "n_users", dest, guard=(log.files, log.lines))

@@ -2,8 +2,9 @@
 
 Files land in a folder as Parquet (corpus files with their content, or log lines
 with file_id and line_no); a file stream source picks them up oldest first.
-Counts are kept in Spark's state store by a streaming aggregation in update mode,
-and every micro-batch upserts the keys it changed into a table folder:
+Counts are kept in Spark's state store (a streaming aggregation in update mode, or
+per-user state for the activity report), and every micro-batch upserts the keys it
+changed into a table folder:
 ``<table>/batch=<id>/`` holds the new totals of the keys touched by batch ``id``, and
 the current value of a key is the one of its latest batch.  A replayed batch
 rewrites the same folder with the same rows, and the checkpoint holds the source
@@ -14,11 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallyspark.operators.activity import activity_histogram, report_lines, valid_actions_per_user
+from tallyspark.operators.activity import report_lines, valid_actions_per_user
 from tallyspark.operators.lines import drop_first_line, locate_first_line
 from tallyspark.operators.parse import bad_lines, user_keys
 from tallyspark.plans.words import word_counts
@@ -76,41 +81,23 @@ def read_word_count(spark: SparkSession, table: str) -> DataFrame:
 
 def start_actions_per_user(spark: SparkSession, log: Log, landing: str, table: str,
                            quarantine: str, checkpoint: str,
-                           files_per_batch: int | None = None,
-                           report: str | None = None) -> list[StreamingQuery]:
+                           files_per_batch: int | None = None) -> list[StreamingQuery]:
     """Maintain per-user action counts of the log lines landing in ``landing``.
 
     ``log`` is the full listing of the log, used only to locate its first line,
-    which is never counted; it is located once, when the queries start.  Valid data lines update the counts in ``table``; bad ones
-    are appended with their reason to the Parquet folder ``quarantine`` by a second
-    query with its own checkpoint.  With ``report``, every batch also refreshes
-    the activity report over all counts so far into ``report/batch=<id>``.
+    which is never counted; it is located once, when the queries start.  Valid data
+    lines update the counts in ``table``; bad ones are appended with their reason
+    to the Parquet folder ``quarantine`` by a second query with its own checkpoint.
     Returns both queries.
     """
     at = locate_first_line(log)
-
-    def source() -> DataFrame:
-        lines = _source(spark, landing, LOG_LINE_SCHEMA, files_per_batch)
-        return drop_first_line(log, lines, mask=False, at=at)
-
-    counts = valid_actions_per_user(user_keys(source()))
-    store = upsert_batches(table)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        if report is not None:
-            per_user = read_latest(spark, table, "user_id", "n_actions", key_type="bigint")
-            (report_lines(activity_histogram(per_user))
-             .write.mode("overwrite").parquet(f"{report}/batch={batch_id}"))
-
+    lines = _source(spark, landing, LOG_LINE_SCHEMA, files_per_batch)
+    data = drop_first_line(log, lines, mask=False, at=at)
+    counts = valid_actions_per_user(user_keys(data))
     counting = (counts.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{checkpoint}/counts")
-                .foreachBatch(write).start())
-    bad = bad_lines(source()).select("file_id", "line_no", "line", "reason")
-    quarantining = (bad.writeStream.outputMode("append").format("parquet")
-                    .option("path", quarantine)
-                    .option("checkpointLocation", f"{checkpoint}/quarantine").start())
-    return [counting, quarantining]
+                .foreachBatch(upsert_batches(table)).start())
+    return [counting, _start_quarantine(data, quarantine, f"{checkpoint}/quarantine")]
 
 
 def read_actions_per_user(spark: SparkSession, table: str) -> DataFrame:
@@ -118,10 +105,74 @@ def read_actions_per_user(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, "user_id", "n_actions", key_type="bigint")
 
 
-def read_report(spark: SparkSession, report: str) -> DataFrame:
-    """ord, line of the latest refreshed activity report, ordered by ord."""
-    df = read_parquet_or_none(spark, report)
-    if df is None:
-        return spark.createDataFrame([], "ord bigint, line string")
-    latest = df.agg(F.max("batch")).scalar()
-    return df.where(F.col("batch") == latest).select("ord", "line").orderBy("ord")
+def _start_quarantine(data: DataFrame, quarantine: str, checkpoint: str) -> StreamingQuery:
+    bad = bad_lines(data).select("file_id", "line_no", "line", "reason")
+    return (bad.writeStream.outputMode("append").format("parquet")
+            .option("path", quarantine).option("checkpointLocation", checkpoint).start())
+
+
+CHANGE_COLUMNS = ["user_id", "before", "after"]
+
+
+def _count_changes(key, batches, state):
+    """Per user and micro-batch: the count before and after this batch's actions."""
+    before = state.get[0] if state.exists else 0
+    after = before + sum(len(b) for b in batches)
+    state.update((after,))
+    row = np.array([[key[0], before, after]], dtype=np.int64)
+    yield pd.DataFrame(row, columns=CHANGE_COLUMNS, copy=False)
+
+
+def start_activity_report(spark: SparkSession, log: Log, landing: str, folder: str,
+                          checkpoint: str, files_per_batch: int | None = None) -> list[StreamingQuery]:
+    """Maintain the activity report of the log lines landing in ``landing``.
+
+    Each user's count is kept in the state store; every micro-batch emits, for the
+    users it touched, the count before and after it.  Those changes upsert the
+    per-user table ``folder/users`` and become histogram deltas (+1 user at the new
+    count, -1 at the old one) stored under ``folder/deltas/batch=<id>``; the report
+    after a batch is the sum of all deltas, which has one row per action count.  So
+    a batch costs in proportion to its own lines and the histogram, never to the
+    number of users seen so far.  Bad lines go to ``folder/quarantine``.
+    """
+    at = locate_first_line(log)
+    lines = _source(spark, landing, LOG_LINE_SCHEMA, files_per_batch)
+    data = drop_first_line(log, lines, mask=False, at=at)
+    keyed = user_keys(data).where(F.col("user_id").isNotNull())
+    changes = keyed.groupBy("user_id").applyInPandasWithState(
+        _count_changes, "user_id long, before long, after long", "n long",
+        "update", GroupStateTimeout.NoTimeout)
+    users = upsert_batches(f"{folder}/users")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        users(batch.select("user_id", F.col("after").alias("n_actions")), batch_id)
+        moves = batch.select(F.inline(F.array(
+            F.struct(F.col("after").alias("n_actions"), F.lit(1).cast("bigint").alias("d")),
+            F.struct(F.col("before").alias("n_actions"), F.lit(-1).cast("bigint").alias("d")))))
+        (moves.where(F.col("n_actions") > 0).groupBy("n_actions").agg(F.sum("d").alias("d"))
+         .write.mode("overwrite").parquet(f"{folder}/deltas/batch={batch_id}"))
+        (_report_from_deltas(spark, folder)
+         .write.mode("overwrite").parquet(f"{folder}/reports/batch={batch_id}"))
+
+    counting = (changes.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{checkpoint}/report")
+                .foreachBatch(write).start())
+    return [counting, _start_quarantine(data, f"{folder}/quarantine", f"{checkpoint}/quarantine")]
+
+
+def _report_from_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    deltas = read_parquet_or_none(spark, f"{folder}/deltas")
+    if deltas is None:
+        deltas = spark.createDataFrame([], "n_actions bigint, d bigint")
+    hist = (deltas.groupBy("n_actions").agg(F.sum("d").cast("bigint").alias("n_users"))
+            .where(F.col("n_users") > 0))
+    return report_lines(hist)
+
+
+def read_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """ord, line of the latest report kept by :func:`start_activity_report`, by ord."""
+    reports = read_parquet_or_none(spark, f"{folder}/reports")
+    if reports is None:
+        return _report_from_deltas(spark, folder)
+    latest = reports.agg(F.max("batch")).scalar()
+    return reports.where(F.col("batch") == latest).select("ord", "line").orderBy("ord")

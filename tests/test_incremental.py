@@ -75,3 +75,30 @@ def test_streaming_counts_survive_a_restart(spark):
     q.processAllAvailable()
     q.stop()
     assert sorted(map(tuple, streams.read_word_count(spark, f"{root}/table").collect())) == exact_counts(c)
+
+
+def test_streaming_report_follows_every_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    log = make_log(spark, [(1, "log/a.tsv", LINES[:4]), (2, "log/b.tsv", LINES[4:] + BAD[:2]),
+                           (3, "log/c.tsv", ["q\tt\t7", "q\tt\t11"])])
+    landing = os.path.join(root, "landing")
+    log.lines.where(F.col("file_id") == 1).write.parquet(landing + "/1")
+    qs = streams.start_activity_report(spark, log, landing + "/*", f"{root}/out", f"{root}/ckpt", 1)
+    for q in qs:
+        q.processAllAvailable()
+    first = [r.line for r in streams.read_activity_report(spark, f"{root}/out").collect()]
+    assert first == ["uniq users 1", "sessions sizes distrib:", "3\t1"]
+    for q in qs:
+        q.stop()
+    for fid in (2, 3):
+        log.lines.where(F.col("file_id") == fid).write.parquet(landing + f"/{fid}")
+    qs = streams.start_activity_report(spark, log, landing + "/*", f"{root}/out", f"{root}/ckpt", 1)
+    for q in qs:
+        q.processAllAvailable()
+    for q in qs:
+        q.stop()
+    got = [r.line for r in streams.read_activity_report(spark, f"{root}/out").collect()]
+    # user 7: 4 lines, user 8: 2, users -9, 10, 11: 1 each
+    assert got == ["uniq users 5", "sessions sizes distrib:", "1\t3", "2\t1", "4\t1"]
+    bad = spark.read.parquet(f"{root}/out/quarantine")
+    assert sorted(r.line for r in bad.collect()) == sorted(BAD[:2])

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 #: Rows of a lookup side that may be broadcast when no byte estimate applies.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+#: State store that keeps streaming state (one entry per word or user) on local
+#: disk instead of the executor heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "tallyspark") -> SparkSession:
@@ -26,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

@@ -35,11 +35,6 @@ def count_by_key(df: DataFrame, key: str | Sequence[str], out: str = "n") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def count_rows(df: DataFrame, out: str = "n") -> DataFrame:
-    """A one-row DataFrame with the row count of ``df`` (0 when it is empty)."""
-    return df.agg(F.count(F.lit(1)).alias(out))
-
-
 def histogram(counts: DataFrame, value: str, out: str) -> DataFrame:
     """How many rows hold each value of ``value``: one row per value that occurs.
 
@@ -68,20 +63,6 @@ def _quantile_aggs(quantiles: Sequence[tuple[str, int, int]]) -> list:
     return aggs
 
 
-def histogram_quantiles(hist: DataFrame, value: str, weight: str,
-                        group: Sequence[str] = (),
-                        quantiles: Sequence[tuple[str, int, int]] = QUANTILES) -> DataFrame:
-    """Exact quantiles of a weighted histogram, one row per group.
-
-    The q-quantile is the smallest ``value`` c such that the weights of values
-    <= c reach ceil(q * U), U the total weight of the group.  q is given as a
-    fraction of integers so the threshold is computed exactly.  The running sum
-    runs over histogram rows (one per distinct value), never over raw rows.
-    """
-    group = list(group)
-    return _ranked(hist, value, weight, group).groupBy(*group).agg(*_quantile_aggs(quantiles))
-
-
 def distribution_summary(hist: DataFrame, value: str, weight: str,
                          group: Sequence[str] = ()) -> DataFrame:
     """Totals and exact quantiles of a histogram of per-user action counts.

@@ -28,11 +28,6 @@ class Log:
     files: DataFrame
     lines: DataFrame
 
-    def restrict(self, files: DataFrame) -> "Log":
-        """The same log seen through a subset of its files (lines semi-joined)."""
-        keep = files.select("file_id")
-        return Log(files=files, lines=self.lines.join(keep, "file_id", "left_semi"))
-
 
 def read_log(spark: SparkSession, tables_dir: str) -> Log:
     """The action log of a folder: tables ``log_files`` and ``log_lines``."""

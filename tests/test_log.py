@@ -5,6 +5,7 @@ timestamp, a stray quote, extra fields and several spellings of one user key.
 """
 
 import datetime
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -173,3 +174,17 @@ def test_global_positions_spread_a_hot_group(spark):
     got = sorted((r.pos, r.g, r.k) for r in global_positions(df, ["g", "k"], partitions=7).collect())
     want = [(i, g, k) for i, (g, k) in enumerate(sorted(rows))]
     assert got == want
+
+
+def test_ingest_writes_actions_and_quarantine(spark, scratch):
+    from tallyspark.plans.activity import ingest, read_ingested, read_quarantine
+    log = two_files(spark, LINES + BAD[:4])
+    actions, quarantine = ingest(log, os.path.join(scratch, "ingest"))
+    got = sorted(r.user_id for r in read_ingested(spark, actions).collect())
+    assert got == [-9, 7, 7, 7, 8, 8, 10]
+    bad = {r.line: r.reason for r in read_quarantine(spark, quarantine).collect()}
+    assert bad == {"": "too_few_fields", "1\tt": "too_few_fields", "1\tt\t": "bad_user_id",
+                   "1\tt\t\tx": "bad_user_id"}
+    ingest(log, os.path.join(scratch, "ingest"))
+    assert read_ingested(spark, actions).count() == 7
+

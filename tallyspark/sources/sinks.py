@@ -20,13 +20,16 @@ from tallyspark.session import broadcast_if_bounded, reliable_checkpoint
 
 
 def _norm(path: str) -> str:
-    """A comparable form of a path or URI: local paths lose their ``file:`` scheme."""
-    p = path
-    m = re.match(r"^file:(//)?(/.*)$", p)
-    if m:
-        p = m.group(2)
-        p = re.sub(r"^/+", "/", p)
-    return p.rstrip("/")
+    """The path part of a path or URI, for comparing locations.
+
+    Scheme and authority are dropped (``hdfs://nn:8020/a`` and ``/a`` compare
+    equal), so a destination given without a scheme still meets inputs listed
+    with one; refusing too much is the safe side of this check.
+    """
+    p = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "", path)
+    p = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(?=/)", "", p)
+    p = re.sub(r"/+", "/", p)
+    return p.rstrip("/") or "/"
 
 
 def guard_destination(dest: str, *inputs: DataFrame) -> None:

@@ -92,3 +92,12 @@ def test_second_write_replaces_the_first(spark, scratch):
     write_kv_text(spark.createDataFrame([(i, i) for i in range(50)], "k long, v long"), "k", "v", dest)
     write_kv_text(spark.createDataFrame([(7, 1)], "k long, v long"), "k", "v", dest)
     assert [r.line for r in read_text_lines(spark, dest).collect()] == ["7\t1"]
+
+
+@pytest.mark.parametrize("a,b", [
+    ("file:/tmp/x/part-0", "/tmp/x/part-0"), ("file:///tmp/x/", "/tmp/x"),
+    ("hdfs://nn:8020/data/x", "/data/x"), ("s3a://bucket/data//x", "/data/x"),
+])
+def test_locations_compare_without_scheme(a, b):
+    from tallyspark.sources.sinks import _norm
+    assert _norm(a) == _norm(b)

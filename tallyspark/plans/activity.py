@@ -15,15 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.functions.fields import parse_key
 from tallyspark.operators import activity as act
 from tallyspark.operators import sketches
 from tallyspark.operators.aggregates import distribution_summary
 from tallyspark.operators.lines import drop_first_line, is_first_line, line_index
-from tallyspark.functions.fields import parse_key
 from tallyspark.operators.parse import bad_lines, classify, extract_fields, user_keys, valid_actions
 from tallyspark.session import reliable_checkpoint, work_dir
 from tallyspark.sources.sinks import guard_destination, read_indexed_text, write_kv_text
-from tallyspark.sources.tables import Log, read_log
+from tallyspark.sources.tables import Log, read_log, read_parquet_or_none
 from tallyspark.sources.text import read_text_lines
 
 
@@ -99,13 +99,25 @@ def ingest(log: Log, dest: str) -> tuple[str, str]:
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed actions written by :func:`ingest`: file_id, line_no, user_id, action_ts."""
-    return spark.read.parquet(folder).select("file_id", "line_no", "user_id", "action_ts")
+    """Typed actions written by :func:`ingest`: file_id, line_no, user_id, action_ts.
+
+    Empty when the log had no valid data line (no folder was written).
+    """
+    df = read_parquet_or_none(spark, folder)
+    if df is None:
+        return spark.createDataFrame([], "file_id bigint, line_no bigint, user_id bigint, action_ts string")
+    return df.select("file_id", "line_no", "user_id", "action_ts")
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Bad lines written by :func:`ingest`: file_id, line_no, line, reason."""
-    return spark.read.parquet(folder).select("file_id", "line_no", "line", "reason")
+    """Bad lines written by :func:`ingest`: file_id, line_no, line, reason.
+
+    Empty when the log had no bad line (no folder was written).
+    """
+    df = read_parquet_or_none(spark, folder)
+    if df is None:
+        return spark.createDataFrame([], "file_id bigint, line_no bigint, line string, reason string")
+    return df.select("file_id", "line_no", "line", "reason")
 
 
 # ------------------------------------------------------ jobs over a folder

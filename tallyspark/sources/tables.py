@@ -8,9 +8,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -23,21 +23,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.session import broadcast_if_bounded, reliable_checkpoint
-
-
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None when nothing has been written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
+from tallyspark.sources.tables import read_parquet_or_none
 
 
 class CountStore:

@@ -27,8 +27,7 @@ from tallyspark.operators.activity import report_lines, valid_actions_per_user
 from tallyspark.operators.lines import drop_first_line, locate_first_line
 from tallyspark.operators.parse import bad_lines, user_keys
 from tallyspark.plans.words import word_counts
-from tallyspark.sources.tables import Log
-from tallyspark.streaming.stores import read_parquet_or_none
+from tallyspark.sources.tables import Log, read_parquet_or_none
 
 #: Schemas of the landed files.
 CORPUS_FILE_SCHEMA = "file_id bigint, path string, landed_at timestamp_ntz, content string"

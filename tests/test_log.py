@@ -188,3 +188,10 @@ def test_ingest_writes_actions_and_quarantine(spark, scratch):
     ingest(log, os.path.join(scratch, "ingest"))
     assert read_ingested(spark, actions).count() == 7
 
+
+
+def test_ingest_of_a_clean_log_has_an_empty_quarantine(spark, scratch):
+    from tallyspark.plans.activity import ingest, read_ingested, read_quarantine
+    actions, quarantine = ingest(one_file(spark), os.path.join(scratch, "clean"))
+    assert read_ingested(spark, actions).count() == len(LINES) - 1
+    assert read_quarantine(spark, quarantine).count() == 0

@@ -48,13 +48,60 @@ def upsert_batches(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _latest_base(spark: SparkSession, table: str) -> int | None:
+    marks = read_parquet_or_none(spark, f"{table}_base_commit")
+    return None if marks is None else marks.agg(F.max("upto")).first()[0]
+
+
 def read_latest(spark: SparkSession, table: str, key: str, value: str, value_type: str = "bigint",
                 key_type: str = "string") -> DataFrame:
-    """The current table: for each key, its value in the latest batch that touched it."""
-    df = read_parquet_or_none(spark, table)
-    if df is None:
-        return spark.createDataFrame([], f"{key} {key_type}, {value} {value_type}")
-    return df.groupBy(key).agg(F.max_by(value, "batch").cast(value_type).alias(value))
+    """The current table: for each key, its value in the latest batch that touched it.
+
+    Reads the latest compacted base (see :func:`compact_latest`) and only the batch
+    folders after it; the filter on the ``batch`` partition column prunes the rest.
+    """
+    empty = spark.createDataFrame([], f"{key} {key_type}, {value} {value_type}")
+    batches = read_parquet_or_none(spark, table)
+    base_upto = _latest_base(spark, table)
+    parts = []
+    if base_upto is not None:
+        base = spark.read.parquet(f"{table}_base/upto={base_upto}")
+        parts.append(base.select(key, value, F.lit(base_upto).cast("bigint").alias("batch")))
+    if batches is not None:
+        recent = batches if base_upto is None else batches.where(F.col("batch") > base_upto)
+        parts.append(recent.select(key, value, F.col("batch").cast("bigint")))
+    if not parts:
+        return empty
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(key).agg(F.max_by(value, "batch").cast(value_type).alias(value))
+
+
+def compact_latest(spark: SparkSession, table: str, key: str, value: str,
+                   value_type: str = "bigint", key_type: str = "string") -> int | None:
+    """Fold every batch folder written so far into one base of current values.
+
+    The base ``<table>_base/upto=<n>`` is committed by the marker
+    ``<table>_base_commit/upto=<n>``, written last; reads then skip all folded batch
+    folders.  Safe to run while the stream is writing: batches after ``n`` stay
+    separate.  Returns ``n``, or None when there is nothing to fold.
+    """
+    batches = read_parquet_or_none(spark, table)
+    if batches is None:
+        return None
+    upto = batches.agg(F.max("batch")).first()[0]
+    if upto is None or upto == _latest_base(spark, table):
+        return None
+    base_upto = _latest_base(spark, table)
+    parts = [batches.where(F.col("batch") <= upto).select(key, value, F.col("batch").cast("bigint"))]
+    if base_upto is not None:
+        base = spark.read.parquet(f"{table}_base/upto={base_upto}")
+        parts.append(base.select(key, value, F.lit(base_upto).cast("bigint").alias("batch")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    current = rows.groupBy(key).agg(F.max_by(value, "batch").cast(value_type).alias(value))
+    current.write.mode("errorifexists").parquet(f"{table}_base/upto={upto}")
+    (spark.range(1).select(F.lit(upto).cast("bigint").alias("base"))
+     .write.mode("errorifexists").parquet(f"{table}_base_commit/upto={upto}"))
+    return upto
 
 
 # ------------------------------------------------------------------ words
@@ -159,15 +206,50 @@ def start_activity_report(spark: SparkSession, log: Log, landing: str, folder: s
     return [counting, _start_quarantine(data, f"{folder}/quarantine", f"{checkpoint}/quarantine")]
 
 
+def _deltas(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
+    """n_actions, d: the latest delta base plus the delta folders after it."""
+    path = f"{folder}/deltas"
+    parts = []
+    base_upto = _latest_base(spark, path)
+    if base_upto is not None:
+        parts.append(spark.read.parquet(f"{path}_base/upto={base_upto}").select("n_actions", "d"))
+    batches = read_parquet_or_none(spark, path)
+    if batches is not None:
+        if base_upto is not None:
+            batches = batches.where(F.col("batch") > base_upto)
+        if upto is not None:
+            batches = batches.where(F.col("batch") <= upto)
+        parts.append(batches.select("n_actions", "d"))
+    if not parts:
+        return spark.createDataFrame([], "n_actions bigint, d bigint")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def _report_from_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    deltas = read_parquet_or_none(spark, f"{folder}/deltas")
-    if deltas is None:
-        deltas = spark.createDataFrame([], "n_actions bigint, d bigint")
-    hist = (deltas.groupBy("n_actions").agg(F.sum("d").cast("bigint").alias("n_users"))
+    hist = (_deltas(spark, folder).groupBy("n_actions").agg(F.sum("d").cast("bigint").alias("n_users"))
             .where(F.col("n_users") > 0))
     return report_lines(hist)
 
 
+def compact_report(spark: SparkSession, folder: str) -> int | None:
+    """Fold the histogram deltas written so far into one base (one row per count).
+
+    Same layout as :func:`compact_latest`; returns the last folded batch or None.
+    """
+    path = f"{folder}/deltas"
+    batches = read_parquet_or_none(spark, path)
+    if batches is None:
+        return None
+    upto = batches.agg(F.max("batch")).first()[0]
+    if upto is None or upto == _latest_base(spark, path):
+        return None
+    summed = _deltas(spark, folder, upto).groupBy("n_actions").agg(F.sum("d").cast("bigint").alias("d"))
+    summed.write.mode("errorifexists").parquet(f"{path}_base/upto={upto}")
+    (spark.range(1).select(F.lit(upto).cast("bigint").alias("base"))
+     .write.mode("errorifexists").parquet(f"{path}_base_commit/upto={upto}"))
+    return upto
+
+
 def read_activity_report(spark: SparkSession, folder: str) -> DataFrame:
     """ord, line of the latest report kept by :func:`start_activity_report`, by ord."""
     reports = read_parquet_or_none(spark, f"{folder}/reports")

@@ -70,11 +70,15 @@ def test_streaming_counts_survive_a_restart(spark):
     q = streams.start_word_count(spark, landing + "/*", f"{root}/table", f"{root}/ckpt", 1)
     q.processAllAvailable()
     q.stop()
+    assert streams.compact_latest(spark, f"{root}/table", "word", "cnt") is not None
     c.where(F.col("file_id") >= 2).write.parquet(landing + "/b")
     q = streams.start_word_count(spark, landing + "/*", f"{root}/table", f"{root}/ckpt", 1)
     q.processAllAvailable()
     q.stop()
     assert sorted(map(tuple, streams.read_word_count(spark, f"{root}/table").collect())) == exact_counts(c)
+    assert streams.compact_latest(spark, f"{root}/table", "word", "cnt") is not None
+    assert streams.compact_latest(spark, f"{root}/table", "word", "cnt") is None
+    assert sorted(map(tuple, streams.read_word_count(spark, f"{root}/table").collect())) == exact_counts(c)
 
 
 def test_streaming_report_follows_every_batch(spark):
@@ -90,6 +94,7 @@ def test_streaming_report_follows_every_batch(spark):
     assert first == ["uniq users 1", "sessions sizes distrib:", "3\t1"]
     for q in qs:
         q.stop()
+    assert streams.compact_report(spark, f"{root}/out") is not None
     for fid in (2, 3):
         log.lines.where(F.col("file_id") == fid).write.parquet(landing + f"/{fid}")
     qs = streams.start_activity_report(spark, log, landing + "/*", f"{root}/out", f"{root}/ckpt", 1)
@@ -100,5 +105,7 @@ def test_streaming_report_follows_every_batch(spark):
     got = [r.line for r in streams.read_activity_report(spark, f"{root}/out").collect()]
     # user 7: 4 lines, user 8: 2, users -9, 10, 11: 1 each
     assert got == ["uniq users 5", "sessions sizes distrib:", "1\t3", "2\t1", "4\t1"]
+    assert streams.compact_report(spark, f"{root}/out") is not None
+    assert [r.line for r in streams._report_from_deltas(spark, f"{root}/out").collect()] == got
     bad = spark.read.parquet(f"{root}/out/quarantine")
     assert sorted(r.line for r in bad.collect()) == sorted(BAD[:2])

@@ -23,15 +23,17 @@ from tallyspark.sources.text import file_lines, read_kv_text, read_text_lines
 
 # -------------------------------------------------------- over a corpus table
 
-def spread(files: DataFrame) -> DataFrame:
+def spread(files: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread the file rows over all task slots when the scan yields fewer splits.
 
     A small corpus stored in one row group is read by one task; splitting it into
     lines and tokens is the costly part, so the rows (not the tokens) are spread
     first.  A large corpus already has more splits than slots and is left as is.
+    ``scan`` is the plain table scan to count splits on, when ``files`` is derived
+    from it (counting on a plain scan plans it without running anything).
     """
     slots = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < slots:
+    if (scan if scan is not None else files).rdd.getNumPartitions() < slots:
         return files.repartition(slots)
     return files
 

@@ -38,7 +38,7 @@ def merge_word_counts(store: CountStore, corpus: DataFrame) -> int | None:
     Copies of a file have their own file_id and are counted again.
     """
     def count_new(new_files: DataFrame) -> DataFrame:
-        return word_counts(spread(_only(corpus, new_files))).withColumnRenamed("cnt", "n")
+        return word_counts(spread(_only(corpus, new_files), scan=corpus)).withColumnRenamed("cnt", "n")
 
     return store.merge(corpus.select("file_id"), count_new)
 

@@ -195,3 +195,12 @@ def test_ingest_of_a_clean_log_has_an_empty_quarantine(spark, scratch):
     actions, quarantine = ingest(one_file(spark), os.path.join(scratch, "clean"))
     assert read_ingested(spark, actions).count() == len(LINES) - 1
     assert read_quarantine(spark, quarantine).count() == 0
+
+
+def test_locate_first_line_past_empty_files(spark):
+    from tallyspark.operators.lines import locate_first_line
+    files = [(i, f"log/{i:03d}.tsv", []) for i in range(5)] + [(99, "log/100.tsv", ["h", "x\tt\t1"])]
+    log = make_log(spark, files)
+    assert locate_first_line(log, probe_files=3) == (99, 1)
+    assert locate_first_line(log, probe_files=10) == (99, 1)
+    assert locate_first_line(make_log(spark, [(1, "a", [])])) == (None, None)

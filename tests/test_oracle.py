@@ -1,5 +1,7 @@
 """Every job with reference SQL returns exactly the rows the SQL states (sf0.01)."""
 
+import os
+
 import pytest
 
 from tallyspark.plans import activity, reports, words
@@ -42,3 +44,16 @@ def con(sf001):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
+
+
+ODD_CASES = [c for c in CASES if c[0] in (
+    words.word_count_job, words.text_scan_job, words.corpus_token_totals_job,
+    activity.line_index_job, activity.log_validation_job, activity.log_file_summary_job,
+    activity.activity_report_quarantine_job, reports.report_check_job)]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_results_do_not_depend_on_row_order(spark, data_root, job, sql):
+    """The odd tables hold rows in another order (and odd rows where a table has them)."""
+    odd = os.path.join(data_root, "odd")
+    assert_same(job(spark, odd), duck(odd), sql)

@@ -115,6 +115,7 @@ def running_offsets(df: DataFrame, order: Sequence[str], value: str, out: str =
     before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select("_run", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
     inside = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # base has one row per run: ceil(n / rows_per_task) rows
     return (parts.join(F.broadcast(base), "_run")
             .withColumn(out, (F.col("_base") + F.coalesce(F.sum(value).over(inside), F.lit(0))).cast("bigint"))
             .drop("_run", "_base"))
@@ -137,6 +138,7 @@ def global_positions(df: DataFrame, order: Sequence[str], out: str = "pos",
         .withColumn("_id", F.monotonically_increasing_id()))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     offsets = running_offsets(counts, ["_part"], "_n", "_offset")
+    # offsets has one row per partition: n_parts rows
     return (numbered.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
             .withColumn(out, F.col("_offset") + F.col("_id") - F.col("_first"))
             .drop("_part", "_id", "_offset", "_first"))

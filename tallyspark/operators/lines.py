@@ -135,7 +135,7 @@ def line_index(log: Log) -> DataFrame:
         (F.col("offset") + F.col("line_no") - F.col("min_no")).alias("idx"), "file_id", "line_no", "line")
     if n_gappy == 0:
         return dense
-    gappy_lookup = broadcast_if_bounded(gappy.select("file_id", "path", "offset"), n_gappy)
+    gappy_lookup = broadcast_if_bounded(gappy.select("file_id", "path", "offset"), n_gappy, row_bytes=256)
     ranked = global_positions(log.lines.join(gappy_lookup, "file_id"), ["path", "line_no"], "_pos")
     # a line's place inside its file is its rank minus the rank of the file's first line
     first_pos = ranked.groupBy("file_id").agg(F.min("_pos").alias("_start"))

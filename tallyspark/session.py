@@ -8,8 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows of a lookup side that may be broadcast when no byte estimate applies.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Largest lookup side, in bytes, that is broadcast: rows times an estimated width.
+#: Broadcasting a narrow per-file table this size is far cheaper than shuffling the
+#: lines it is joined to; beyond it the planner's shuffled join takes over.
+BROADCAST_LIMIT_BYTES = 1 << 30
+
+#: Estimated bytes per row of the narrow lookup tables (a few longs per file).
+NARROW_ROW_BYTES = 64
 
 #: State store that keeps streaming state (one entry per word or user) on local
 #: disk instead of the executor heap.
@@ -72,14 +77,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def broadcast_if_bounded(small: DataFrame, max_rows: int | None,
-                         limit_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``small`` only when its row count is known to be bounded.
-
-    ``max_rows`` is a proven upper bound of the rows of ``small`` (for example the
-    row count of the file listing it was aggregated from), or None when unknown.
-    Beyond ``limit_rows`` the side is left to the planner, which uses a shuffled
-    join with adaptive skew handling.
+                         row_bytes: int = NARROW_ROW_BYTES,
+                         limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Hint a broadcast of ``small`` only when its size is known to be bounded.
+
+    ``max_rows`` is a proven upper bound of the rows of ``small`` (a count of the
+    table itself or of the listing it was aggregated from), or None when unknown;
+    ``row_bytes`` estimates the width of one row.  Beyond ``limit_bytes`` the side
+    is left to the planner, which uses a shuffled join with adaptive skew handling.
     """
-    if max_rows is not None and max_rows <= limit_rows:
+    if max_rows is not None and max_rows * row_bytes <= limit_bytes:
         return F.broadcast(small)
     return small

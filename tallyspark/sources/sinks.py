@@ -97,6 +97,7 @@ def read_indexed_text(spark: SparkSession, path: str) -> DataFrame:
     blocks = reliable_checkpoint(blocks)
     n_blocks = blocks.count()
     blocks = running_offsets(blocks, ["_file", "_block"], "_n", "_offset", n_rows=n_blocks)
-    lookup = broadcast_if_bounded(blocks.select("_file", "_block", "_offset", "_first"), n_blocks)
+    lookup = broadcast_if_bounded(blocks.select("_file", "_block", "_offset", "_first"), n_blocks,
+                                  row_bytes=256)
     return raw.join(lookup, ["_file", "_block"]).select(
         (F.col("_offset") + F.col("_id") - F.col("_first")).alias("idx"), "line")

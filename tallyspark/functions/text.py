@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 #: The byte-order mark that may open a file; one leading copy is dropped.
 BOM = "\ufeff"
 
-#: Line terminators, longest first so that CR LF counts as one.
-LINE_BREAK = "\r\n|\r|\n"
+#: Line terminators: CR LF counts as one, then a lone CR or LF.
+LINE_BREAK = "\r\n?|\n"
 
 #: The only token separator.
 SPACE = " "
@@ -29,28 +29,22 @@ def strip_bom(content: Column | str) -> Column:
     return F.when(c.startswith(BOM), F.substring(c, 2, 2**31 - 1)).otherwise(c)
 
 
-def file_text(content: Column | str) -> Column:
-    """The text of a file ready to be split into lines, or NULL if it has none.
-
-    One leading byte-order mark and one final terminator (CR LF, CR or LF) are
-    removed, so splitting the result at every terminator gives exactly the lines;
-    an empty file has no lines and gives NULL.  Select this once in a projection
-    and split the projected column, so the file is trimmed and split only once.
-    """
-    c = strip_bom(content)
-    n = F.length(c)
-    trimmed = (
-        F.when(c.endswith("\r\n"), c.substr(F.lit(1), n - 2))
-        .when(c.endswith("\n") | c.endswith("\r"), c.substr(F.lit(1), n - 1))
-        .otherwise(c)
-    )
-    return F.when(c != "", trimmed)
+def line_parts(text: Column | str) -> Column:
+    """``text`` split at every terminator, keeping a trailing empty part."""
+    return F.split(_col(text), LINE_BREAK, -1)
 
 
-def split_text(text: Column | str) -> Column:
-    """The lines of a :func:`file_text` value as ``array<string>`` (empty for NULL)."""
+def ends_a_line(text: Column | str) -> Column:
+    """True when the last part of :func:`line_parts` is not a line: the text is
+    empty or ends with a terminator."""
     t = _col(text)
-    return F.coalesce(F.split(t, LINE_BREAK, -1), F.array().cast("array<string>"))
+    return (t == "") | t.endswith("\n") | t.endswith("\r")
+
+
+def drop_last(parts: Column | str, drop: Column | str) -> Column:
+    """``parts`` without its last element where ``drop`` holds."""
+    p = _col(parts)
+    return F.when(_col(drop), F.slice(p, 1, F.size(p) - 1)).otherwise(p)
 
 
 def split_lines(content: Column | str) -> Column:
@@ -58,9 +52,11 @@ def split_lines(content: Column | str) -> Column:
 
     One leading byte-order mark is dropped, lines end at CR LF, CR or LF, a final
     terminator adds no line and an empty file has no lines.  Blank lines become
-    empty strings; every other character is kept.
+    empty strings; every other character is kept.  Over many rows prefer
+    :func:`tallyspark.sources.text.file_lines`, which projects each step once.
     """
-    return split_text(file_text(content))
+    c = strip_bom(content)
+    return drop_last(line_parts(c), ends_a_line(c))
 
 
 def tokens(line: Column | str) -> Column:

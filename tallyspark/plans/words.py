@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import file_text, split_lines, split_text, tokens
+from tallyspark.functions.text import tokens
 from tallyspark.operators import sketches
 from tallyspark.operators.aggregates import histogram, sum_by_key
 from tallyspark.operators.tokenize import count_words, tokenize
@@ -50,8 +50,7 @@ def corpus_tokens(corpus: DataFrame, with_pos: bool = True) -> DataFrame:
 
 def word_counts(corpus: DataFrame) -> DataFrame:
     """word, cnt over the whole corpus; copies of a file count again."""
-    text = corpus.select(file_text("content").alias("_text"))
-    lines = text.select(F.explode(split_text("_text")).alias("line"))
+    lines = file_lines(corpus, keep=(), positions=False)
     return count_words(lines.select(F.explode(tokens("line")).alias("word")))
 
 
@@ -63,22 +62,21 @@ def file_word_counts(corpus: DataFrame) -> DataFrame:
 def token_totals(corpus: DataFrame) -> DataFrame:
     """Per corpus file: file_id, path, n_lines, n_tokens, n_empty.
 
-    Computed inside each file's row with array functions, so there is no explode,
-    shuffle or join, and empty files keep their row with zeros.
+    Lines are measured where they are cut (token count, and empty tokens as the
+    count minus the count without empties), summed per file with partial
+    aggregation, and joined to the file listing so that empty files get zeros.
+    Only file_id and path are read a second time.
     """
-    lines = F.col("_lines")
-    per_line_tokens = F.transform(lines, lambda ln: F.size(tokens(ln)))
-    per_line_empty = F.transform(lines, lambda ln: F.size(F.filter(tokens(ln), lambda t: t == "")))
-
-    def total(arr):
-        return F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-
-    return corpus.select("file_id", "path", split_lines("content").alias("_lines")).select(
-        "file_id", "path",
-        F.size(lines).cast("bigint").alias("n_lines"),
-        total(per_line_tokens).alias("n_tokens"),
-        total(per_line_empty).alias("n_empty"),
+    lines = file_lines(corpus, keep=("file_id",), positions=False)
+    toks = lines.select("file_id", tokens("line").alias("_toks"))
+    per_file = toks.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.size("_toks")).alias("n_tokens"),
+        F.sum(F.size("_toks") - F.size(F.array_remove("_toks", ""))).alias("n_empty"),
     )
+    return corpus.select("file_id", "path").join(per_file, "file_id", "left").select(
+        "file_id", "path",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_tokens", "n_empty")])
 
 
 # ------------------------------------------------------ jobs over a folder

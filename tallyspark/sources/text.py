@@ -11,19 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.fields import kv_key, kv_value
-from tallyspark.functions.text import file_text, split_text
+from tallyspark.functions.text import drop_last, ends_a_line, line_parts, strip_bom
 
 
-def file_lines(files: DataFrame, content: str = "content", keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
+def file_lines(files: DataFrame, content: str = "content", keep: tuple[str, ...] = ("file_id",),
+               positions: bool = True) -> DataFrame:
     """One row per line of each stored file: the ``keep`` columns, line_no, line.
 
-    line_no counts from 1 within the file.  Lines follow
-    :func:`tallyspark.functions.text.split_lines`: one leading byte-order mark is
-    dropped, CR LF, CR and LF end lines, a final terminator adds no line and an
-    empty file has none.  Only ``keep`` and ``content`` are read from the scan.
+    line_no counts from 1 within the file (left out without ``positions``).  Lines
+    follow :func:`tallyspark.functions.text.split_lines`: one leading byte-order
+    mark is dropped, CR LF, CR and LF end lines, a final terminator adds no line
+    and an empty file has none.  Each step is its own projection, so a file is
+    split once and never copied whole; only ``keep`` and ``content`` are read.
     """
-    text = files.select(*keep, file_text(content).alias("_text"))
-    return text.select(*keep, F.posexplode(split_text("_text")).alias("pos", "line")).select(
+    keep = list(keep)
+    text = files.select(*keep, strip_bom(content).alias("_text"))
+    parts = text.select(*keep, line_parts("_text").alias("_parts"), ends_a_line("_text").alias("_drop"))
+    lines = drop_last("_parts", "_drop")
+    if not positions:
+        return parts.select(*keep, F.explode(lines).alias("line"))
+    return parts.select(*keep, F.posexplode(lines).alias("pos", "line")).select(
         *keep, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tallyspark.functions.fields import field, kv_key, kv_line, kv_value, parse_key, parse_reason
 from tallyspark.functions.text import split_lines, tokens
 
-ALPHABET = st.sampled_from(list("ab \t\r\n\ufeff+-07é́мЖ\"."))
+ALPHABET = st.sampled_from(list("ab \t\r\n\ufeff+-07\u00e9\u0301\u043c\u0416\"."))
 TEXT = st.text(alphabet=ALPHABET, max_size=24)
 
 

@@ -56,6 +56,9 @@ def validation_listing(log: Log) -> DataFrame:
 def file_summary(log: Log) -> DataFrame:
     """Per listed file: file_id, path, landed_at, n_lines, n_data, n_bad, n_users.
 
+    landed_at is returned as TIMESTAMP (session time zone), whatever the listing
+    stores.
+
     One pass over the lines: they are grouped by (file, user) with partial
     aggregation, then by file, and the result is joined to the listing so that
     files without lines get zeros.
@@ -73,7 +76,7 @@ def file_summary(log: Log) -> DataFrame:
     per_file = pairs.groupBy("file_id").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("n_data").alias("n_data"),
         F.sum("n_bad").alias("n_bad"), F.count("user_id").alias("n_users"))
-    files = log.files.select("file_id", "path", "landed_at")
+    files = log.files.select("file_id", "path", F.col("landed_at").cast("timestamp").alias("landed_at"))
     return files.join(per_file, "file_id", "left").select(
         "file_id", "path", "landed_at",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

@@ -194,23 +194,30 @@ def log_ingest_job(spark: SparkSession, tables_dir: str, dest: str | None = None
     return read_ingested(spark, actions)
 
 
-def activity_report_quarantine_job(spark: SparkSession, tables_dir: str,
-                                   dest: str | None = None) -> DataFrame:
-    """The activity report over valid lines, with bad lines set aside.
-
-    Ingests the log once (typed actions plus a quarantine of bad lines), builds the
-    report from the actions table, which holds only narrow typed columns, writes it
-    as text in ord order to ``dest/report`` and returns it.  The report (one row
-    per action count) is checkpointed so writing and returning it compute it once.
+def quarantine_report(spark: SparkSession, log: Log, dest: str) -> DataFrame:
+    """The activity report over the valid lines of ``log``, with bad lines set aside.
+
+    Ingests the log once (typed actions plus a quarantine of bad lines) under
+    ``dest/ingest``, builds the report from the actions table, which holds only
+    narrow typed columns, writes it as text in ord order to ``dest/report`` and
+    returns it.  The report (one row per action count) is checkpointed so writing
+    and returning it compute it once.
     """
-    dest = dest or work_dir(spark, "activity_report_quarantine")
-    actions, _ = ingest(read_log(spark, tables_dir), f"{dest}/ingest")
+    actions, _ = ingest(log, f"{dest}/ingest")
     per_user = act.actions_per_user(read_ingested(spark, actions))
     report = reliable_checkpoint(act.report_lines(act.activity_histogram(per_user)))
     report.select(F.col("line").alias("value")).coalesce(1).write.mode("overwrite").text(f"{dest}/report")
     return report
 
 
+def activity_report_quarantine_job(spark: SparkSession, tables_dir: str,
+                                   dest: str | None = None) -> DataFrame:
+    """The activity report over valid lines, with bad lines set aside (see
+    :func:`quarantine_report`)."""
+    dest = dest or work_dir(spark, "activity_report_quarantine")
+    return quarantine_report(spark, read_log(spark, tables_dir), dest)
+
+
 def sort_by_key_job(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Write the histogram of valid lines sorted by n_actions; return idx, line as written."""
     dest = dest or work_dir(spark, "sort_by_key")

@@ -63,24 +63,18 @@ def is_first_line(log: Log, at: tuple[int, int] | None = None) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
-#: Files, in path order, probed first when locating the first line of a log.
-PROBE_FILES = 16
-
-
-def locate_first_line(log: Log, probe_files: int = PROBE_FILES) -> tuple[int | None, int | None]:
+def locate_first_line(log: Log) -> tuple[int | None, int | None]:
     """(file_id, line_no) of the first line of the log; (None, None) when it has none.
 
     The first line lies in the first file, by path, that holds lines.  The first
-    ``probe_files`` files of the listing (a top-k over the listing) are probed
-    with an ``IN`` filter that reaches the Parquet scan; only when none of them
-    holds a line is the whole log aggregated.  The result is a single pair.
+    listed file is found by a minimum over the listing and probed alone, with a
+    filter on its id that reaches the Parquet scan; only when it holds no line is
+    the whole log aggregated.  The result is a single pair.
     """
-    heads = [r.file_id for r in
-             log.files.select("file_id", "path").orderBy("path", "file_id").limit(probe_files).collect()]
-    if heads:
-        near = Log(files=log.files.where(F.col("file_id").isin(heads)),
-                   lines=log.lines.where(F.col("file_id").isin(heads)))
-        row = first_line(near).first()
+    head = log.files.agg(F.min(F.struct("path", "file_id")).alias("m")).first().m
+    if head is not None:
+        only = F.col("file_id") == F.lit(head.file_id)
+        row = first_line(Log(files=log.files.where(only), lines=log.lines.where(only))).first()
         if row is not None and row.file_id is not None:
             return row.file_id, row.line_no
     row = first_line(log).first()

@@ -201,6 +201,6 @@ def test_locate_first_line_past_empty_files(spark):
     from tallyspark.operators.lines import locate_first_line
     files = [(i, f"log/{i:03d}.tsv", []) for i in range(5)] + [(99, "log/100.tsv", ["h", "x\tt\t1"])]
     log = make_log(spark, files)
-    assert locate_first_line(log, probe_files=3) == (99, 1)
-    assert locate_first_line(log, probe_files=10) == (99, 1)
+    assert locate_first_line(log) == (99, 1)
     assert locate_first_line(make_log(spark, [(1, "a", [])])) == (None, None)
+    assert locate_first_line(make_log(spark, [(5, "b", ["x"]), (6, "a", ["h", "y"])])) == (6, 1)

@@ -2,8 +2,10 @@
 and gap-free line numbers.
 
 The input order of a log is the path order of its files, then ``line_no`` within a
-file.  None of these operators sorts the log: each aggregates the log down to one
-row per file, orders those rows, and maps the result back onto the lines.
+file.  These operators do not sort the log: each aggregates it down to one row per
+file, orders those rows, and maps the result back onto the lines.  The one
+exception is numbering the lines of files whose line numbers have gaps, which
+range-partitions just those lines so that no file lands whole in one task.
 """
 
 from __future__ import annotations

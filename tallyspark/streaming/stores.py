@@ -51,15 +51,25 @@ class CountStore:
             return None
         return marks.agg(F.max("run")).first()[0]
 
-    def committed_runs(self) -> DataFrame:
-        """One row per committed run after the latest base: ``run``."""
+    def _all_committed(self) -> DataFrame:
         files = read_parquet_or_none(self.spark, f"{self.root}/files")
         if files is None:
             return self.spark.createDataFrame([], "run bigint")
-        runs = files.select(F.col("run").cast("bigint")).distinct()
+        return files.select(F.col("run").cast("bigint")).distinct()
+
+    def committed_runs(self) -> DataFrame:
+        """One row per committed run after the latest base: ``run``."""
+        runs = self._all_committed()
         base = self._latest_base()
         return runs if base is None else runs.where(F.col("run") > base)
 
+    def _next_run(self) -> int:
+        """A run number above every committed run and base, from the clock when it can."""
+        last = self._all_committed().agg(F.max("run")).first()[0]
+        base = self._latest_base()
+        floor = max(x for x in (last, base, -1) if x is not None) + 1
+        return max(time.time_ns() // 1_000_000, floor)
+
     def _base(self, part: str) -> DataFrame | None:
         base = self._latest_base()
         if base is None:
@@ -98,7 +108,7 @@ class CountStore:
         """
         if self.committed_runs().isEmpty():
             return None
-        run = time.time_ns() // 1_000_000
+        run = self._next_run()
         self.table().write.mode("errorifexists").parquet(f"{self.root}/base/run={run}/counts")
         self.merged_files().write.mode("errorifexists").parquet(f"{self.root}/base/run={run}/files")
         (self.spark.range(1).select(F.lit(run).cast("bigint").alias("base"))
@@ -106,9 +116,12 @@ class CountStore:
         return run
 
     def extra(self, name: str) -> DataFrame | None:
-        """A side output of all committed runs, or None when no run wrote one."""
+        """A side output of every committed run, folded or not; None when none wrote one."""
         df = read_parquet_or_none(self.spark, f"{self.root}/extra/{name}")
-        return None if df is None else self._committed(df).drop("run")
+        if df is None:
+            return None
+        runs = self._all_committed()
+        return df.join(broadcast_if_bounded(runs, runs.count()), "run", "left_semi").drop("run")
 
     # -- writing
     def merge(self, files: DataFrame,
@@ -128,7 +141,7 @@ class CountStore:
         if n_new == 0:
             return None
         new_files = broadcast_if_bounded(new_files, n_new)
-        run = time.time_ns() // 1_000_000
+        run = self._next_run()
         partial = count_new(new_files).select(F.col(self.key), F.col("n").cast("bigint"))
         partial.write.mode("errorifexists").parquet(f"{self.root}/counts/run={run}")
         for name, df in (extras(new_files) if extras else {}).items():

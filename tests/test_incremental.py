@@ -3,7 +3,6 @@
 import datetime
 import os
 import tempfile
-import time
 
 from pyspark.sql import functions as F
 
@@ -34,7 +33,6 @@ def test_merges_are_idempotent_and_compaction_keeps_the_table(spark):
     store = word_count_store(spark, root)
     c = corpus(spark, 9)
     assert merge_word_counts(store, c.where(F.col("file_id") < 4)) is not None
-    time.sleep(0.01)
     assert merge_word_counts(store, c) is not None
     assert merge_word_counts(store, c) is None
     assert sorted(map(tuple, store.table().collect())) == exact_counts(c)
@@ -42,7 +40,6 @@ def test_merges_are_idempotent_and_compaction_keeps_the_table(spark):
     assert sorted(map(tuple, store.table().collect())) == exact_counts(c)
     assert merge_word_counts(store, c) is None
     bigger = corpus(spark, 12)
-    time.sleep(0.01)
     assert merge_word_counts(store, bigger) is not None
     assert sorted(map(tuple, store.table().collect())) == exact_counts(bigger)
 
@@ -53,13 +50,15 @@ def test_first_line_never_counted_whichever_run_holds_it(spark):
                            (3, "log/c.tsv", [])])
     store = actions_store(spark, tempfile.mkdtemp(prefix="store-"))
     merge_actions(store, log, log.files.where(F.col("file_id") == 1))
-    time.sleep(0.01)
     merge_actions(store, log, log.files)
     merge_actions(store, log, log.files)
     got = sorted(map(tuple, store.table().collect()))
     assert got == [(-9, 1), (5, 2), (7, 3), (8, 2), (10, 1)]
     quarantine = store.extra("quarantine")
     assert sorted(r.line for r in quarantine.collect()) == sorted(BAD[:3])
+    assert store.compact() is not None
+    assert sorted(map(tuple, store.table().collect())) == got
+    assert sorted(r.line for r in store.extra("quarantine").collect()) == sorted(BAD[:3])
 
 
 def test_streaming_counts_survive_a_restart(spark):

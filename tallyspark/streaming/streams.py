@@ -191,12 +191,17 @@ def start_activity_report(spark: SparkSession, log: Log, landing: str, folder: s
     users = upsert_batches(f"{folder}/users")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        users(batch.select("user_id", F.col("after").alias("n_actions")), batch_id)
-        moves = batch.select(F.inline(F.array(
-            F.struct(F.col("after").alias("n_actions"), F.lit(1).cast("bigint").alias("d")),
-            F.struct(F.col("before").alias("n_actions"), F.lit(-1).cast("bigint").alias("d")))))
-        (moves.where(F.col("n_actions") > 0).groupBy("n_actions").agg(F.sum("d").alias("d"))
-         .write.mode("overwrite").parquet(f"{folder}/deltas/batch={batch_id}"))
+        # the changes feed two writes; keep them so the state update runs once
+        batch = batch.persist()
+        try:
+            users(batch.select("user_id", F.col("after").alias("n_actions")), batch_id)
+            moves = batch.select(F.inline(F.array(
+                F.struct(F.col("after").alias("n_actions"), F.lit(1).cast("bigint").alias("d")),
+                F.struct(F.col("before").alias("n_actions"), F.lit(-1).cast("bigint").alias("d")))))
+            (moves.where(F.col("n_actions") > 0).groupBy("n_actions").agg(F.sum("d").alias("d"))
+             .write.mode("overwrite").parquet(f"{folder}/deltas/batch={batch_id}"))
+        finally:
+            batch.unpersist()
         (_report_from_deltas(spark, folder)
          .write.mode("overwrite").parquet(f"{folder}/reports/batch={batch_id}"))
 

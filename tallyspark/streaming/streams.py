@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallyspark.operators.activity import report_lines, valid_actions_per_user
+from tallyspark.operators.activity import report_lines
 from tallyspark.operators.lines import drop_first_line, locate_first_line
-from tallyspark.operators.parse import bad_lines, user_keys
+from tallyspark.operators.parse import bad_lines, classify, user_keys
 from tallyspark.plans.words import word_counts
 from tallyspark.sources.tables import Log, read_parquet_or_none
 
@@ -127,28 +127,39 @@ def read_word_count(spark: SparkSession, table: str) -> DataFrame:
 
 def start_actions_per_user(spark: SparkSession, log: Log, landing: str, table: str,
                            quarantine: str, checkpoint: str,
-                           files_per_batch: int | None = None) -> list[StreamingQuery]:
+                           files_per_batch: int | None = None) -> StreamingQuery:
     """Maintain per-user action counts of the log lines landing in ``landing``.
 
     ``log`` is the full listing of the log, used only to locate its first line,
-    which is never counted; it is located once, when the queries start.  Valid data
-    lines update the counts in ``table``; bad ones are appended with their reason
-    to the Parquet folder ``quarantine`` by a second query with its own checkpoint.
-    Returns both queries.
+    which is never counted; it is located once, when the query starts.  One query
+    reads each landed file once: every micro-batch classifies its lines, writes the
+    bad ones with their reason under ``quarantine/batch=<id>`` and adds the per-user
+    counts of the valid ones under ``table/batch=<id>``.  A replayed batch rewrites
+    its own folders with the same rows.  The table is the sum of its batches (see
+    :func:`read_actions_per_user` and :func:`compact_sums`).
     """
     at = locate_first_line(log)
     lines = _source(spark, landing, LOG_LINE_SCHEMA, files_per_batch)
-    data = drop_first_line(log, lines, mask=False, at=at)
-    counts = valid_actions_per_user(user_keys(data))
-    counting = (counts.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{checkpoint}/counts")
-                .foreachBatch(upsert_batches(table)).start())
-    return [counting, _start_quarantine(data, quarantine, f"{checkpoint}/quarantine")]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # the classified lines feed two writes; keep them so each line is parsed once
+        parsed = classify(drop_first_line(log, batch, mask=False, at=at)).persist()
+        try:
+            bad = F.col("reason").isNotNull()
+            (parsed.where(bad).select("file_id", "line_no", "line", "reason")
+             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+            counts = parsed.where(~bad).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_actions"))
+            counts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        finally:
+            parsed.unpersist()
+
+    return (lines.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write).start())
 
 
 def read_actions_per_user(spark: SparkSession, table: str) -> DataFrame:
     """user_id, n_actions: the counts kept by :func:`start_actions_per_user`."""
-    return read_latest(spark, table, "user_id", "n_actions", key_type="bigint")
+    return read_sums(spark, table, "user_id", "n_actions")
 
 
 def _start_quarantine(data: DataFrame, quarantine: str, checkpoint: str) -> StreamingQuery:
@@ -211,50 +222,66 @@ def start_activity_report(spark: SparkSession, log: Log, landing: str, folder: s
     return [counting, _start_quarantine(data, f"{folder}/quarantine", f"{checkpoint}/quarantine")]
 
 
-def _deltas(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
-    """n_actions, d: the latest delta base plus the delta folders after it."""
-    path = f"{folder}/deltas"
+def _summed_rows(spark: SparkSession, path: str, key: str, value: str,
+                 upto: int | None = None) -> DataFrame | None:
+    """key, value rows of an additive table: its latest base plus later batches."""
     parts = []
     base_upto = _latest_base(spark, path)
     if base_upto is not None:
-        parts.append(spark.read.parquet(f"{path}_base/upto={base_upto}").select("n_actions", "d"))
+        parts.append(spark.read.parquet(f"{path}_base/upto={base_upto}").select(key, value))
     batches = read_parquet_or_none(spark, path)
     if batches is not None:
         if base_upto is not None:
             batches = batches.where(F.col("batch") > base_upto)
         if upto is not None:
             batches = batches.where(F.col("batch") <= upto)
-        parts.append(batches.select("n_actions", "d"))
+        parts.append(batches.select(key, value))
     if not parts:
-        return spark.createDataFrame([], "n_actions bigint, d bigint")
+        return None
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def _report_from_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    hist = (_deltas(spark, folder).groupBy("n_actions").agg(F.sum("d").cast("bigint").alias("n_users"))
-            .where(F.col("n_users") > 0))
-    return report_lines(hist)
+def read_sums(spark: SparkSession, path: str, key: str, value: str,
+              key_type: str = "bigint") -> DataFrame:
+    """key, value: the sum per key of an additive table written batch by batch."""
+    rows = _summed_rows(spark, path, key, value)
+    if rows is None:
+        return spark.createDataFrame([], f"{key} {key_type}, {value} bigint")
+    return rows.groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
 
 
-def compact_report(spark: SparkSession, folder: str) -> int | None:
-    """Fold the histogram deltas written so far into one base (one row per count).
+def compact_sums(spark: SparkSession, path: str, key: str, value: str) -> int | None:
+    """Fold the batches of an additive table written so far into one base.
 
-    Same layout as :func:`compact_latest`; returns the last folded batch or None.
+    The base ``<path>_base/upto=<n>`` holds one summed row per key and is committed
+    by ``<path>_base_commit/upto=<n>``, written last; reads then skip the folded
+    batches.  Returns ``n``, or None when there is nothing to fold.
     """
-    path = f"{folder}/deltas"
     batches = read_parquet_or_none(spark, path)
     if batches is None:
         return None
     upto = batches.agg(F.max("batch")).first()[0]
     if upto is None or upto == _latest_base(spark, path):
         return None
-    summed = _deltas(spark, folder, upto).groupBy("n_actions").agg(F.sum("d").cast("bigint").alias("d"))
+    summed = _summed_rows(spark, path, key, value, upto).groupBy(key).agg(
+        F.sum(value).cast("bigint").alias(value))
     summed.write.mode("errorifexists").parquet(f"{path}_base/upto={upto}")
     (spark.range(1).select(F.lit(upto).cast("bigint").alias("base"))
      .write.mode("errorifexists").parquet(f"{path}_base_commit/upto={upto}"))
     return upto
 
 
+def _report_from_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    hist = (read_sums(spark, f"{folder}/deltas", "n_actions", "d").where(F.col("d") > 0)
+            .select("n_actions", F.col("d").alias("n_users")))
+    return report_lines(hist)
+
+
+def compact_report(spark: SparkSession, folder: str) -> int | None:
+    """Fold the histogram deltas written so far into one base (one row per count)."""
+    return compact_sums(spark, f"{folder}/deltas", "n_actions", "d")
+
+
 def read_activity_report(spark: SparkSession, folder: str) -> DataFrame:
     """ord, line of the latest report kept by :func:`start_activity_report`, by ord."""
     reports = read_parquet_or_none(spark, f"{folder}/reports")

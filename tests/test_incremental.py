@@ -108,3 +108,24 @@ def test_streaming_report_follows_every_batch(spark):
     assert [r.line for r in streams._report_from_deltas(spark, f"{root}/out").collect()] == got
     bad = spark.read.parquet(f"{root}/out/quarantine")
     assert sorted(r.line for r in bad.collect()) == sorted(BAD[:2])
+
+
+def test_streaming_user_counts_read_each_file_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    log = make_log(spark, [(1, "log/a.tsv", LINES[:4]), (2, "log/b.tsv", LINES[4:] + BAD[:3])])
+    landing = os.path.join(root, "landing")
+    log.lines.where(F.col("file_id") == 1).write.parquet(landing + "/1")
+    q = streams.start_actions_per_user(spark, log, landing + "/*", f"{root}/table",
+                                       f"{root}/bad", f"{root}/ckpt", 1)
+    q.processAllAvailable()
+    q.stop()
+    assert streams.compact_sums(spark, f"{root}/table", "user_id", "n_actions") is not None
+    log.lines.where(F.col("file_id") == 2).write.parquet(landing + "/2")
+    q = streams.start_actions_per_user(spark, log, landing + "/*", f"{root}/table",
+                                       f"{root}/bad", f"{root}/ckpt", 1)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(map(tuple, streams.read_actions_per_user(spark, f"{root}/table").collect()))
+    assert got == [(-9, 1), (7, 3), (8, 2), (10, 1)]
+    bad = spark.read.parquet(f"{root}/bad")
+    assert sorted(r.line for r in bad.collect()) == sorted(BAD[:3])

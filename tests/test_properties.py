@@ -108,3 +108,21 @@ def test_kv_lines_round_trip(spark, pairs):
     back = df.select(kv_line("k", "v").alias("line")).select(
         kv_key("line").alias("k"), kv_value("line").cast("long").alias("v")).collect()
     assert sorted(map(tuple, back)) == sorted(pairs)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 10 ** 6), st.integers(0, 50)),
+                min_size=1, max_size=200, unique_by=lambda r: (r[0], r[1])),
+       st.integers(1, 40), st.integers(1, 9))
+def test_numbering_helpers_match_a_plain_sort(spark, rows, rows_per_task, partitions):
+    from tallyspark.operators.aggregates import global_positions, running_offsets
+    df = spark.createDataFrame(rows, "g long, k long, n long")
+    ordered = sorted(rows)
+    want_offsets, acc = {}, 0
+    for g, k, n in ordered:
+        want_offsets[(g, k)] = acc
+        acc += n
+    got = running_offsets(df, ["g", "k"], "n", rows_per_task=rows_per_task).collect()
+    assert {(r.g, r.k): r.offset for r in got} == want_offsets
+    pos = global_positions(df, ["g", "k"], partitions=partitions).collect()
+    assert {(r.g, r.k): r.pos for r in pos} == {(g, k): i for i, (g, k, _) in enumerate(ordered)}

@@ -126,3 +126,32 @@ def test_numbering_helpers_match_a_plain_sort(spark, rows, rows_per_task, partit
     assert {(r.g, r.k): r.offset for r in got} == want_offsets
     pos = global_positions(df, ["g", "k"], partitions=partitions).collect()
     assert {(r.g, r.k): r.pos for r in pos} == {(g, k): i for i, (g, k, _) in enumerate(ordered)}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.text(alphabet=st.sampled_from(list("ab\t 7")), max_size=30),
+                         min_size=1, max_size=120), min_size=1, max_size=4),
+       st.sampled_from([256, 1024, 4096]))
+def test_text_log_line_numbers_over_random_splits(spark, files, split_bytes):
+    import os
+    import tempfile
+
+    from tallyspark.sources.text import read_text_log
+
+    folder = tempfile.mkdtemp(prefix="tsv-")
+    want = set()
+    for i, lines in enumerate(files):
+        name = os.path.join(folder, f"f{i}.tsv")
+        with open(name, "w", encoding="utf-8", newline="") as out:
+            out.write("".join(line + "\n" for line in lines))
+        want |= {(f"f{i}.tsv", no, line) for no, line in enumerate(lines, 1)}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        log = read_text_log(spark, folder)
+        rows = log.lines.join(log.files, "file_id").select("path", "line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {(r.path.rsplit("/", 1)[1], r.line_no, r.line) for r in rows}
+    assert len(rows) == sum(len(f) for f in files)
+    assert got == want

@@ -92,3 +92,14 @@ def test_header_drop_is_a_filter_not_a_join(spark, sf001):
     plan = plan_of(activity.lenient_per_user(read_log(spark, sf001)))
     main = plan.split("===== Subqueries =====")[0]
     assert "Join" not in main and "Subquery" in main
+
+
+def test_sorted_output_sorts_aggregated_rows(spark, sf001):
+    plan = plan_of(words.word_counts(read_corpus(spark, sf001)).orderBy("word"))
+    tree = plan.split("\n\n")[0].splitlines()
+    names = [line.strip(" :+-").split(" (")[0] for line in tree]
+    sort_at = names.index("Sort")
+    below = names[sort_at + 1:]
+    ops = [op for op in below if op.startswith(("HashAggregate", "Generate", "Scan"))]
+    assert ops[0].startswith("HashAggregate")
+    assert "rangepartitioning" in plan

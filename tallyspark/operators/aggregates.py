@@ -1,9 +1,11 @@
-"""Grouping operators: sums and counts per key, histograms of counts, and exact
-quantiles read off a histogram.
+"""Grouping operators: sums and counts per key, histograms of counts, exact
+quantiles read off a histogram, and running offsets and positions for numbering
+rows in a global order.
 
 Every grouping here is a Spark hash aggregate with a partial (map-side) phase, so
 a hot key is reduced to one row per task before the shuffle and never lands whole
-in one task.  Counters are 64-bit.
+in one task.  Counters are 64-bit.  Running offsets and positions range-partition
+the rows they order, so no single task orders them all.
 """
 
 from __future__ import annotations

@@ -4,8 +4,9 @@ rows in a global order.
 
 Every grouping here is a Spark hash aggregate with a partial (map-side) phase, so
 a hot key is reduced to one row per task before the shuffle and never lands whole
-in one task.  Counters are 64-bit.  Running offsets and positions range-partition
-the rows they order, so no single task orders them all.
+in one task.  Counters are 64-bit.  Running offsets order up to a bounded number
+of rows in one task and range-partition larger inputs; positions always
+range-partition.
 """
 
 from __future__ import annotations

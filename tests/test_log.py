@@ -204,3 +204,13 @@ def test_locate_first_line_past_empty_files(spark):
     assert locate_first_line(log) == (99, 1)
     assert locate_first_line(make_log(spark, [(1, "a", [])])) == (None, None)
     assert locate_first_line(make_log(spark, [(5, "b", ["x"]), (6, "a", ["h", "y"])])) == (6, 1)
+
+
+def test_later_filters_never_see_the_dropped_line(spark):
+    header = LINES[0]
+    log = two_files(spark, LINES + [header])
+    for mask in (True, False):
+        kept = drop_first_line(log, mask=mask)
+        copies = kept.where(F.col("line") == header).collect()
+        assert [(r.file_id, r.line_no) for r in copies] == [(5, len(LINES) - 2)]
+        assert kept.where(F.col("line_no") == 1).where(F.col("file_id") == 99).count() == 0

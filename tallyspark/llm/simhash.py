@@ -154,6 +154,21 @@ def near_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
+                      radius: int = 2) -> DataFrame:
+    """One row of each group of near duplicates, the one with the smallest id, with its columns.
+
+    Rows with one id but different texts are told apart by their texts; a null id comes first.
+    """
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    groups = near_groups(df.select(row.alias("row"), text_col), "row", text_col, words, radius)
+    stays = groups.where(F.col("row") == F.col("component_id")).groupBy("row").agg(F.count("*").alias("copies")).select(
+        F.col("row.id").alias("stays_id"), F.col("row.text").alias("stays_text"), "copies")
+    joined = df.join(stays, df[id_col].eqNullSafe(stays["stays_id"]) & (F.xxhash64(text_col) == stays["stays_text"]))
+    repeated = joined.where("copies > 1").dropDuplicates(["stays_id", "stays_text"])
+    return joined.where("copies = 1").union(repeated).drop("stays_id", "stays_text", "copies")
+
+
 def simhash_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document id of its near-duplicate group."""
     return near_groups(read_table(spark, tables_dir, "documents"), words=3, radius=2)

@@ -37,13 +37,16 @@ def map_texts(df: DataFrame, text_col: str, make: Callable[[], Callable[[list],
 
     ``make`` runs once per task and gives a function from a list of texts to a list of
     Arrow arrays, one for each field of ``fields`` (a DDL string).  A null text arrives
-    as an empty one; all other columns pass through unchanged.
+    as an empty one.  Other columns pass through unchanged, but for those that have the name
+    of an added one, which takes their place.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
     added = StructType.fromDDL(fields)
-    out = StructType(df.schema.fields + added.fields)
+    replaced = {f.name.lower() for f in added}
+    kept = [i for i, c in enumerate(df.columns) if c.lower() not in replaced]
+    out = StructType([df.schema.fields[i] for i in kept] + added.fields)
     arrow_added = to_arrow_schema(added)
     position = df.columns.index(text_col)
     names = [f.name for f in out.fields]
@@ -54,7 +57,7 @@ def map_texts(df: DataFrame, text_col: str, make: Callable[[], Callable[[list],
             texts = [t or "" for t in batch.column(position).to_pylist()]
             new = [a if isinstance(a, pa.Array) else pa.array(a, type=f.type)
                    for a, f in zip(compute(texts), arrow_added)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=names)
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *new], names=names)
 
     return df.mapInArrow(run, out)
 

@@ -143,12 +143,27 @@ def shard_rows(length: int):
     return run
 
 
-def repeated_passages(df: DataFrame, text_col: str, length: int) -> DataFrame:
+def segment_rows(length: int, text: int):
+    """A partition function from rows that end in a list of wanted segments to the segments' bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows = [(w["anchor"], w["segment"], data[w["low"]:w["high"] + length])
+                    for data, wanted in zip(batch.column(text).cast(pa.binary()).to_pylist(), batch.column(batch.num_columns - 1).to_pylist())
+                    for w in wanted]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
+                                                 names=["anchor", "segment", "data"])
+    return run
+
+
+def repeated_passages(df: DataFrame, text_col: str, key_col: str, size_col: str, length: int) -> DataFrame:
     """Byte ranges that repeat, for each distinct text: (key, size, ranges).
 
     ``ranges`` lists the (first, last) starts of repeated strings in no particular order.
+    Segments are cut from rows with all columns of ``df``, so that a later join of ``df`` by
+    key and size reuses the same shuffle.
     """
-    texts = df.select(F.xxhash64(text_col).alias("key"), F.octet_length(text_col).alias("size"), F.col(text_col).alias("text"))
+    texts = df.select(F.col(key_col).alias("key"), F.col(size_col).alias("size"), F.col(text_col).alias("text"))
     long = texts.where(F.col("size") >= length)
     fields = "anchor long, segment long, key long, size int, low int, high int"
     common = long.mapInArrow(anchor_rows(length, False), "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
@@ -157,9 +172,8 @@ def repeated_passages(df: DataFrame, text_col: str, length: int) -> DataFrame:
     several = segments.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     wanted = (segments.join(several, "anchor", "left_semi").groupBy(F.col("at.key").alias("k"), F.col("at.size").alias("s"))
               .agg(F.collect_list(F.struct("anchor", "segment", F.col("at.low").alias("low"), F.col("at.high").alias("high"))).alias("w")))
-    data = (long.join(wanted, (long["key"] == wanted["k"]) & (long["size"] == wanted["s"]))
-            .select(F.col("text").cast("binary").alias("data"), F.explode("w").alias("w"))
-            .select("w.anchor", "w.segment", F.substring("data", F.col("w.low") + 1, F.col("w.high") - F.col("w.low") + length).alias("data")))
+    data = (df.join(wanted, (df[key_col] == wanted["k"]) & (df[size_col] == wanted["s"])).select(*[df[c] for c in df.columns], "w")
+            .mapInArrow(segment_rows(length, df.columns.index(text_col)), "anchor long, segment long, data binary"))
     sorted_ = data.repartition("anchor").sortWithinPartitions("anchor")
     found = sorted_.mapInArrow(shard_rows(length), "anchor long, segment long, starts array<struct<first: int, last: int>>")
     whole = segments.where("n > 1").select("anchor", "segment", F.array(F.struct(
@@ -181,19 +195,18 @@ def remove_passages(df: DataFrame, text_col: str = "text", length: int = LENGTH)
     """
     names = ["n_bytes", "removed", "kept"]
     df = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in names])
-    text = free_name(df, "whole_text")
-    df = df.withColumn(text, F.coalesce(F.col(text_col), F.lit("")))
-    found = repeated_passages(df.select(text), text, length)
-    joined = df.join(found, (F.xxhash64(text) == found["key"]) & (F.octet_length(text) == found["size"]), "left")
-    ready = joined.select(*[df[c] for c in df.columns], found["ranges"].alias(free_name(df, "ranges")))
-    last = len(ready.columns) - 1
-    kept_columns = df.columns[:-1]
+    key, size, text = free_name(df, "text_key"), free_name(df, "text_size"), F.coalesce(F.col(text_col), F.lit(""))
+    keyed = df.withColumns({key: F.xxhash64(text), size: F.octet_length(text)})
+    found = repeated_passages(keyed, text_col, key, size, length)
+    ready = (keyed.join(found, (keyed[key] == found["key"]) & (keyed[size] == found["size"]), "left")
+             .select(*[keyed[c] for c in keyed.columns], found["ranges"].alias(free_name(keyed, "ranges"))))
+    whole, columns = df.columns.index(text_col), len(df.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sizes, removed, kept = [], [], []
-            for data, ranges in zip(batch.column(last - 1).cast(pa.binary()).to_pylist(), batch.column(last).to_pylist()):
-                runs, parts, at = [], [], 0
+            for data, ranges in zip(batch.column(whole).cast(pa.binary()).to_pylist(), batch.column(columns + 2).to_pylist()):
+                runs, parts, at, data = [], [], 0, data or b""
                 for first, end in sorted((r["first"], r["last"] + length) for r in ranges or []):
                     if runs and first <= runs[-1]["end"]:
                         runs[-1]["end"] = max(runs[-1]["end"], end)
@@ -207,13 +220,13 @@ def remove_passages(df: DataFrame, text_col: str = "text", length: int = LENGTH)
                 kept.append(b"".join(parts) + data[at:])
             span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:last - 1], pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())],
-                names=[*kept_columns, *names])
+                [*batch.columns[:columns], pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())],
+                names=[*df.columns, *names])
 
     from pyspark.sql.types import StructType
 
     added = StructType.fromDDL("n_bytes long, removed array<struct<start: int, end: int>>, kept binary")
-    return ready.mapInArrow(cut, StructType(df.schema.fields[:-1] + added.fields))
+    return ready.mapInArrow(cut, StructType(df.schema.fields + added.fields))
 
 
 def passage_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,26 +35,41 @@ SHARE = 256
 SPACE = " \t\n\x0b\x0c\r"
 
 
-def signatures(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """MinHash signatures of the lines between ``starts`` and ``ends``, a row each.
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of the shingles at every character of the joined lines, and each line's range.
 
-    One hash for each shingle: its upper part picks a place in the signature and its lower
-    part competes there.  An empty place takes the value of another one, chosen by the place
-    and the same for all lines.  Each line needs a whole shingle.
+    Hashes at a line's last characters reach into the next line and lie outside its range.
     """
-    size, values = BANDS * ROWS, np.zeros(len(codes) - SHINGLE + 1, np.uint64)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
+    values = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
     for i in range(SHINGLE):
-        values = values * np.uint64(0x100000001B3) + codes[i:len(codes) - SHINGLE + 1 + i]
+        values *= np.uint64(0x100000001B3)
+        values += codes[i:len(codes) - SHINGLE + 1 + i]
     values ^= values >> np.uint64(29)
     values *= np.uint64(0xBF58476D1CE4E5B9)
     values ^= values >> np.uint64(32)
-    counts = ends - starts - SHINGLE + 1
-    line = np.repeat(np.arange(len(starts)), counts)
-    at = np.arange(len(line)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
-    values = values[at]
-    place = line * size + ((values >> np.uint64(32)) % np.uint64(size)).astype(np.int64)
+    ends = np.cumsum(sizes)
+    return values, ends - sizes, ends - SHINGLE + 1
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """MinHash signatures of lines that each hold a whole shingle, a row for each.
+
+    One hash for each shingle: its upper part picks a place in the signature and its lower
+    part competes there.  An empty place takes the value of another one, chosen by the place
+    and the same for all lines.
+    """
+    size = BANDS * ROWS
+    values, starts, ends = shingle_hashes(lines)
+    lengths = np.diff(np.append(starts, len(values)))
+    place = (values >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
+    place = place.astype(np.int64) + np.repeat(np.arange(len(starts)) * size, lengths)
+    inside = np.ones(len(values), bool)
+    for i in range(SHINGLE - 1):
+        inside[ends[:-1] + i] = False
     flat = np.full(len(starts) * size, 2 ** 32 - 1, np.uint32)
-    np.minimum.at(flat, place, values.astype(np.uint32))
+    np.minimum.at(flat, place[inside], values[inside].astype(np.uint32))
     out = flat.reshape(-1, size)
     empty = out == 2 ** 32 - 1
     other = np.random.default_rng(3)
@@ -70,7 +85,7 @@ def signatures(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(band value, line id) of each line that the task meets for the first time, from texts."""
     seen: set[int] = set()
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, 1 << 19):
         lines = {}
         for text in batch.column(0).to_pylist():
             for line in (text or "").split("\n"):
@@ -80,10 +95,7 @@ def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         if len(seen) < 1_000_000:
             seen.update(lines)
-        sizes = np.fromiter(map(len, lines.values()), np.int64, len(lines))
-        codes = np.frombuffer("".join(lines.values()).encode("utf-32-le"), "<u4").astype(np.uint64)
-        ends = np.cumsum(sizes)
-        parts = signatures(codes, ends - sizes, ends).reshape(-1, BANDS, ROWS).astype(np.uint64)
+        parts = signatures(list(lines.values())).reshape(-1, BANDS, ROWS).astype(np.uint64)
         keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2]).copy()
         for i in range(ROWS):
             keys = (keys ^ parts[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
@@ -95,8 +107,8 @@ def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(set, id) of the lines that share a band value, from rows sorted by band and id.
 
-    A set's number depends on its lines alone, so a set found in several bands is one.  Large
-    sets are dealt out as the unions of any two of their shares.
+    A set is named after its smallest line, so the sets that one line has in several bands
+    become one.  Large sets are dealt out as the unions of any two of their shares.
     """
     for table in whole_runs(batches):
         bands, ids = (table.column(i).to_numpy() for i in (0, 1))
@@ -110,15 +122,15 @@ def candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             pairs = [shares] if len(shares) <= 2 else [(a, b) for n, a in enumerate(shares) for b in shares[n + 1:]]
             for pair in pairs:
                 joined = np.concatenate(pair)
-                sets.append(np.full(len(joined), xxhash.xxh64_intdigest(joined.tobytes()), np.uint64))
+                name = joined[0] if len(pairs) == 1 else np.uint64(xxhash.xxh64_intdigest(joined.tobytes())).view(np.int64)
+                sets.append(np.full(len(joined), name))
                 members.append(joined)
         if sets:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.concatenate(members))], names=["set", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(np.concatenate(members))], names=["set", "id"])
 
 
-def similar_links(ids: list[int], lines: list[str]) -> list[tuple[int, int]]:
+def similar_links(ids: list[int], shingles: list[set[int]]) -> list[tuple[int, int]]:
     """Links that connect all lines whose shingle sets are similar enough."""
-    shingles = [{line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1)} for line in lines]
     group, links = list(range(len(ids))), []
     for i, a in enumerate(shingles):
         for j in range(i + 1, len(ids)):
@@ -135,11 +147,13 @@ def similar_links(ids: list[int], lines: list[str]) -> list[tuple[int, int]]:
 
 def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links (a, b) of similar lines, from (set, id, line) rows sorted by set."""
-    for table in whole_runs(batches):
-        ids, lines, links = table.column(1).to_pylist(), table.column(2).to_pylist(), []
+    for table in whole_runs(small_batches(batches, 1 << 20)):
+        ids, links = table.column(1).to_pylist(), []
+        values, starts, ends = shingle_hashes(table.column(2).to_pylist())
+        starts, ends = starts.tolist(), ends.tolist()
         for start, end in zip(*(x.tolist() for x in run_bounds(table.column(0).to_numpy()))):
-            distinct = dict(zip(ids[start:end], lines[start:end]))
-            links += similar_links(list(distinct), list(distinct.values()))
+            at = {ids[n]: n for n in range(start, end)}
+            links += similar_links(list(at), [set(values[starts[n]:ends[n]].tolist()) for n in at.values()])
         if links:
             a, b = zip(*links)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])

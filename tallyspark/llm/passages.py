@@ -200,7 +200,8 @@ def remove_passages(df: DataFrame, text_col: str = "text", length: int = LENGTH)
     found = repeated_passages(keyed, text_col, key, size, length)
     ready = (keyed.join(found, (keyed[key] == found["key"]) & (keyed[size] == found["size"]), "left")
              .select(*[keyed[c] for c in keyed.columns], found["ranges"].alias(free_name(keyed, "ranges"))))
-    whole, columns = df.columns.index(text_col), len(df.columns)
+    given = df.columns
+    whole, columns = given.index(text_col), len(given)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -221,7 +222,7 @@ def remove_passages(df: DataFrame, text_col: str = "text", length: int = LENGTH)
             span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:columns], pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())],
-                names=[*df.columns, *names])
+                names=[*given, *names])
 
     from pyspark.sql.types import StructType
 

@@ -21,10 +21,17 @@ BUCKET_LINE = r"\A[0-9]+\t[0-9]+\z"
 USERS_LINE = r"\Auniq users [0-9]+\z"
 
 
+def _number(text):
+    """A printed number; one beyond 64 bits fails."""
+    value = text.try_cast("bigint")
+    return F.when(value.isNotNull() | text.isNull(), value).otherwise(
+        F.raise_error(F.concat(F.lit("printed number beyond 64 bits: "), text)).cast("bigint"))
+
+
 def _bucket_parts(line):
-    n_actions = F.substring_index(line, "\t", 1).try_cast("bigint")
-    n_users = F.substring_index(line, "\t", -1).try_cast("bigint")
-    return n_actions, n_users
+    """n_actions and n_users of a bucket line, null for other lines."""
+    bucket = F.when(line.rlike(BUCKET_LINE), line)
+    return _number(F.substring_index(bucket, "\t", 1)), _number(F.substring_index(bucket, "\t", -1))
 
 
 def buckets(reports: DataFrame) -> DataFrame:
@@ -33,7 +40,6 @@ def buckets(reports: DataFrame) -> DataFrame:
     return (
         reports.where(F.col("line").rlike(BUCKET_LINE))
         .select("run_id", "line_no", n_actions.alias("n_actions"), n_users.alias("n_users"))
-        .where(F.col("n_actions").isNotNull() & F.col("n_users").isNotNull())
     )
 
 
@@ -45,14 +51,12 @@ def check(reports: DataFrame) -> DataFrame:
     ``last`` over the run's lines, so other lines in between are skipped.
     """
     line = F.col("line")
-    is_bucket = line.rlike(BUCKET_LINE)
     n_actions, n_users = _bucket_parts(line)
-    stated = F.when(line.rlike(USERS_LINE),
-                    F.substring(line, len("uniq users ") + 1, 40).try_cast("bigint"))
+    stated = _number(F.when(line.rlike(USERS_LINE), F.substring_index(line, " ", -1)))
     rows = reports.select(
         "run_id", "line_no",
-        F.when(is_bucket, n_actions).alias("n_actions"),
-        F.when(is_bucket, n_users).alias("n_users"),
+        n_actions.alias("n_actions"),
+        n_users.alias("n_users"),
         stated.alias("stated"),
     )
     before = Window.partitionBy("run_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 #: Largest lookup side, in bytes, that is broadcast: rows times an estimated width.
 #: Broadcasting a narrow per-file table this size is far cheaper than shuffling the
 #: lines it is joined to; beyond it the planner's shuffled join takes over.
-BROADCAST_LIMIT_BYTES = 1 << 30
+BROADCAST_LIMIT_BYTES = 256 << 20
 
 #: Estimated bytes per row of the narrow lookup tables (a few longs per file).
 NARROW_ROW_BYTES = 64
@@ -48,14 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Taken from ``spark.checkpoint.dir`` when the session names one, which is how a
-    cluster points every executor at shared storage.  Only when it is unset, as in
-    a local session, a fresh local folder is created and registered.
+    cluster points every executor at shared storage.  Only a local session may leave it
+    unset; a fresh local folder is then created and registered.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallyspark-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root

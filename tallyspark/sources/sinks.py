@@ -9,7 +9,7 @@ of the job must leave only its own output.
 
 from __future__ import annotations
 
-import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +19,18 @@ from tallyspark.operators.aggregates import running_offsets
 from tallyspark.session import broadcast_if_bounded, reliable_checkpoint
 
 
-def _norm(path: str) -> str:
-    """The path part of a path or URI, for comparing locations.
+def _location(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """The absolute path part of a path or URI, without ``..``, for comparing locations.
 
-    Scheme and authority are dropped (``hdfs://nn:8020/a`` and ``/a`` compare
-    equal), so a destination given without a scheme still meets inputs listed
-    with one; refusing too much is the safe side of this check.
+    The file system resolves relative paths.  Scheme and authority are dropped: refusing too
+    much is the safe side of this check.  ``encoded`` says that ``path`` is a URI as Spark
+    lists input files, with ``%20`` for a space.
     """
-    p = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "", path)
-    p = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(?=/)", "", p)
-    p = re.sub(r"/+", "/", p)
-    return p.rstrip("/") or "/"
+    jvm = spark._jvm
+    found = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    if not found.isAbsolute():
+        found = found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found)
+    return found.toUri().normalize().getPath().rstrip("/") or "/"
 
 
 def guard_destination(dest: str, *inputs: DataFrame) -> None:
@@ -38,12 +39,18 @@ def guard_destination(dest: str, *inputs: DataFrame) -> None:
     Overwriting a folder that the same job reads would delete the input before it
     is read, so such a write fails before anything is removed.
     """
-    target = _norm(dest)
     for df in inputs:
-        for f in df.inputFiles():
-            src = _norm(f)
-            if src == target or src.startswith(target + "/"):
-                raise ValueError(f"refusing to write to {dest}: it holds input file {f}")
+        spark = df.sparkSession
+        target = _location(spark, dest)
+        files = df.inputFiles()
+        name = target.rpartition("/")[2]
+        for folder in {f.rpartition("/")[0] for f in files}:
+            source = _location(spark, folder, encoded=True) if folder.partition(":")[2].strip("/") else "/"
+            if f"{source}/".startswith(f"{target.rstrip('/')}/"):
+                raise ValueError(f"refusing to write to {dest}: it holds input files in {source}")
+            if source == target.rpartition("/")[0] and any(
+                    _location(spark, f, encoded=True) == target for f in files if unquote(f).endswith(f"/{name}")):
+                raise ValueError(f"refusing to write to {dest}: it is an input file")
 
 
 def _checked_text(value: Column, what: str) -> Column:

@@ -76,22 +76,28 @@ def read_latest(spark: SparkSession, table: str, key: str, value: str, value_typ
     return rows.groupBy(key).agg(F.max_by(value, "batch").cast(value_type).alias(value))
 
 
+def _newest_complete(batches: DataFrame) -> int | None:
+    """The number of the last batch before the newest one, if there is one."""
+    newest = batches.agg(F.max("batch")).first()[0]
+    return None if newest is None else batches.where(F.col("batch") < newest).agg(F.max("batch")).first()[0]
+
+
 def compact_latest(spark: SparkSession, table: str, key: str, value: str,
                    value_type: str = "bigint", key_type: str = "string") -> int | None:
-    """Fold every batch folder written so far into one base of current values.
+    """Fold every batch folder but the newest into one base of current values.
 
     The base ``<table>_base/upto=<n>`` is committed by the marker
     ``<table>_base_commit/upto=<n>``, written last; reads then skip all folded batch
-    folders.  Safe to run while the stream is writing: batches after ``n`` stay
-    separate.  Returns ``n``, or None when there is nothing to fold.
+    folders.  Safe to run while the stream is writing: the newest batch may be
+    incomplete and stays separate, as do later ones.  Returns ``n``, or None when there is nothing to fold.
     """
     batches = read_parquet_or_none(spark, table)
     if batches is None:
         return None
-    upto = batches.agg(F.max("batch")).first()[0]
-    if upto is None or upto == _latest_base(spark, table):
-        return None
+    upto = _newest_complete(batches)
     base_upto = _latest_base(spark, table)
+    if upto is None or (base_upto is not None and upto <= base_upto):
+        return None
     parts = [batches.where(F.col("batch") <= upto).select(key, value, F.col("batch").cast("bigint"))]
     if base_upto is not None:
         base = spark.read.parquet(f"{table}_base/upto={base_upto}")
@@ -251,7 +257,9 @@ def read_sums(spark: SparkSession, path: str, key: str, value: str,
 
 
 def compact_sums(spark: SparkSession, path: str, key: str, value: str) -> int | None:
-    """Fold the batches of an additive table written so far into one base.
+    """Fold the batches of an additive table into one base, but for the newest.
+
+    The newest batch may still be being written.
 
     The base ``<path>_base/upto=<n>`` holds one summed row per key and is committed
     by ``<path>_base_commit/upto=<n>``, written last; reads then skip the folded
@@ -260,8 +268,9 @@ def compact_sums(spark: SparkSession, path: str, key: str, value: str) -> int |
     batches = read_parquet_or_none(spark, path)
     if batches is None:
         return None
-    upto = batches.agg(F.max("batch")).first()[0]
-    if upto is None or upto == _latest_base(spark, path):
+    upto = _newest_complete(batches)
+    base_upto = _latest_base(spark, path)
+    if upto is None or (base_upto is not None and upto <= base_upto):
         return None
     summed = _summed_rows(spark, path, key, value, upto).groupBy(key).agg(
         F.sum(value).cast("bigint").alias(value))

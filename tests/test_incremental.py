@@ -129,3 +129,15 @@ def test_streaming_user_counts_read_each_file_once(spark):
     assert got == [(-9, 1), (7, 3), (8, 2), (10, 1)]
     bad = spark.read.parquet(f"{root}/bad")
     assert sorted(r.line for r in bad.collect()) == sorted(BAD[:3])
+
+
+def test_folding_leaves_a_batch_that_is_still_written(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    schema = "user_id long, n_actions long"
+    for batch in (0, 1):
+        spark.createDataFrame([(1, 2)], schema).write.parquet(f"{root}/t/batch={batch}")
+    assert streams.compact_sums(spark, f"{root}/t", "user_id", "n_actions") == 0
+    assert streams.compact_sums(spark, f"{root}/t", "user_id", "n_actions") is None
+    spark.createDataFrame([(2, 9)], schema).write.mode("append").parquet(f"{root}/t/batch=1")
+    found = streams.read_sums(spark, f"{root}/t", "user_id", "n_actions").collect()
+    assert sorted(map(tuple, found)) == [(1, 4), (2, 9)]

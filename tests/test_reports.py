@@ -4,6 +4,7 @@ The report lines are made up for the tests: a complete run printed out of order,
 a run cut short, a run without buckets, and lines that only look like buckets.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.aggregates import distribution_summary
@@ -80,3 +81,14 @@ def test_summary_matches_brute_force(spark):
 
     assert (r.n_users, r.n_actions, r.n_single) == (u, sum(s), s.count(1))
     assert (r.p50, r.p90, r.p99, r.max_actions) == (q(50), q(90), q(99), max(s))
+
+
+def test_long_numbers_are_read_whole_or_refused(spark):
+    schema = "run_id long, line_no long, line string"
+    lines = [(1, 1, "uniq users " + "0" * 45 + "7"), (1, 2, "1\t7")]
+    row = check(spark.createDataFrame(lines, schema)).first()
+    assert (row.stated_users, row.sum_users, row.complete) == (7, 7, True)
+    broken = spark.createDataFrame([*lines, (1, 3, "2\t" + "9" * 25)], schema)
+    for job in (buckets, check, profile):
+        with pytest.raises(Exception, match="beyond 64 bits"):
+            job(broken).collect()

@@ -98,6 +98,18 @@ def test_second_write_replaces_the_first(spark, scratch):
     ("file:/tmp/x/part-0", "/tmp/x/part-0"), ("file:///tmp/x/", "/tmp/x"),
     ("hdfs://nn:8020/data/x", "/data/x"), ("s3a://bucket/data//x", "/data/x"),
 ])
-def test_locations_compare_without_scheme(a, b):
-    from tallyspark.sources.sinks import _norm
-    assert _norm(a) == _norm(b)
+def test_locations_compare_without_scheme(spark, a, b):
+    from tallyspark.sources.sinks import _location
+    assert _location(spark, a) == _location(spark, b)
+
+
+@pytest.mark.parametrize("name", ["my data", "plain"])
+def test_destinations_are_compared_as_real_folders(spark, scratch, name):
+    source = os.path.join(scratch, name)
+    spark.range(3).write.parquet(f"{source}/part one")
+    df = spark.read.parquet(f"{source}/part one")
+    for dest in (source, f"{source}/part one", os.path.relpath(source), f"{source}/other/../part one/", f"file:{source}"):
+        with pytest.raises(ValueError, match="refusing"):
+            guard_destination(dest, df)
+    guard_destination(f"{source}/part", df)
+    assert df.count() == 3

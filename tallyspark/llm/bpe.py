@@ -23,8 +23,8 @@ from tallyspark.llm.tables import map_texts, read_table, tokenizer_file
 #: The word pattern of byte-level BPE vocabularies.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded words kept per Python worker; longer words are always merged anew.
-CACHE_WORDS, CACHE_CHARS = 300_000, 40
+#: Encoded words in each table of a Python worker; longer words are always merged anew.
+CACHE_WORDS, CACHE_CHARS = 200_000, 40
 
 
 class _Irregular(Exception):
@@ -43,41 +43,24 @@ def byte_chars() -> dict[int, str]:
 
 
 class _Words(dict):
-    """Token ids by word."""
+    """Token ids by word.
 
-    def __init__(self, merge):
-        super().__init__()
-        self.merge = merge
-
-    def __missing__(self, word: str) -> bytes:
-        packed = array("I", self.merge(word)).tobytes()
-        if len(word) <= CACHE_CHARS:
-            if len(self) >= CACHE_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
-
-class _Known(dict):
-    """Token ids by word, with the space before it left out of the key.
-
-    Every boundary between a word and a single space before another one is also a token
-    boundary, so such a text can be cut at its spaces.  A piece that is empty or begins or
-    ends with white space shows that a text isn't of this kind.
+    A full table becomes the old one, from which words that still occur are taken over.
     """
 
     def __init__(self, make):
         super().__init__()
-        self.make = make
+        self.make, self.old = make, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise _Irregular
-        packed = self.make(" " + piece)
-        if len(piece) <= CACHE_CHARS:
+    def __missing__(self, word: str) -> bytes:
+        packed = self.old.get(word)
+        if packed is None:
+            packed = self.make(word)
+        if len(word) <= CACHE_CHARS:
             if len(self) >= CACHE_WORDS:
+                self.old = dict(self)
                 self.clear()
-            self[piece] = packed
+            self[word] = packed
         return packed
 
 
@@ -102,8 +85,8 @@ class ByteBpe:
         self.find_added = (regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
                            if self.added else None)
         self.line_break = array("I", [self.byte_ids[10]]).tobytes()
-        self.words = _Words(self.merge)
-        self.known = _Known(self.encode_words)
+        self.words = _Words(lambda word: array("I", self.merge(word)).tobytes())
+        self.pieces = _Words(self.encode_piece)
 
     def merge(self, word: str) -> list[int]:
         """The token ids of one word."""
@@ -138,11 +121,22 @@ class ByteBpe:
     def encode_words(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.find_words(text)))
 
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of a word and the single space before it, which ``piece`` leaves out.
+
+        Every boundary between a word and a single space before another one is also a token
+        boundary, so such a text can be cut at its spaces.  A piece that is empty or begins
+        or ends with white space shows that a text isn't of this kind.
+        """
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            raise _Irregular
+        return self.encode_words(" " + piece)
+
     def encode_line(self, line: str) -> bytes:
         first, *rest = line.split(" ")
         if first and first[-1].isspace():
             raise _Irregular
-        return self.encode_words(first) + b"".join(map(self.known.__getitem__, rest))
+        return self.encode_words(first) + b"".join(map(self.pieces.__getitem__, rest))
 
     def encode_plain(self, text: str) -> bytes:
         """Ids of a text without added tokens.

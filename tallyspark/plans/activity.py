@@ -23,7 +23,7 @@ from tallyspark.operators.lines import drop_first_line, is_first_line, line_inde
 from tallyspark.operators.parse import bad_lines, classify, extract_fields, user_keys, valid_actions
 from tallyspark.session import reliable_checkpoint, work_dir
 from tallyspark.sources.sinks import guard_destination, read_indexed_text, write_kv_text
-from tallyspark.sources.tables import Log, read_log, read_parquet_or_none
+from tallyspark.sources.tables import Log, read_clean_log, read_log, read_parquet_or_none
 from tallyspark.sources.text import read_text_lines
 
 
@@ -127,7 +127,7 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def tsv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """user_id and action_ts of every data line of the log; a bad line fails."""
-    return strict_actions(read_log(spark, tables_dir)).select("user_id", "action_ts")
+    return strict_actions(read_clean_log(spark, tables_dir)).select("user_id", "action_ts")
 
 
 def line_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,22 +142,22 @@ def drop_first_line_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """file_id, line_no, user_id, action_ts of every data line; a bad line fails."""
-    return strict_actions(read_log(spark, tables_dir))
+    return strict_actions(read_clean_log(spark, tables_dir))
 
 
 def actions_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """user_id, n_actions over all data lines; a bad line fails."""
-    return act.actions_per_user(strict_actions(read_log(spark, tables_dir)))
+    return act.actions_per_user(strict_actions(read_clean_log(spark, tables_dir)))
 
 
 def unique_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n_users, the exact number of distinct users; a bad line fails."""
-    return act.unique_users(act.actions_per_user(strict_actions(read_log(spark, tables_dir))))
+    return act.unique_users(act.actions_per_user(strict_actions(read_clean_log(spark, tables_dir))))
 
 
 def activity_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n_actions, n_users: users per action count; a bad line fails."""
-    return act.activity_histogram(act.actions_per_user(strict_actions(read_log(spark, tables_dir))))
+    return act.activity_histogram(act.actions_per_user(strict_actions(read_clean_log(spark, tables_dir))))
 
 
 def valid_activity_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def valid_activity_histogram_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def activity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ord, line of the activity report over all data lines; a bad line fails."""
-    per_user = act.actions_per_user(strict_actions(read_log(spark, tables_dir)))
+    per_user = act.actions_per_user(strict_actions(read_clean_log(spark, tables_dir)))
     return act.report_lines(act.activity_histogram(per_user))
 
 

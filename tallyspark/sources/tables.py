@@ -46,6 +46,12 @@ def read_log(spark: SparkSession, tables_dir: str) -> Log:
                lines=read_table(spark, tables_dir, "log_lines"))
 
 
+def read_clean_log(spark: SparkSession, tables_dir: str) -> Log:
+    """The log whose exporter takes bad lines out: ``clean_log_files`` and ``clean_log_lines``."""
+    return Log(files=read_table(spark, tables_dir, "clean_log_files"),
+               lines=read_table(spark, tables_dir, "clean_log_lines"))
+
+
 def read_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text corpus of a folder: table ``corpus_files``, one row per file."""
     return read_table(spark, tables_dir, "corpus_files")

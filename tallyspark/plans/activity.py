@@ -194,6 +194,12 @@ def log_ingest_job(spark: SparkSession, tables_dir: str, dest: str | None = None
     return read_ingested(spark, actions)
 
 
+def write_report(report: DataFrame, dest: str) -> None:
+    """Write report lines in order as one text file; there is one for each action count."""
+    guard_destination(dest, report)
+    report.select(F.col("line").alias("value")).coalesce(1).write.mode("overwrite").text(dest)
+
+
 def quarantine_report(spark: SparkSession, log: Log, dest: str) -> DataFrame:
     """The activity report over the valid lines of ``log``, with bad lines set aside.
 
@@ -206,7 +212,7 @@ def quarantine_report(spark: SparkSession, log: Log, dest: str) -> DataFrame:
     actions, _ = ingest(log, f"{dest}/ingest")
     per_user = act.actions_per_user(read_ingested(spark, actions))
     report = reliable_checkpoint(act.report_lines(act.activity_histogram(per_user)))
-    report.select(F.col("line").alias("value")).coalesce(1).write.mode("overwrite").text(f"{dest}/report")
+    write_report(report, f"{dest}/report")
     return report
 
 

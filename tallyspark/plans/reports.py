@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.aggregates import distribution_summary
+from tallyspark.plans.activity import activity_report_job, write_report
+from tallyspark.session import work_dir
+from tallyspark.sources.sinks import read_indexed_text
 from tallyspark.sources.tables import read_reports
 
 #: A bucket line, in full: ASCII digits, one tab, ASCII digits.
@@ -79,6 +82,13 @@ def profile(reports: DataFrame) -> DataFrame:
     return distribution_summary(buckets(reports), "n_actions", "n_users", group=("run_id",))
 
 
+def parse_report(lines: DataFrame) -> DataFrame:
+    """line_no, n_actions, n_users, stated_users of one report, from (idx, line) rows."""
+    report = lines.select(F.lit(0).alias("run_id"), (F.col("idx") + 1).alias("line_no"), "line")
+    stated = check(report).select("stated_users").scalar()
+    return buckets(report).select("line_no", "n_actions", "n_users", stated.alias("stated_users"))
+
+
 def report_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """run_id, line_no, n_actions, n_users of every printed bucket line."""
     return buckets(read_reports(spark, tables_dir))
@@ -94,6 +104,13 @@ def histogram_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile(read_reports(spark, tables_dir))
 
 
+def activity_report_text_job(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Write the activity report as text and parse the text back; a bad log line fails."""
+    dest = dest or work_dir(spark, "activity_report_text")
+    write_report(activity_report_job(spark, tables_dir), dest)
+    return parse_report(read_indexed_text(spark, dest))
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements over ``report_lines`` registered as a view; each states what
 # one job returns, and the tests compare the Spark result with it.

@@ -8,7 +8,7 @@ combined inside each task before the shuffle.  Written outputs are unquoted
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import tokens
@@ -79,6 +79,33 @@ def token_totals(corpus: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_tokens", "n_empty")])
 
 
+def keywords(corpus: DataFrame, per_file: DataFrame, top: int = 20) -> DataFrame:
+    """file_id, rank, word, cnt, n_files, score: the words that set each file apart.
+
+    ``per_file`` holds the word counts of ``corpus`` (:func:`file_word_counts`).  A word's
+    score is its count in the file times the logarithm of all files over the files that hold
+    it.  Scores rank after rounding to 6 decimals; ties go to the smaller word by bytes.
+    """
+    held = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    n_corpus = corpus.agg(F.count(F.lit(1))).scalar()
+    scored = per_file.join(held, "word").withColumn("score", F.col("cnt") * F.log(n_corpus / F.col("n_files")))
+    order = Window.partitionBy("file_id").orderBy(F.desc(F.round("score", 6)), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("file_id", F.col("rank").cast("bigint").alias("rank"), "word", "cnt", "n_files", "score")
+
+
+def count_text(spark: SparkSession, path: str, dest: str) -> DataFrame:
+    """Count the tokens of the text file or folder at ``path`` into sorted ``word<TAB>cnt`` text.
+
+    Many tasks read one large file, each a range of it that ends at a line break.  ``dest``
+    is replaced, and the written counts are returned.
+    """
+    lines = read_text_lines(spark, path)
+    write_kv_text(count_words(lines.select(F.explode(tokens("line")).alias("word"))), "word", "cnt", dest,
+                  sort=True, guard=(lines,))
+    return read_kv_text(spark, dest)
+
+
 # ------------------------------------------------------ jobs over a folder
 
 def text_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,6 +139,12 @@ def word_frequency_histogram_job(spark: SparkSession, tables_dir: str) -> DataFr
     return histogram(word_counts(spread(read_corpus(spark, tables_dir))), "cnt", "n_words")
 
 
+def file_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 words that set each corpus file apart from the rest."""
+    corpus = read_corpus(spark, tables_dir)
+    return keywords(corpus, file_word_counts(spread(corpus)))
+
+
 def frequent_words_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """word, est_cnt of every word holding at least 0.1% of all tokens."""
     counts = word_counts(spread(read_corpus(spark, tables_dir)))
@@ -234,3 +267,16 @@ WORD_COUNT_LINES_SQL = CORPUS_CTES_SQL + "SELECT word || chr(9) || cnt AS line F
 
 SORTED_WORD_LINES_SQL = CORPUS_CTES_SQL + (
     "SELECT row_number() OVER (ORDER BY word) - 1 AS idx, word || chr(9) || cnt AS line FROM wc")
+
+FILE_KEYWORDS_SQL = CORPUS_CTES_SQL + """,
+per_file AS (SELECT file_id, word, count(*) AS cnt FROM tokens GROUP BY file_id, word),
+held AS (SELECT word, count(*) AS n_files FROM per_file GROUP BY word),
+scored AS (
+    SELECT file_id, word, cnt, n_files,
+           cnt * ln((SELECT count(*) FROM corpus_files) / n_files) AS score
+    FROM per_file JOIN held USING (word))
+SELECT file_id, row_number() OVER w AS rank, word, cnt, n_files, score
+FROM scored
+WINDOW w AS (PARTITION BY file_id ORDER BY round(score, 6) DESC, word)
+QUALIFY rank <= 20
+"""

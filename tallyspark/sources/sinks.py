@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.fields import kv_line
+from tallyspark.functions.text import BOM
 from tallyspark.operators.aggregates import running_offsets
 from tallyspark.session import broadcast_if_bounded, reliable_checkpoint
 
@@ -60,11 +61,23 @@ def _checked_text(value: Column, what: str) -> Column:
                                F.coalesce(F.substring(value, 1, 200), F.lit("NULL")))))
 
 
+def _write_text(line: Column, df: DataFrame, dest: str) -> None:
+    """Write ``line`` of every row to the text folder ``dest``.
+
+    Readers drop one byte-order mark at the start of a file.  A first line that begins with
+    that character gets a second one, so that reading returns it as it was.
+    """
+    first_of_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    rows = df.select(line.alias("value"))
+    marked = F.when(first_of_file & F.col("value").startswith(BOM), F.concat(F.lit(BOM), "value"))
+    rows.select(F.coalesce(marked, "value").alias("value")).write.mode("overwrite").text(dest)
+
+
 def write_lines(lines: DataFrame, dest: str, column: str = "line",
                 guard: tuple[DataFrame, ...] = ()) -> None:
     """Write one text line per row to ``dest``, replacing what was there."""
     guard_destination(dest, lines, *guard)
-    lines.select(F.col(column).alias("value")).write.mode("overwrite").text(dest)
+    _write_text(F.col(column), lines, dest)
 
 
 def kv_lines(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -82,7 +95,7 @@ def write_kv_text(df: DataFrame, key: str, value: str, dest: str,
     """
     guard_destination(dest, df, *guard)
     rows = df.orderBy(key) if sort else df
-    kv_lines(rows, key, value).select(F.col("line").alias("value")).write.mode("overwrite").text(dest)
+    _write_text(F.col("line"), kv_lines(rows, key, value), dest)
 
 
 def read_indexed_text(spark: SparkSession, path: str) -> DataFrame:

@@ -70,7 +70,8 @@ def read_text_log(spark: SparkSession, path: str) -> Log:
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
+        # the scan gives an encoded URI, whose order differs from that of the path
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("_modified"),
         F.monotonically_increasing_id().alias("_id"),

@@ -2,7 +2,7 @@
 
 import duckdb
 
-from tallyspark.plans import activity
+from tallyspark.plans import activity, reports
 
 USERS_SQL = """
 WITH l AS (SELECT line, row_number() OVER (ORDER BY path, line_no) AS n
@@ -19,3 +19,10 @@ def test_strict_jobs_agree_with_sql(spark, sf001):
     expected += [(n, f"{n}\t{counts.count(n)}") for n in sorted(set(counts))]
     assert [tuple(r) for r in activity.activity_report_job(spark, sf001).collect()] == expected
     assert activity.tsv_scan_job(spark, sf001).count() == sum(counts)
+
+
+def test_written_report_reads_back_as_the_histogram(spark, sf001):
+    hist = sorted(map(tuple, activity.activity_histogram_job(spark, sf001).collect()))
+    total = sum(n for _, n in hist)
+    got = sorted(map(tuple, reports.activity_report_text_job(spark, sf001).collect()))
+    assert got == [(i, n_actions, n_users, total) for i, (n_actions, n_users) in enumerate(hist, 3)]

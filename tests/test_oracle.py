@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyspark.plans import activity, reports, words
+from tallyspark.plans import activity, reports, users, words
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -30,6 +30,10 @@ CASES = [
     (activity.overwrite_output_job, activity.VALID_HISTOGRAM_LINES_SQL),
     (activity.log_file_summary_job, activity.LOG_FILE_SUMMARY_SQL),
     (activity.activity_summary_job, activity.ACTIVITY_SUMMARY_SQL),
+    (users.user_sessions_job, users.USER_SESSIONS_SQL),
+    (users.user_retention_job, users.USER_RETENTION_SQL),
+    (users.popular_queries_job, users.POPULAR_QUERIES_SQL),
+    (words.file_keywords_job, words.FILE_KEYWORDS_SQL),
     (reports.report_scan_job, reports.REPORT_BUCKETS_SQL),
     (reports.report_check_job, reports.REPORT_CHECK_SQL),
     (reports.histogram_profile_job, reports.HISTOGRAM_PROFILE_SQL),
@@ -49,7 +53,8 @@ def test_matches_reference_sql(spark, sf001, con, job, sql):
 ODD_CASES = [c for c in CASES if c[0] in (
     words.word_count_job, words.text_scan_job, words.corpus_token_totals_job,
     activity.line_index_job, activity.log_validation_job, activity.log_file_summary_job,
-    activity.activity_report_quarantine_job, reports.report_check_job)]
+    activity.activity_report_quarantine_job, reports.report_check_job, users.user_sessions_job,
+    users.popular_queries_job, words.file_keywords_job)]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

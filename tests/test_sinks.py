@@ -113,3 +113,15 @@ def test_destinations_are_compared_as_real_folders(spark, scratch, name):
             guard_destination(dest, df)
     guard_destination(f"{source}/part", df)
     assert df.count() == 3
+
+
+def test_leading_marks_survive_reading_back(spark, scratch):
+    lines = ["\ufeffone", "\ufefftwo", "", "\ufeff", "three"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    for parts in (1, 5):
+        dest = os.path.join(scratch, f"marks-{parts}")
+        write_lines(df.repartition(parts), dest)
+        assert sorted(r.line for r in read_text_lines(spark, dest).collect()) == sorted(lines)
+    dest = os.path.join(scratch, "marked-words")
+    write_kv_text(df.selectExpr("line word", "1L cnt"), "word", "cnt", dest, sort=True)
+    assert sorted(r.word for r in read_kv_text(spark, dest).collect()) == sorted(lines)

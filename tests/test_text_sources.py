@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import activity as act
 from tallyspark.operators.lines import line_index
 from tallyspark.plans.activity import strict_actions
-from tallyspark.plans.words import word_counts
+from tallyspark.plans.words import count_text, word_counts
 from tallyspark.sources.text import read_text_corpus, read_text_log
 from tests.test_log import LINES
 
@@ -67,3 +67,24 @@ def test_text_corpus_keeps_terminators_and_marks(spark, scratch):
     assert corpus.count() == 2
     assert corpus.where(F.col("content").endswith("\r\n")).count() == 1
     assert corpus.where(F.col("content").startswith("\ufeff")).count() == 1
+
+
+def test_log_files_are_ordered_by_their_true_path(spark, scratch):
+    folder = os.path.join(scratch, "odd names")
+    for name in ("a!b.tsv", "a b.tsv", "a+b%20.tsv"):
+        write(folder, name, f"{name}\n")
+    rows = line_index(read_text_log(spark, folder)).orderBy("idx").collect()
+    assert [r.line for r in rows] == ["a b.tsv", "a!b.tsv", "a+b%20.tsv"]
+
+
+def test_one_large_text_file_is_counted_by_many_tasks(spark, scratch):
+    folder = os.path.join(scratch, "large")
+    write(folder, "all.txt", "\ufeff\ufeffto be\n" + "or  not\n" * 3000)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 3
+        got = {r.word: r.cnt for r in count_text(spark, folder, os.path.join(scratch, "counts")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {"\ufeffto": 1, "be": 1, "or": 3000, "": 3000, "not": 3000}

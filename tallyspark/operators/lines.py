@@ -17,6 +17,9 @@ from tallyspark.operators.aggregates import global_positions, running_offsets
 from tallyspark.session import broadcast_if_bounded, reliable_checkpoint
 from tallyspark.sources.tables import Log
 
+#: Files at the head of the listing among which the first line is looked for at first.
+PROBED_FILES = 8
+
 
 def file_stats(log: Log) -> DataFrame:
     """One row per file that has lines: file_id, path, n_lines, min_no, max_no.
@@ -48,39 +51,31 @@ def first_line(log: Log) -> DataFrame:
 def is_first_line(log: Log, at: tuple[int, int] | None = None) -> Column:
     """A predicate on line rows: true only for the first line of the log.
 
-    By default the first line comes from one uncorrelated scalar subquery over the
-    log, evaluated once per query before the scan, so the predicate is a plain
-    comparison per row with no join.  Long-running jobs (streams, repeated
-    incremental runs) pass ``at`` = (file_id, line_no), found once with
-    :func:`locate_first_line`, so that no batch scans the whole log again.
+    The first line is located once, when the query is built, so the predicate is a plain
+    comparison per row with no join.  Long-running jobs (streams, repeated incremental runs)
+    pass ``at`` = (file_id, line_no), found earlier with :func:`locate_first_line`.
     """
-    if at is not None:
-        if at[0] is None:
-            return F.lit(False)
-        hit = (F.col("file_id") == F.lit(at[0])) & (F.col("line_no") == F.lit(at[1]))
-        return F.coalesce(hit, F.lit(False))
-    first = first_line(log).select(F.struct("file_id", "line_no")).scalar()
-    hit = (F.col("file_id") == first.getField("file_id")) & (
-        F.col("line_no") == first.getField("line_no"))
+    file_id, line_no = locate_first_line(log) if at is None else at
+    if file_id is None:
+        return F.lit(False)
+    hit = (F.col("file_id") == F.lit(file_id)) & (F.col("line_no") == F.lit(line_no))
     return F.coalesce(hit, F.lit(False))
 
 
 def locate_first_line(log: Log) -> tuple[int | None, int | None]:
     """(file_id, line_no) of the first line of the log; (None, None) when it has none.
 
-    The first line lies in the first file, by path, that holds lines.  The first
-    listed file is found by a minimum over the listing and probed alone, with a
-    filter on its id that reaches the Parquet scan; only when it holds no line is
-    the whole log aggregated.  The result is a single pair.
+    The first line lies in the first file, by path, that holds lines.  A few files at the
+    head of the listing are probed with a filter on their ids that reaches the Parquet scan;
+    only when none of them holds a line is the whole log aggregated.
     """
-    head = log.files.agg(F.min(F.struct("path", "file_id")).alias("m")).first().m
-    if head is not None:
-        only = F.col("file_id") == F.lit(head.file_id)
-        row = first_line(Log(files=log.files.where(only), lines=log.lines.where(only))).first()
+    head = [r.file_id for r in log.files.orderBy("path", "file_id").select("file_id").limit(PROBED_FILES).collect()]
+    only = F.col("file_id").isin(head)
+    for part in (Log(files=log.files.where(only), lines=log.lines.where(only)), log):
+        row = first_line(part).first()
         if row is not None and row.file_id is not None:
             return row.file_id, row.line_no
-    row = first_line(log).first()
-    return (row.file_id, row.line_no) if row is not None else (None, None)
+    return None, None
 
 
 def drop_first_line(log: Log, lines: DataFrame | None = None, mask: bool = True,

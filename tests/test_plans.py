@@ -39,9 +39,10 @@ NAMES = sorted(jobs("").keys())
 def test_no_python_and_partial_aggregation(spark, sf001, name):
     plan = plan_of(jobs(sf001)[name](spark))
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas", plan)
-    finals = len(re.findall(r"Functions \[\d+\]: \[(?!partial_)(?:count|sum|min|max)", plan))
-    partials = len(re.findall(r"partial_(?:count|sum|min|max)", plan))
-    assert partials >= finals > 0
+    finals = len(re.findall(r"Functions \[\d+\]: \[(?!partial_)(?:count|sum|min|max|hll_sketch_agg|hll_union_agg)", plan))
+    partials = len(re.findall(r"partial_(?:count|sum|min|max|hll_sketch_agg|hll_union_agg)", plan))
+    # a job that aggregates nothing has nothing to shuffle either
+    assert partials >= finals and (finals > 0 or "Exchange" not in plan)
 
 
 def window_inputs(plan):
@@ -90,8 +91,8 @@ def test_corpus_scan_reads_only_content(spark, sf001):
 
 def test_header_drop_is_a_filter_not_a_join(spark, sf001):
     plan = plan_of(activity.lenient_per_user(read_log(spark, sf001)))
-    main = plan.split("===== Subqueries =====")[0]
-    assert "Join" not in main and "Subquery" in main
+    assert "Join" not in plan and "Subqueries" not in plan
+    assert plan.split("\n\n")[0].count("Scan parquet") == 1
 
 
 def test_sorted_output_sorts_aggregated_rows(spark, sf001):

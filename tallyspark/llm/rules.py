@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import free_name, read_table
+from tallyspark.session import broadcast_if_bounded
 
 #: White space, as characters and as a pattern for what separates words.
 SPACE, GAP = " \t\n\x0b\x0c\r", "[ \\t-\\r]+"
@@ -28,9 +29,6 @@ LEAST_WORDS, MOST_REPEATED = 10, 20
 #: Hash buckets of the two models, and the score below which a text is dropped.
 BUCKETS, THRESHOLD = 1 << 16, -0.25
 
-#: Trusted documents that the target model learns from, at most.
-TRUSTED_ROWS = 20_000
-
 
 def words(text: Column) -> Column:
     """The words of a text; none for a null one."""
@@ -127,11 +125,10 @@ def judge(df: DataFrame, corpus: DataFrame, trusted: DataFrame, text_col: str =
                          *[value.alias(name) for name, value in added.items()])
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
-    """Documents labelled as good, at most ``rows`` ids, chosen by a hash of the id."""
-    good = (labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return docs.join(F.broadcast(good), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled as good."""
+    good = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id")
+    return docs.join(broadcast_if_bounded(good, good.count()), "doc_id", "left_semi")
 
 
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,6 +201,12 @@ def test_rule_counts_and_score(spark):
         assert row.kept == (row.doc_id < 60)
 
 
+def test_every_good_document_is_trusted(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 25_000, 1).otherwise(0).alias("quality"))
+    assert rules.trusted_documents(docs, labels.union(labels)).count() == 25_000
+
+
 def test_secrets_found_by_patterns(spark):
     # made-up credentials for this test
     texts = ["x password: 'abcdefghijkl' y", "TOKEN=short secret=abc=def=ghi=jkl", "AKIA" + "B7" * 7 + " AKIA1", "é" * 3 + " 0123456789abcdef0", "tokén=abcdefghijkl"]

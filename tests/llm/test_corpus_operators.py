@@ -231,6 +231,29 @@ def test_network_tells_random_strings_from_words():
     assert right.mean() > 0.95
 
 
+def made_up_tokens(seed, n):
+    """Random strings in the form of tokens, made up for the tests."""
+    r = random.Random(seed)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    return ["".join(r.choice(letters) for _ in range(r.randrange(20, 40))) for _ in range(n)]
+
+
+def compounds(seed, n):
+    r = random.Random(seed)
+    return ["".join(r.choice(["the", "tion", "heit", "ver", "and", "/"]) for _ in range(r.randrange(7, 12))) for _ in range(n)]
+
+
+def test_network_sees_the_end_of_a_long_candidate():
+    before = compounds(17, 3000)
+    found = [secret_scan.view(b + x + " on", len(b), len(b + x)) for b, x in zip(before, made_up_tokens(15, 1500) + compounds(15, 1500))]
+    net = secret_scan.train(np.frombuffer(b"".join(found), np.uint8).reshape(3000, -1), np.repeat([1.0, 0.0], 1500))
+    path = "/".join(["the", "verheit", "andtion"] * 8) + "/"
+    texts = ["so " + path + x + " on" for x in ["", *made_up_tokens(16, 20)]]
+    spans = secret_scan.all_spans(texts, net)
+    assert spans[0] == [] and sum(s == [(3, 3, len(t) - 3)] for s, t in zip(spans, texts)) >= 19
+    assert b"what follows" in secret_scan.views("x" * 100 + " what follows it", 0, 100)[-1]
+
+
 def test_length_bounds_are_optimal():
     r = random.Random(13)
     for _ in range(50):

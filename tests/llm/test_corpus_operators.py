@@ -254,6 +254,16 @@ def test_network_sees_the_end_of_a_long_candidate():
     assert b"what follows" in secret_scan.views("x" * 100 + " what follows it", 0, 100)[-1]
 
 
+def test_network_learns_from_assigned_values(spark):
+    tokens, plain = made_up_tokens(18, 1300), compounds(19, 1000)
+    # made-up credentials for this test; most tokens stand without a name
+    texts = [f"so {p} on, password={t} on, so {u} on" for p, t, u in zip(plain, tokens, tokens[300:])]
+    net = secret_scan.fit(frame(spark, texts))
+    bare = [f"so {t} on" for t in made_up_tokens(20, 200)]
+    assert sum(len(s) == 1 for s in secret_scan.all_spans(bare, net)) >= 180
+    assert sum(map(len, secret_scan.all_spans([f"so {p} on" for p in compounds(21, 200)], net))) <= 10
+
+
 def test_length_bounds_are_optimal():
     r = random.Random(13)
     for _ in range(50):

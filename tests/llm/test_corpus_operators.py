@@ -264,6 +264,16 @@ def test_network_learns_from_assigned_values(spark):
     assert sum(map(len, secret_scan.all_spans([f"so {p} on" for p in compounds(21, 200)], net))) <= 10
 
 
+def test_threshold_recalls_secrets_that_score_low():
+    # made-up: a tenth of the secrets have the form of plain words
+    found = [secret_scan.view(x, 0, len(x)) for x in made_up_tokens(22, 3600) + compounds(23, 8400)]
+    rows, labels = np.frombuffer(b"".join(found), np.uint8).reshape(12000, -1), np.repeat([1.0, 0.0], [4000, 8000])
+    apart = np.arange(12000) % 3 == 0
+    net = secret_scan.train(rows[~apart], labels[~apart])
+    held = net.chance([v for v, a, y in zip(found, apart, labels) if a and y])
+    assert (held >= 0.5).mean() < 0.95 < (held >= net.threshold).mean()
+
+
 def test_length_bounds_are_optimal():
     r = random.Random(13)
     for _ in range(50):

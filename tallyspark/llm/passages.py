@@ -6,6 +6,8 @@ windows have equal anchors at the same place.  Windows whose anchor occurs once
 corpus can't repeat.  The others form segments, the texts around their anchors; equal
 segments are one with a count, and those with the same anchor go to one shard.  Each shard
 is sorted by an induced suffix sort, and its common prefixes tell which windows repeat.
+Where an anchor has more segments than a shard holds, hashes of its whole windows are counted
+instead, which no single task has to hold.
 """
 
 from __future__ import annotations
@@ -156,6 +158,21 @@ def segment_rows(length: int, text: int):
     return run
 
 
+def window_rows(length: int):
+    """A partition function from (anchor, segment, bytes) to a hash of each window: (window, anchor, segment, start)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh64_intdigest
+        for batch in small_batches(batches, BLOCK):
+            datas = batch.column(2).to_pylist()
+            counts = np.array([len(data) - length + 1 for data in datas], int)
+            marks = np.fromiter((digest(data[i:i + length]) for data, n in zip(datas, counts) for i in range(n)), np.uint64, counts.sum())
+            starts = np.arange(len(marks)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.RecordBatch.from_pydict({
+                "window": marks.view(np.int64), "anchor": np.repeat(batch.column(0).to_numpy(), counts),
+                "segment": np.repeat(batch.column(1).to_numpy(), counts), "start": starts.astype(np.int32)})
+    return run
+
+
 def repeated_passages(df: DataFrame, text_col: str, key_col: str, size_col: str, length: int) -> DataFrame:
     """Byte ranges that repeat, for each distinct text: (key, size, ranges).
 
@@ -169,16 +186,24 @@ def repeated_passages(df: DataFrame, text_col: str, key_col: str, size_col: str,
     common = long.mapInArrow(anchor_rows(length, False), "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     places = reliable_checkpoint(long.mapInArrow(anchor_rows(length, True), fields).join(common.select("anchor"), "anchor", "left_semi"))
     segments = places.groupBy("anchor", "segment").agg(F.count("*").alias("n"), F.min(F.struct("key", "size", "low", "high")).alias("at"))
-    several = segments.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = (segments.join(several, "anchor", "left_semi").groupBy(F.col("at.key").alias("k"), F.col("at.size").alias("s"))
-              .agg(F.collect_list(F.struct("anchor", "segment", F.col("at.low").alias("low"), F.col("at.high").alias("high"))).alias("w")))
-    data = (df.join(wanted, (df[key_col] == wanted["k"]) & (df[size_col] == wanted["s"])).select(*[df[c] for c in df.columns], "w")
-            .mapInArrow(segment_rows(length, df.columns.index(text_col)), "anchor long, segment long, data binary"))
-    sorted_ = data.repartition("anchor").sortWithinPartitions("anchor")
+    several = segments.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    most = SHARD // (2 * length)
+
+    def cut(anchors: DataFrame) -> DataFrame:
+        wanted = (segments.join(anchors, "anchor", "left_semi").groupBy(F.col("at.key").alias("k"), F.col("at.size").alias("s"))
+                  .agg(F.collect_list(F.struct("anchor", "segment", F.col("at.low").alias("low"), F.col("at.high").alias("high"))).alias("w")))
+        return (df.join(wanted, (df[key_col] == wanted["k"]) & (df[size_col] == wanted["s"])).select(*[df[c] for c in df.columns], "w")
+                .mapInArrow(segment_rows(length, df.columns.index(text_col)), "anchor long, segment long, data binary"))
+
+    sorted_ = cut(several.where(F.col("kinds") <= most)).repartition("anchor").sortWithinPartitions("anchor")
     found = sorted_.mapInArrow(shard_rows(length), "anchor long, segment long, starts array<struct<first: int, last: int>>")
+    windows = cut(several.where(F.col("kinds") > most)).mapInArrow(window_rows(length), "window long, anchor long, segment long, start int")
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = (windows.join(again, "window", "left_semi").groupBy("anchor", "segment")
+               .agg(F.collect_list(F.struct(F.col("start").alias("first"), F.col("start").alias("last"))).alias("starts")))
     whole = segments.where("n > 1").select("anchor", "segment", F.array(F.struct(
         F.lit(0).alias("first"), (F.col("at.high") - F.col("at.low")).alias("last"))).alias("starts"))
-    repeats = whole.union(found.where(F.size("starts") > 0))
+    repeats = whole.union(found.where(F.size("starts") > 0)).union(crowded)
     return (places.join(repeats, ["anchor", "segment"]).select("key", "size", "low", F.explode("starts").alias("x"))
             .groupBy("key", "size").agg(F.collect_set(F.struct((F.col("low") + F.col("x.first")).alias("first"),
                                                                (F.col("low") + F.col("x.last")).alias("last"))).alias("ranges")))

@@ -170,6 +170,27 @@ def test_passages_are_removed_as_by_brute_force(spark, monkeypatch):
         assert {j for x in row.removed for j in range(x.start, x.end)} == gone
 
 
+def test_a_passage_with_many_surroundings_is_never_sorted_at_once(spark, monkeypatch):
+    length, shard, sort = 60, 4000, passages.repeated_starts
+
+    def bounded(segments, length):
+        assert sum(map(len, segments)) < 2 * shard
+        return sort(segments, length)
+
+    monkeypatch.setattr(passages, "SHARD", shard)
+    monkeypatch.setattr(passages, "repeated_starts", bounded)
+    own, footer = sentences(24, 600, 10), sentences(25, 1, 20)[0][:75]
+    texts = [own[i] + footer[i % 3 * 8:] + own[i + 300] for i in range(300)]
+    seen = {}
+    for text in texts:
+        for i in range(len(text) - length + 1):
+            seen[text[i:i + length]] = seen.get(text[i:i + length], 0) + 1
+    for row in passages.remove_passages(frame(spark, texts), length=length).select("doc_id", "kept").collect():
+        text = texts[row.doc_id]
+        gone = {j for i in range(len(text) - length + 1) if seen[text[i:i + length]] > 1 for j in range(i, i + length)}
+        assert row.kept.decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
 def test_similar_lines_go_and_the_first_stays(spark):
     lines = sentences(9, 30, 20)
     changed = [line[:-1] + "?" for line in lines[:10]]

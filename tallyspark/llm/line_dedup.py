@@ -105,28 +105,35 @@ def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(set, id) of the lines that share a band value, from rows sorted by band and id.
+    """(set, id, share, shares) of the lines that share a band value, from rows sorted by band and id.
 
     A set is named after its smallest line, so the sets that one line has in several bands
-    become one.  Large sets are dealt out as the unions of any two of their shares.
+    become one.  Large sets are named after all their lines and cut into numbered shares.
     """
     for table in whole_runs(batches):
         bands, ids = (table.column(i).to_numpy() for i in (0, 1))
         first = np.concatenate([[True], (bands[1:] != bands[:-1]) | (ids[1:] != ids[:-1])])
         bands, ids = bands[first], ids[first]
         starts, ends = run_bounds(bands)
-        several = ends - starts > 1
-        sets, members = [], []
-        for start, end in zip(starts[several].tolist(), ends[several].tolist()):
-            shares = [ids[i:min(i + SHARE, end)] for i in range(start, end, SHARE)]
-            pairs = [shares] if len(shares) <= 2 else [(a, b) for n, a in enumerate(shares) for b in shares[n + 1:]]
-            for pair in pairs:
-                joined = np.concatenate(pair)
-                name = joined[0] if len(pairs) == 1 else np.uint64(xxhash.xxh64_intdigest(joined.tobytes())).view(np.int64)
-                sets.append(np.full(len(joined), name))
-                members.append(joined)
-        if sets:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(np.concatenate(members))], names=["set", "id"])
+        sizes = ends - starts
+        names, share, shares = ids[starts], np.zeros(len(ids), np.int32), np.ones(len(starts), np.int32)
+        for n in np.flatnonzero(sizes > 2 * SHARE).tolist():
+            names[n] = np.uint64(xxhash.xxh64_intdigest(ids[starts[n]:ends[n]].tobytes())).view(np.int64)
+            share[starts[n]:ends[n]] = np.arange(sizes[n]) // SHARE
+            shares[n] = -(-sizes[n] // SHARE)
+        several = np.repeat(sizes > 1, sizes)
+        if several.any():
+            yield pa.RecordBatch.from_pydict({"set": np.repeat(names, sizes)[several], "id": ids[several],
+                                              "share": share[several], "shares": np.repeat(shares, sizes)[several]})
+
+
+def paired_shares(members: DataFrame) -> DataFrame:
+    """The same rows with large sets dealt out as the unions of any two of their shares."""
+    others = F.when(F.col("shares") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("shares") - 1), lambda x: x != F.col("share")))
+    pair = F.xxhash64("set", F.least("share", "other"), F.greatest("share", "other"))
+    return members.withColumn("other", F.explode(others)).withColumn(
+        "set", F.when(F.col("shares") == 1, F.col("set")).otherwise(pair)).drop("share", "shares", "other")
 
 
 def similar_links(ids: list[int], shingles: list[set[int]]) -> list[tuple[int, int]]:
@@ -175,13 +182,13 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     firsts = reliable_checkpoint(lines.groupBy("id").agg(F.min(F.struct("doc", "n")).alias("first")))
     bands = docs.select("text").mapInArrow(band_rows, "band long, id long")
     members = reliable_checkpoint(bands.repartition("band").sortWithinPartitions("band", "id")
-                                  .mapInArrow(candidate_sets, "set long, id long").distinct())
+                                  .mapInArrow(candidate_sets, "set long, id long, share int, shares int").distinct())
     wanted = (members.select("id").distinct().join(firsts, "id").groupBy(F.col("first.doc").alias("at"))
               .agg(F.collect_set(F.struct(F.col("first.n").alias("n"), "id")).alias("w")))
     texts = (docs.join(wanted, docs.doc.eqNullSafe(wanted["at"])).select(F.split("text", "\n").alias("l"), F.explode("w").alias("w"))
              .select(F.col("w.id").alias("id"), F.get("l", F.col("w.n")).alias("line"))
              .where(F.xxhash64("line") == F.col("id")))
-    links = (members.join(texts, "id").select("set", "id", "line").repartition("set").sortWithinPartitions("set", "id")
+    links = (paired_shares(members.join(texts, "id")).select("set", "id", "line").repartition("set").sortWithinPartitions("set", "id")
              .mapInArrow(verified, "a long, b long"))
     roots = connected_components(links)
     grouped = firsts.join(roots, firsts.id == roots.node, "left").select("id", "first", F.coalesce("root", "id").alias("root"))

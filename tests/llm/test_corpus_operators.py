@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -201,6 +202,22 @@ def test_similar_lines_go_and_the_first_stays(spark):
     assert kept == {0: texts[0], 1: "ab\n\n\nnew words that stand alone here"}
 
 
+def test_many_lines_of_one_template(spark):
+    ids = pa.array(range(5000), pa.int64())
+    batch = pa.RecordBatch.from_arrays([pa.array([7] * 5000, pa.int64()), ids], names=["band", "id"])
+    listed = [*line_dedup.candidate_sets(iter([batch]))]
+    assert sum(b.num_rows for b in listed) == 5000
+    shares = [r for b in listed for r in b.select(["id", "share", "shares"]).to_pylist() if r["id"] % 250 == 0]
+    rows = spark.createDataFrame([(1, r["id"], r["share"], r["shares"]) for r in shares], "set long, id long, share int, shares int")
+    together = {}
+    for row in line_dedup.paired_shares(rows).collect():
+        together.setdefault(row.set, set()).add(row.id)
+    assert all(any({a, b} <= s for s in together.values()) for a in range(0, 5000, 250) for b in range(0, 5000, 250))
+    template = sentences(26, 1, 20)[0]
+    found = line_dedup.repeated_lines(frame(spark, ["\n".join(f"{template} {i}" for i in range(1200))])).collect()
+    assert [(r.n_lines, r.removed) for r in found] == [(1200, [*range(1, 1200)])]
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]

@@ -43,7 +43,7 @@ def text_statistics(text: str) -> list[float]:
         symbols / size, bytes_[124] / n, bytes_[33] / n, (bytes_[44] + bytes_[46]) / n,
         bytes_[128:].sum() / size, bytes_[32] / size,
         len(lines) / n, len(set(lines)) / len(lines), max(map(len, counts)) / 100,
-        len({*zip(words[::2], words[1::2])}) / max(n // 2, 1),
+        len({*zip(words, words[1:])}) / max(n - 1, 1),
     ]
 
 

@@ -335,6 +335,11 @@ def test_batches_hold_every_token_within_the_budget(spark):
     assert (rows.n_tokens <= rows.padded_to).all()
 
 
+def test_all_neighbouring_words_count_as_pairs():
+    assert quality.text_statistics("a b c a b d")[-1] == 4 / 5
+    assert quality.text_statistics("a")[-1] == 0
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     found = quality.document_quality_job(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").toPandas()
     held = found[found.held_out]

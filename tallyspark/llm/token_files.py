@@ -19,7 +19,8 @@ Each row of the stored table is a chunk of whole documents that follow each othe
 
 from __future__ import annotations
 
-import zlib
+import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +29,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import read_table, small_batches, tokenizer_file
-from tallyspark.session import reliable_checkpoint, work_dir
+from tallyspark.session import broadcast_if_bounded, reliable_checkpoint, work_dir
 
 #: Ids in a word for each selector from 1 on; their widths are 60 bits divided by this.
 #: Selector 0 marks an escaped id.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 PACKED = np.array((1, *COUNTS))
 
+#: Pieces of text that a Python worker remembers, and marks that may follow a word.
+KNOWN_PIECES, MARKS = 500_000, ".,;:!?"
+
 #: Ids in a block, and in a chunk at least, unless the file ends.
 BLOCK, CHUNK = 1024, 1 << 18
 
@@ -113,6 +117,74 @@ def unpack_ids(blocks: np.ndarray, words: np.ndarray, first: int, last: int) ->
     return out[first - low * BLOCK:last - low * BLOCK]
 
 
+class Encoder:
+    """Token ids of whole texts by the tokenizers library.
+
+    Vocabularies that mark the ends of words drop white space and encode each run of letters
+    alone.  Such texts are cut at spaces and line breaks, and pieces that come again are
+    looked up; new words are encoded together, and their marked last tokens part them again.
+    """
+
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.ends = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known = {"": b""}
+
+    def library_ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", f.ids).tobytes() for f in found]
+
+    def learn(self, pieces: set[str]) -> None:
+        known = self.known
+        words = {}
+        for piece in pieces:
+            word = piece.rstrip(MARKS)
+            if word.isalpha():
+                words[piece] = word.lower() if word.isascii() else word, piece[len(word):]
+        new = list({word for word, _ in words.values()} - known.keys())
+        [joined] = self.library_ids([" ".join(new)])
+        ends = np.flatnonzero(self.ends[np.frombuffer(joined, "<u4")]) * 4 + 4
+        alone = {marks for _, marks in words.values()} | (pieces - words.keys())
+        if len(ends) == len(new):
+            at = [0, *ends.tolist()]
+            known.update(zip(new, (joined[a:b] for a, b in zip(at, at[1:]))))
+        else:
+            alone.update(new)
+        alone = list(alone - known.keys())
+        known.update(zip(alone, self.library_ids(alone)))
+        for piece, (word, marks) in words.items():
+            known[piece] = known[word] + known[marks]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed 32-bit ids of each text."""
+        if not len(self.ends):
+            return self.library_ids(texts)
+        if len(self.known) > KNOWN_PIECES:
+            self.known = {"": b""}
+        pieces = [text.replace("\n", " ").split(" ") for text in texts]
+        self.learn(set().union(*pieces) - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+
+
+_ENCODERS: dict[int, Encoder] = {}
+
+
+def _encoder(spec: str) -> Encoder:
+    """The encoder of a vocabulary, kept by each Python worker from task to task."""
+    key = hash(spec)
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = Encoder(spec)
+    return _ENCODERS[key]
+
+
 def _chunk(part: int, number: int, first: int, docs: list, ids: list) -> tuple[list, int]:
     """A stored row, and the number of ids in it."""
     joined = np.concatenate(ids)
@@ -135,26 +207,22 @@ def write_token_files(docs: DataFrame, dest: str, vocabulary: str, end_id: int |
     with open(vocabulary, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
     columns = to_arrow_schema(StructType.fromDDL(STORED))
-    end = [] if end_id is None else [end_id]
+    end = b"" if end_id is None else array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(spec.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = _encoder(spec.value)
         part, number, first, held, keys, ids = 0, 0, 0, 0, [], []
 
         def stored():
             row, size = _chunk(part, number, first, keys, ids)
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, columns)], schema=columns), size
 
-        for batch in small_batches(batches, 1 << 20):
+        for batch in small_batches(batches, 6 << 20):
             part = batch.column(2)[0].as_py()
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for key, found in zip(batch.column(0).to_pylist(), tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            for key, packed in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
                 keys.append(key)
-                ids.append(np.array(found.ids + end, np.uint64))
+                ids.append(np.frombuffer(packed + end, "<u4"))
                 held += len(ids[-1])
                 if held >= CHUNK:
                     out, size = stored()
@@ -196,7 +264,7 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
                     names=["part", "doc", "start", "n_tokens", "ids"])
 
     rows = stored.mapInArrow(decode, "part int, doc long, start long, n_tokens long, ids binary")
-    return rows.join(before, "part").select(
+    return rows.join(broadcast_if_bounded(before, before.count()), "part").select(
         F.col("doc").alias(id_col), (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 

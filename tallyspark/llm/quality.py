@@ -122,14 +122,15 @@ def fit(df: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id"
         sample_rows: int = SAMPLE_ROWS) -> BoostedTrees:
     """A model of the 0/1 column ``label_col`` of ``labels``, from at most ``sample_rows`` labelled ids.
 
-    Rows whose id or label is null are left out, as are labels without a document.
+    Rows whose id or label is null are left out, as are labels without a document.  Without any
+    labelled document every text scores 0.5.
     """
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("double").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(sample_rows))
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     sample = with_statistics(texts, "text", "statistics").select("id", "label", "statistics").toPandas().sort_values(["id", "label"])
-    rows = np.array(sample["statistics"].tolist(), float).reshape(len(sample), -1)
+    rows = np.array(sample["statistics"].tolist(), float).reshape(len(sample), len(text_statistics("")))
     return train(rows, sample["label"].to_numpy())
 
 

@@ -369,3 +369,10 @@ def test_neighbours_recall_order_and_unusable_vectors(spark):
 def test_digests_of_documents(spark, odd, vocabulary):
     rows = bpe.encode(odd, vocabulary).select("text", F.sha2("ids", 256).alias("d")).collect()
     assert all(r.d == hashlib.sha256(b"").hexdigest() for r in rows if not r.text)
+
+
+def test_quality_without_labelled_documents_scores_a_half(spark):
+    docs, labels = frame(spark, ["some text", ""]), spark.createDataFrame([], "doc_id long, quality int")
+    for model in (quality.fit(docs, labels, "quality"), quality.fit(docs.limit(0), labels, "quality")):
+        assert {r.chance for r in quality.score(docs, model, score_col="chance").collect()} == {0.5}
+        assert quality.keep_good(docs, model).count() == 2

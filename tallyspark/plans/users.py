@@ -73,6 +73,32 @@ def retention(actions: DataFrame) -> DataFrame:
     return counts.select("cohort_day", "day_offset", "n_users", (F.col("n_users") / everyone).alias("share"))
 
 
+def active_users(actions: DataFrame) -> DataFrame:
+    """day, n_day, n_week, n_month: users active on a day, and in the 7 and 28 days that end with it.
+
+    A user counts from each active day until the period has passed or the next active day
+    takes over, so each user and day adds one arrival and one departure however long the
+    period is.  The running sums go over one row for each day.
+    """
+    day = F.col("day")
+    days = actions.groupBy("user_id", F.col("at").cast("date").alias("day")).agg(F.lit(1).alias("_one"))
+    following = days.select("day", F.lead("day").over(Window.partitionBy("user_id").orderBy("day")).alias("next"))
+    changes = []
+    for length in (1, 7, 28):
+        leaves = F.least("next", F.date_add("day", length))
+        changes += [F.struct(day, F.lit(length).alias("length"), F.lit(1).alias("change")),
+                    F.struct(leaves.alias("day"), F.lit(length).alias("length"), F.lit(-1).alias("change"))]
+    per_day = reliable_checkpoint(following.select(F.inline(F.array(*changes))).groupBy("day").agg(
+        F.max(F.when(F.col("change") > 0, day)).alias("active"),
+        *(F.coalesce(F.sum(F.when(F.col("length") == n, F.col("change"))), F.lit(0)).alias(f"c{n}") for n in (1, 7, 28))))
+    calendar = per_day.agg(F.min("active").alias("first"), F.max("active").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day")
+    return calendar.join(per_day, "day", "left").select(
+        "day", *(F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(name)
+                 for c, name in (("c1", "n_day"), ("c7", "n_week"), ("c28", "n_month"))))
+
+
 def popular_queries(log: Log, top: int = 10) -> DataFrame:
     """category_id, rank, query, n_users, n_searches: the queries that the most users made.
 
@@ -109,6 +135,11 @@ def user_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention(timed_actions(read_log(spark, tables_dir)))
 
 
+def active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users active on each day, and in the week and the four weeks up to it."""
+    return active_users(timed_actions(read_log(spark, tables_dir)))
+
+
 def popular_queries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten search queries of each category that the most users made."""
     return popular_queries(read_log(spark, tables_dir))
@@ -147,6 +178,16 @@ FROM timed JOIN firsts USING (user_id) JOIN sizes USING (cohort_day)
 GROUP BY 1, 2
 """
 
+ACTIVE_USERS_SQL = TIMED_CTES_SQL + """,
+days AS (SELECT DISTINCT user_id, acted::DATE AS day FROM timed),
+calendar AS (
+    SELECT unnest(generate_series(min(day)::TIMESTAMP, max(day)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day FROM days)
+SELECT c.day, count(DISTINCT CASE WHEN d.day = c.day THEN user_id END) AS n_day,
+       count(DISTINCT CASE WHEN d.day > c.day - 7 THEN user_id END) AS n_week, count(DISTINCT user_id) AS n_month
+FROM calendar c JOIN days d ON d.day BETWEEN c.day - 27 AND c.day
+GROUP BY c.day
+"""
+
 POPULAR_QUERIES_SQL = LOG_CTES_SQL + """,
 searches AS (
     SELECT v.user_id, f.fs[6] AS query, f.fs[8] AS category_id

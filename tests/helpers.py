@@ -18,7 +18,7 @@ def duck(tables_dir):
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "nan"
+        return float(f"{v:.9g}") if not math.isnan(v) else "nan"
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyspark.plans import activity, reports, users, words
+from tallyspark.plans import activity, phrases, reports, users, words
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -33,6 +33,9 @@ CASES = [
     (users.user_sessions_job, users.USER_SESSIONS_SQL),
     (users.user_retention_job, users.USER_RETENTION_SQL),
     (users.popular_queries_job, users.POPULAR_QUERIES_SQL),
+    (users.active_users_job, users.ACTIVE_USERS_SQL),
+    (phrases.phrase_search_job, phrases.PHRASE_SEARCH_SQL),
+    (phrases.collocations_job, phrases.COLLOCATIONS_SQL),
     (words.file_keywords_job, words.FILE_KEYWORDS_SQL),
     (reports.report_scan_job, reports.REPORT_BUCKETS_SQL),
     (reports.report_check_job, reports.REPORT_CHECK_SQL),
@@ -54,7 +57,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     words.word_count_job, words.text_scan_job, words.corpus_token_totals_job,
     activity.line_index_job, activity.log_validation_job, activity.log_file_summary_job,
     activity.activity_report_quarantine_job, reports.report_check_job, users.user_sessions_job,
-    users.popular_queries_job, words.file_keywords_job)]
+    users.popular_queries_job, users.active_users_job, phrases.phrase_search_job, words.file_keywords_job)]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

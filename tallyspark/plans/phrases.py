@@ -63,8 +63,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, text_col: str = "phrase")
     tokens like a line of text and stands within one line.  Repeated phrases count once;
     those that are NULL or without tokens are nowhere.
     """
-    split = (phrases.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("phrase")).distinct()
-             .withColumn("words", tokens("phrase")))
+    distinct = reliable_checkpoint(phrases.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("phrase")).distinct())
+    split = distinct.withColumn("words", tokens("phrase"))
     single = split.where(F.size("words") == 1).select("phrase", F.get("words", F.lit(0)).alias("word"))
     of_one = single.join(index, "word").select("phrase", *PLACE)
 

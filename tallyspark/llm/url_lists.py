@@ -15,14 +15,17 @@ ALWAYS = "9999-12-31"
 
 
 def host(url: Column) -> Column:
-    """The lower-case host of a URL without port, user and final dot; null if it has none."""
-    found = F.regexp_extract(F.lower(F.btrim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """The lower-case host of a URL without port, user and final dot; null if it has none.
+
+    Addresses in brackets stay whole.
+    """
+    found = F.regexp_extract(F.lower(F.btrim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)", 1)
     return F.nullif(F.rtrim(found, F.lit(".")), F.lit(""))
 
 
 def domains(name: Column) -> Column:
     """A host and all domains above it: a.b.c, b.c and c."""
-    parts = F.split(name, r"\.")
+    parts = F.when(name.startswith("["), F.array(name)).otherwise(F.split(name, r"\."))
     return F.transform(parts, lambda _, i: F.array_join(F.slice(parts, i + 1, F.size(parts)), "."))
 
 

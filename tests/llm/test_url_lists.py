@@ -29,3 +29,13 @@ def test_entries_hold_between_their_dates(spark):
     assert {r.page_id: r.allowed_by for r in rows}[4] == "good.bad.com"
     assert filter_urls(captures.limit(0), entries).collect() == []
     assert all(r.kept for r in filter_urls(captures, entries.limit(0)).collect())
+
+
+def test_addresses_in_brackets_are_hosts_of_their_own(spark):
+    urls = ["http://[2001:db8::1]/", "http://u@[2001:DB8::2]:80/", "http://[::ffff:1.2.3.4]", "http://[broken/"]
+    captures = spark.createDataFrame([(i, u, day("2024-01-05")) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    entries = spark.createDataFrame([(d, "block", day("2024-01-01"), True) for d in ("[2001:db8::1]", "4]")],
+                                    "domain string, action string, dated timestamp, added boolean")
+    rows = {r.page_id: r for r in filter_urls(captures, entries).collect()}
+    assert [rows[i].host for i in range(3)] == ["[2001:db8::1]", "[2001:db8::2]", "[::ffff:1.2.3.4]"]
+    assert [rows[i].kept for i in range(4)] == [False, True, True, True]

@@ -13,8 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.bpe import encode
-from tallyspark.llm.tables import read_table, tokenizer_file
+from tallyspark.llm.tables import map_texts, read_table, tokenizer_file
 from tallyspark.session import reliable_checkpoint
 
 #: Tokens in a piece at most, tokens in a batch with its padding, and length buckets.
@@ -23,6 +22,13 @@ CONTEXT, BUDGET, BUCKETS = 2048, 32_768, 12
 #: Full batches in a share of a bucket, about; only the last batch of a share isn't full.
 SHARE_BATCHES = 32
 
+#: Marks that may follow a word, a character that stands for the start of a line, and the one
+#: that byte-level vocabularies write for a space.
+MARKS, LINE, SPACE_CHAR = ".,;:!?", "\0", "Ġ"
+
+#: Pieces of text that a Python worker remembers, and texts that it cuts at once.
+KNOWN_PIECES, AT_ONCE = 300_000, 256
+
 
 def best_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` length ranges with the least padding in all.
@@ -90,10 +96,87 @@ def pack(df: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens", co
         F.pmod("at", "room").alias("slot"))
 
 
+class TokenCounter:
+    """Counts the tokens of whole texts in a byte-level BPE vocabulary of the tokenizers library.
+
+    Where single spaces and line breaks separate the words, each word with the space before it
+    is encoded alone, and a line break between two words is one token.  Such texts are cut
+    there, and pieces that come again are looked up.  New words are encoded together; the
+    tokens that begin with a space part them again.  Other texts are encoded whole.
+    """
+
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(SPACE_CHAR)]] = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, int] = {}
+
+    def lengths(self, texts: list[str]) -> list[int]:
+        return [len(found) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: set[str]) -> None:
+        """Count the tokens of pieces without white space at their ends; the first of a line begins with LINE."""
+        words, alone = {}, {}
+        for piece in pieces:
+            word = piece.rstrip(MARKS)
+            if word.isalpha():
+                words[piece] = word, piece[len(word):]
+                continue
+            text = piece.removeprefix(LINE)
+            if text and not text[0].isspace() and not text[-1].isspace():
+                alone[piece] = text if piece[0] == LINE else " " + text
+        new = list({word for word, _ in words.values()})
+        ids = np.array(self.tokenizer.encode(" " + " ".join(new), add_special_tokens=False).ids if new else [], np.int64)
+        starts = np.flatnonzero(self.begins[ids])
+        sizes = np.diff(np.append(starts, len(ids))).tolist() if len(starts) == len(new) else self.lengths([" " + w for w in new])
+        marks = list({marks for _, marks in words.values()})
+        size, more = dict(zip(new, sizes)), dict(zip(marks, self.lengths(marks)))
+        self.known.update((piece, size[word] + more[rest]) for piece, (word, rest) in words.items())
+        self.known.update(zip(alone, self.lengths(list(alone.values()))))
+
+    def counts(self, texts: list[str]) -> list[int]:
+        if len(self.known) > KNOWN_PIECES:
+            self.known = {}
+        cut = [(LINE + text.replace("\n", " " + LINE)).split(" ") for text in texts]
+        self.learn(set().union(*cut) - self.known.keys())
+        found = []
+        for text, pieces in zip(texts, cut):
+            try:
+                plain = LINE not in text and not any(token in text for token in self.added)
+                found.append(sum(map(self.known.__getitem__, pieces)) + text.count("\n") if plain else self.lengths([text])[0])
+            except KeyError:
+                found.append(self.lengths([text])[0])
+        return found
+
+
+_COUNTERS: dict[int, TokenCounter] = {}
+
+
+def _counter(spec: str) -> TokenCounter:
+    """The counter of a vocabulary, kept by each Python worker from task to task."""
+    key = hash(spec)
+    if key not in _COUNTERS:
+        _COUNTERS.clear()
+        _COUNTERS[key] = TokenCounter(spec)
+    return _COUNTERS[key]
+
+
 def with_lengths(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """(doc_id, n_tokens) of every document, in tokens of the byte-level BPE vocabulary."""
-    ids = encode(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
+    with open(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), encoding="utf-8") as f:
+        spec = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def make():
+        counter = _counter(spec.value)
+        return lambda texts: [[n for i in range(0, len(texts), AT_ONCE) for n in counter.counts(texts[i:i + AT_ONCE])]]
+
+    return map_texts(docs.select("doc_id", "text"), "text", make, "n_tokens long").select("doc_id", "n_tokens")
 
 
 def packing_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -376,3 +376,24 @@ def test_quality_without_labelled_documents_scores_a_half(spark):
     for model in (quality.fit(docs, labels, "quality"), quality.fit(docs.limit(0), labels, "quality")):
         assert {r.chance for r in quality.score(docs, model, score_col="chance").collect()} == {0.5}
         assert quality.keep_good(docs, model).count() == 2
+
+
+def test_token_counts_equal_those_of_the_encoder(spark, vocabulary):
+    r = random.Random(8)
+    pool = ["word", "Straße", "don't", "x1", "中文", "e\u0301", "<|endoftext|>", "...", "end.", "\xa0", "", "\n", "\t", "ﬁn,", "abcdefghij" * 9]
+    texts = [" ".join(r.choice(pool) for _ in range(r.randrange(40))) for _ in range(300)] + [None, "", LONG, LONG.replace(" ", "\n")]
+    with open(vocabulary, encoding="utf-8") as f:
+        counter = packing.TokenCounter(f.read())
+    library = Tokenizer.from_file(vocabulary)
+    texts = [t or "" for t in texts]
+    for part in (texts[:100], texts[100:]):
+        assert counter.counts(part) == [len(library.encode(t, add_special_tokens=False).ids) for t in part]
+
+
+def test_candidates_go_on_beside_pattern_matches():
+    # made-up tokens around a hexadecimal string
+    token = "Zk3vQ9xW1bT7mR5pL8sD2fGh"
+    text = f"see {token}/0123456789abcdef0123/{token} now"
+    found, others = secret_scan.pattern_spans(text)
+    assert [text[a:b] for a, _, b in found] == ["0123456789abcdef0123"]
+    assert [text[a:b].strip("/") for a, b in others] == [token, token]

@@ -217,7 +217,7 @@ def write_token_files(docs: DataFrame, dest: str, vocabulary: str, end_id: int |
             row, size = _chunk(part, number, first, keys, ids)
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, columns)], schema=columns), size
 
-        for batch in small_batches(batches, 6 << 20):
+        for batch in small_batches(batches, 3 << 20):
             part = batch.column(2)[0].as_py()
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for key, packed in zip(batch.column(0).to_pylist(), encoder.encode(texts)):

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +32,6 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return left[keep], right[keep]
 
 
-def thin_links(links: DataFrame) -> DataFrame:
-    """Links (a, b) of long node ids without those that each task finds to be redundant."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in spanning_links(a, b)], names=["a", "b"])
-
-    return links.select("a", "b").mapInArrow(thin, "a long, b long")
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked node with the smallest node that it can reach.
 

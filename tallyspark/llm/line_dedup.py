@@ -82,8 +82,8 @@ def signatures(lines: list[str]) -> np.ndarray:
     return full
 
 
-def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(band value, line id) of each line that the task meets for the first time, from texts."""
+def new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, str]]:
+    """The lines of texts by their id, those that hold a shingle, mostly once for each task."""
     seen: set[int] = set()
     for batch in small_batches(batches, 1 << 19):
         lines = {}
@@ -91,10 +91,22 @@ def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for line in (text or "").split("\n"):
                 if len(line) >= SHINGLE and (key := xxhash.xxh64_intdigest(line.encode(), 42)) not in seen:
                     lines[key] = line
-        if not lines:
-            continue
-        if len(seen) < 1_000_000:
-            seen.update(lines)
+        if lines:
+            if len(seen) < 1_000_000:
+                seen.update(lines)
+            yield lines
+
+
+def line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(line id, line) from texts."""
+    for lines in new_lines(batches):
+        ids = np.fromiter(lines, np.uint64, len(lines)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(list(lines.values()), pa.string())], names=["id", "line"])
+
+
+def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(band value, line id) from texts."""
+    for lines in new_lines(batches):
         parts = signatures(list(lines.values())).reshape(-1, BANDS, ROWS).astype(np.uint64)
         keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2]).copy()
         for i in range(ROWS):
@@ -183,11 +195,8 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bands = docs.select("text").mapInArrow(band_rows, "band long, id long")
     members = reliable_checkpoint(bands.repartition("band").sortWithinPartitions("band", "id")
                                   .mapInArrow(candidate_sets, "set long, id long, share int, shares int").distinct())
-    wanted = (members.select("id").distinct().join(firsts, "id").groupBy(F.col("first.doc").alias("at"))
-              .agg(F.collect_set(F.struct(F.col("first.n").alias("n"), "id")).alias("w")))
-    texts = (docs.join(wanted, docs.doc.eqNullSafe(wanted["at"])).select(F.split("text", "\n").alias("l"), F.explode("w").alias("w"))
-             .select(F.col("w.id").alias("id"), F.get("l", F.col("w.n")).alias("line"))
-             .where(F.xxhash64("line") == F.col("id")))
+    # the same partitions serve the removal of copies and the join
+    texts = docs.select("text").mapInArrow(line_texts, "id long, line string").repartition("id").dropDuplicates(["id"])
     links = (paired_shares(members.join(texts, "id")).select("set", "id", "line").repartition("set").sortWithinPartitions("set", "id")
              .mapInArrow(verified, "a long, b long"))
     roots = connected_components(links)

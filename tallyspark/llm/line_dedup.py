@@ -1,8 +1,8 @@
 """Fuzzy line deduplication: of all lines that say nearly the same, one stays.
 
 Each line gets a MinHash signature over its character shingles.  Lines that agree in one
-band of the signature become candidates; the exact Jaccard similarity of their shingle
-sets decides.  Distributed union-find turns the links into groups, and the first line of
+band of the signature, and not too little in the rest of it, become candidates; the exact
+Jaccard similarity of their shingle sets decides.  Distributed union-find turns the links into groups, and the first line of
 each group stays.  Exact copies are one line from the start.
 """
 
@@ -28,8 +28,21 @@ SHINGLE, SIMILARITY = 5, 0.8
 #: in 99.8% of cases, those with 0.2 in 2%.
 BANDS, ROWS = 12, 4
 
-#: Half the number of candidates compared by one call.
-SHARE = 256
+#: Half the characters of the candidates compared by one call.
+SHARE_CHARACTERS = 1 << 20
+
+#: A sketch has one bit of each hash of the signature and, above them, a quarter of the line's
+#: length.  Lines with a similarity of 0.8 differ in 5 of 48 bits on average and hardly ever in
+#: more than 16; unlike lines differ in about 20.  Signatures of lines under 60 characters vary
+#: too much for that, so those are close to all.
+SIGNED = np.uint64((1 << BANDS * ROWS) - 1)
+MOST_BITS, FEW_CHARACTERS = 16, 60
+
+#: Runs of up to so many lines have all their pairs of sketches compared at once.
+SHORT_RUN = 512
+
+#: Bits of the filter that holds back the texts of lines without a candidate, and its parts.
+FILTER_BITS, FILTER_PARTS = 1 << 27, 64
 
 #: Lines of white space only don't count.
 SPACE = " \t\n\x0b\x0c\r"
@@ -97,70 +110,172 @@ def new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, str]]:
             yield lines
 
 
-def line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(line id, line) from texts."""
-    for lines in new_lines(batches):
-        ids = np.fromiter(lines, np.uint64, len(lines)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(list(lines.values()), pa.string())], names=["id", "line"])
+def filter_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, bits) with a bit for each line id, from (part, id) rows; an id's lowest bits are its part."""
+    parts: dict[int, np.ndarray] = {}
+    for batch in batches:
+        part, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
+        for n in np.unique(part).tolist():
+            bits = parts.setdefault(n, np.zeros(FILTER_BITS // FILTER_PARTS, bool))
+            bits[ids[part == n] % np.uint64(FILTER_BITS) // np.uint64(FILTER_PARTS)] = True
+    for n, bits in parts.items():
+        yield pa.RecordBatch.from_pydict({"part": pa.array([n], pa.int64()), "bits": [np.packbits(bits).tobytes()]})
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Packed bits, of a fixed number, that are set for each id and for few others.
+
+    They spare a join most rows that have no match.  With over a hundred million ids more
+    rows pass, which costs time but changes no result.
+    """
+    rows = (ids.select(F.pmod("id", F.lit(FILTER_PARTS)).alias("part"), "id").repartition("part")
+            .mapInArrow(filter_parts, "part long, bits binary").collect())
+    out = np.zeros((FILTER_PARTS, FILTER_BITS // FILTER_PARTS // 8), np.uint8)
+    for row in rows:
+        out[row.part] = np.frombuffer(row.bits, np.uint8)
+    return out
+
+
+def passes(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which unsigned ids may be among those of the filter."""
+    place = (ids % np.uint64(FILTER_BITS) // np.uint64(FILTER_PARTS)).astype(np.int64)
+    return (bits[(ids % np.uint64(FILTER_PARTS)).astype(np.int64), place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, line) of the lines of texts, once each: those with one of the ids, and a few others."""
+    shared = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
+
+    def run(batches):
+        for lines in new_lines(batches):
+            found = np.fromiter(lines, np.uint64, len(lines))
+            kept = pa.array(passes(shared.value, found))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(list(lines.values()), pa.string())],
+                                             names=["id", "line"]).filter(kept)
+
+    return docs.select("text").mapInArrow(run, "id long, line string").repartition("id").dropDuplicates(["id"])
+
+
+def sketches(signed: np.ndarray, lines: list[str]) -> np.ndarray:
+    """The lowest bit of each hash of the signatures, and the line's length."""
+    out = np.fromiter((min(len(line) // 4, 65535) for line in lines), np.uint64, len(lines)) << np.uint64(BANDS * ROWS)
+    for i in range(BANDS * ROWS):
+        out |= (signed[:, i] & np.uint32(1)).astype(np.uint64) << np.uint64(i)
+    return out
+
+
+def lengths(sketch: np.ndarray) -> np.ndarray:
+    return (sketch >> np.uint64(BANDS * ROWS)).astype(np.int64) * 4
+
+
+def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether lines with these sketches may be similar."""
+    return (np.bitwise_count((a ^ b) & SIGNED) <= MOST_BITS) | (np.minimum(lengths(a), lengths(b)) < FEW_CHARACTERS)
 
 
 def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(band value, line id) from texts."""
+    """(band value, line id, sketch) from texts."""
     for lines in new_lines(batches):
-        parts = signatures(list(lines.values())).reshape(-1, BANDS, ROWS).astype(np.uint64)
+        signed = signatures(list(lines.values()))
+        parts = signed.reshape(-1, BANDS, ROWS).astype(np.uint64)
         keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2]).copy()
         for i in range(ROWS):
             keys = (keys ^ parts[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
             keys ^= keys >> np.uint64(31)
         ids = np.repeat(np.fromiter(lines, np.uint64, len(lines)), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids.view(np.int64))], names=["band", "id"])
+        sketch = np.repeat(sketches(signed, list(lines.values())), BANDS)
+        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys.ravel(), ids, sketch)], names=["band", "id", "sketch"])
+
+
+def alike_in_runs(sketch: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first row of each row's group: rows with close sketches, directly or through others.
+
+    Each row is compared with those after it up to its end.
+    """
+    rows, step, left, right = np.arange(len(sketch)), 0, [], []
+    while len(rows):
+        step += 1
+        rows = rows[rows + step < ends[rows]]
+        linked = rows[close(sketch[rows], sketch[rows + step])]
+        left.append(linked)
+        right.append(linked + step)
+    a, b = (np.concatenate(x) if x else np.zeros(0, int) for x in (left, right))
+    group = np.arange(len(sketch))
+    while True:
+        least, smaller = np.minimum(group[a], group[b]), group.copy()
+        np.minimum.at(smaller, a, least)
+        np.minimum.at(smaller, b, least)
+        smaller = smaller[smaller]
+        if (smaller == group).all():
+            return group
+        group = smaller
+
+
+def alike_in_long_run(sketch: np.ndarray) -> np.ndarray:
+    """The same groups for one long run: rows leave the search once reached, so like rows cost little."""
+    group, left = np.arange(len(sketch)), np.arange(len(sketch))
+    while len(left):
+        first, reached, left = left[0], left[:1], left[1:]
+        while len(reached) and len(left):
+            near = close(sketch[reached[:16], None], sketch[None, left]).any(axis=0)
+            group[left[near]] = first
+            reached, left = np.concatenate([reached[16:], left[near]]), left[~near]
+    return group
 
 
 def candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(set, id, share, shares) of the lines that share a band value, from rows sorted by band and id.
+    """(set, id, share, shares) of the lines that share a band value, from (band, id, sketch) rows sorted by band and id.
 
-    A set is named after its smallest line, so the sets that one line has in several bands
-    become one.  Large sets are named after all their lines and cut into numbered shares.
+    Lines whose sketches differ too much are told apart.  A set is named after its smallest
+    line, so the sets that one line has in several bands become one.  Sets with much text
+    are cut into numbered shares.
     """
     for table in whole_runs(batches):
-        bands, ids = (table.column(i).to_numpy() for i in (0, 1))
+        bands, ids, sketch = (table.column(i).to_numpy() for i in (0, 1, 2))
         first = np.concatenate([[True], (bands[1:] != bands[:-1]) | (ids[1:] != ids[:-1])])
-        bands, ids = bands[first], ids[first]
+        bands, ids, sketch = bands[first], ids[first], sketch[first].view(np.uint64)
         starts, ends = run_bounds(bands)
         sizes = ends - starts
-        names, share, shares = ids[starts], np.zeros(len(ids), np.int32), np.ones(len(starts), np.int32)
-        for n in np.flatnonzero(sizes > 2 * SHARE).tolist():
-            names[n] = np.uint64(xxhash.xxh64_intdigest(ids[starts[n]:ends[n]].tobytes())).view(np.int64)
-            share[starts[n]:ends[n]] = np.arange(sizes[n]) // SHARE
-            shares[n] = -(-sizes[n] // SHARE)
-        several = np.repeat(sizes > 1, sizes)
+        long = sizes > SHORT_RUN
+        group = alike_in_runs(sketch, np.repeat(np.where(long, 0, ends), sizes))
+        for start, end in zip(starts[long].tolist(), ends[long].tolist()):
+            group[start:end] = start + alike_in_long_run(sketch[start:end])
+        characters = np.bincount(group, lengths(sketch), len(ids))[group]
+        shares = np.where(characters > 2 * SHARE_CHARACTERS, 2 ** np.ceil(np.log2(np.maximum(characters / SHARE_CHARACTERS, 1))), 1).astype(np.int64)
+        several = np.bincount(group, minlength=len(ids))[group] > 1
         if several.any():
-            yield pa.RecordBatch.from_pydict({"set": np.repeat(names, sizes)[several], "id": ids[several],
-                                              "share": share[several], "shares": np.repeat(shares, sizes)[several]})
+            yield pa.RecordBatch.from_pydict({"set": ids[group][several], "id": ids[several], "share": (ids % shares)[several].astype(np.int32),
+                                              "shares": shares[several].astype(np.int32)})
 
 
 def paired_shares(members: DataFrame) -> DataFrame:
     """The same rows with large sets dealt out as the unions of any two of their shares."""
     others = F.when(F.col("shares") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("shares") - 1), lambda x: x != F.col("share")))
-    pair = F.xxhash64("set", F.least("share", "other"), F.greatest("share", "other"))
+    pair = F.xxhash64("set", "shares", F.least("share", "other"), F.greatest("share", "other"))
     return members.withColumn("other", F.explode(others)).withColumn(
         "set", F.when(F.col("shares") == 1, F.col("set")).otherwise(pair)).drop("share", "shares", "other")
 
 
 def similar_links(ids: list[int], shingles: list[set[int]]) -> list[tuple[int, int]]:
-    """Links that connect all lines whose shingle sets are similar enough."""
-    group, links = list(range(len(ids))), []
-    for i, a in enumerate(shingles):
-        for j in range(i + 1, len(ids)):
-            b = shingles[j]
-            if group[i] == group[j] or min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-                continue
-            common = len(a & b)
-            if common >= SIMILARITY * (len(a) + len(b) - common):
-                links.append((ids[i], ids[j]))
-                old, new = group[j], group[i]
-                group = [new if g == old else g for g in group]
+    """Links that connect all lines whose shingle sets are similar enough.
+
+    A line that has been reached is not compared with other reached ones.
+    """
+    left, links = list(range(len(ids))), []
+    while left:
+        reached = [left.pop()]
+        for i in reached:
+            a, others = shingles[i], []
+            for j in left:
+                b = shingles[j]
+                if min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and (
+                        common := len(a & b)) >= SIMILARITY * (len(a) + len(b) - common):
+                    links.append((ids[i], ids[j]))
+                    reached.append(j)
+                else:
+                    others.append(j)
+            left = others
     return links
 
 
@@ -192,12 +307,11 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = (docs.select("doc", F.posexplode(F.split("text", "\n")).alias("n", "line"))
              .where(F.btrim("line", F.lit(SPACE)) != "").select("doc", "n", F.xxhash64("line").alias("id")))
     firsts = reliable_checkpoint(lines.groupBy("id").agg(F.min(F.struct("doc", "n")).alias("first")))
-    bands = docs.select("text").mapInArrow(band_rows, "band long, id long")
+    bands = docs.select("text").mapInArrow(band_rows, "band long, id long, sketch long")
     members = reliable_checkpoint(bands.repartition("band").sortWithinPartitions("band", "id")
                                   .mapInArrow(candidate_sets, "set long, id long, share int, shares int").distinct())
     # the same partitions serve the removal of copies and the join
-    texts = docs.select("text").mapInArrow(line_texts, "id long, line string").repartition("id").dropDuplicates(["id"])
-    links = (paired_shares(members.join(texts, "id")).select("set", "id", "line").repartition("set").sortWithinPartitions("set", "id")
+    links = (paired_shares(members.join(texts_of(docs, members), "id")).select("set", "id", "line").repartition("set").sortWithinPartitions("set", "id")
              .mapInArrow(verified, "a long, b long"))
     roots = connected_components(links)
     grouped = firsts.join(roots, firsts.id == roots.node, "left").select("id", "first", F.coalesce("root", "id").alias("root"))

@@ -203,21 +203,67 @@ def test_similar_lines_go_and_the_first_stays(spark):
 
 
 def test_many_lines_of_one_template(spark):
-    ids = pa.array(range(5000), pa.int64())
-    batch = pa.RecordBatch.from_arrays([pa.array([7] * 5000, pa.int64()), ids], names=["band", "id"])
+    ids = pa.array(range(20000), pa.int64())
+    sketch = pa.array([(100 << 48) + i % 1000 for i in range(20000)], pa.int64())
+    batch = pa.RecordBatch.from_arrays([pa.array([7] * 20000, pa.int64()), ids, sketch], names=["band", "id", "sketch"])
     listed = [*line_dedup.candidate_sets(iter([batch]))]
-    assert sum(b.num_rows for b in listed) == 5000
-    shares = [r for b in listed for r in b.select(["id", "share", "shares"]).to_pylist() if r["id"] % 250 == 0]
-    rows = spark.createDataFrame([(1, r["id"], r["share"], r["shares"]) for r in shares], "set long, id long, share int, shares int")
+    assert sum(b.num_rows for b in listed) == 20000
+    shares = [r for b in listed for r in b.to_pylist() if r["id"] % 999 == 0]
+    assert shares[0]["shares"] == 8
+    rows = spark.createDataFrame([(r["set"], r["id"], r["share"], r["shares"]) for r in shares], "set long, id long, share int, shares int")
     together = {}
     for row in line_dedup.paired_shares(rows).collect():
         together.setdefault(row.set, set()).add(row.id)
-    assert all(any({a, b} <= s for s in together.values()) for a in range(0, 5000, 250) for b in range(0, 5000, 250))
+    assert all(any({a, b} <= s for s in together.values()) for a in range(0, 20000, 999) for b in range(0, 20000, 999))
     template = sentences(26, 1, 20)[0]
     found = line_dedup.repeated_lines(frame(spark, ["\n".join(f"{template} {i}" for i in range(1200))])).collect()
     assert [(r.n_lines, r.removed) for r in found] == [(1200, [*range(1, 1200)])]
 
 
+def shingle_set(line):
+    return {line[i:i + line_dedup.SHINGLE] for i in range(len(line) - line_dedup.SHINGLE + 1)}
+
+
+def test_similar_lines_become_candidates():
+    """Pairs at every similarity from 0.8 on, of 20 to 250 characters, made up for the test."""
+    r, pairs = random.Random(31), []
+    while len(pairs) < 3000:
+        line = "".join(r.choice("abcdefghijklmnop ") for _ in range(r.randrange(20, 250)))
+        other = list(line)
+        for _ in range(r.randrange(1, 2 + len(line) // 40)):
+            other[r.randrange(len(other))] = r.choice("xyz")
+        a, b = shingle_set(line), shingle_set("".join(other))
+        if len(a & b) >= 0.8 * len(a | b):
+            pairs.append((line, "".join(other)))
+    texts = pa.RecordBatch.from_pydict({"text": [line for pair in pairs for line in pair]})
+    rows = pa.Table.from_batches(line_dedup.band_rows(iter([texts]))).sort_by([("band", "ascending"), ("id", "ascending")])
+    sets = {}
+    for batch in line_dedup.candidate_sets(iter(rows.combine_chunks().to_batches())):
+        for row in batch.to_pylist():
+            sets.setdefault(row["id"], set()).add(row["set"])
+    ids = [[np.uint64(xxhash.xxh64_intdigest(line.encode(), 42)).view(np.int64).item() for line in pair] for pair in pairs]
+    found = sum(bool(sets.get(a, set()) & sets.get(b, set())) for a, b in ids)
+    assert found >= 0.995 * len(pairs)
+
+
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
+    r, lines = random.Random(32), sentences(33, 60, 15)
+    texts = []
+    for _ in range(40):
+        chosen = [r.choice(lines) for _ in range(4)]
+        texts.append("\n".join(x if r.random() < 0.5 else x.replace(" ", r.choice([" ", "  ", " ."]), 1) for x in chosen))
+    at = [(doc, n, line) for doc, text in enumerate(texts) for n, line in enumerate(text.split("\n"))]
+    group = list(range(len(at)))
+    for i, (_, _, x) in enumerate(at):
+        for j in range(i):
+            a, b = shingle_set(x), shingle_set(at[j][2])
+            if group[i] != group[j] and len(a & b) >= line_dedup.SIMILARITY * len(a | b):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    expected = {doc: [n for i, (d, n, _) in enumerate(at) if d == doc and group[i] != i] for doc in range(len(texts))}
+    assert {row.doc_id: row.removed for row in line_dedup.repeated_lines(frame(spark, texts)).collect()} == expected
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]

@@ -28,8 +28,9 @@ SHINGLE, SIMILARITY = 5, 0.8
 #: in 99.8% of cases, those with 0.2 in 2%.
 BANDS, ROWS = 12, 4
 
-#: Half the characters of the candidates compared by one call.
-SHARE_CHARACTERS = 1 << 20
+#: Half the characters of the candidates compared by one call, where a short line counts as
+#: LEAST_CHARACTERS, since time grows with the pairs of lines.
+SHARE_CHARACTERS, LEAST_CHARACTERS = 1 << 20, 1 << 10
 
 #: A sketch has one bit of each hash of the signature and, above them, a quarter of the line's
 #: length.  Lines with a similarity of 0.8 differ in 5 of 48 bits on average and hardly ever in
@@ -224,7 +225,7 @@ def alike_in_long_run(sketch: np.ndarray) -> np.ndarray:
 
 
 def candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(set, id, share, shares) of the lines that share a band value, from (band, id, sketch) rows sorted by band and id.
+    """(set, id, sketch, share, shares) of the lines that share a band value, from (band, id, sketch) rows sorted by band and id.
 
     Lines whose sketches differ too much are told apart.  A set is named after its smallest
     line, so the sets that one line has in several bands become one.  Sets with much text
@@ -240,12 +241,12 @@ def candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         group = alike_in_runs(sketch, np.repeat(np.where(long, 0, ends), sizes))
         for start, end in zip(starts[long].tolist(), ends[long].tolist()):
             group[start:end] = start + alike_in_long_run(sketch[start:end])
-        characters = np.bincount(group, lengths(sketch), len(ids))[group]
+        characters = np.bincount(group, np.maximum(lengths(sketch), LEAST_CHARACTERS), len(ids))[group]
         shares = np.where(characters > 2 * SHARE_CHARACTERS, 2 ** np.ceil(np.log2(np.maximum(characters / SHARE_CHARACTERS, 1))), 1).astype(np.int64)
         several = np.bincount(group, minlength=len(ids))[group] > 1
         if several.any():
-            yield pa.RecordBatch.from_pydict({"set": ids[group][several], "id": ids[several], "share": (ids % shares)[several].astype(np.int32),
-                                              "shares": shares[several].astype(np.int32)})
+            yield pa.RecordBatch.from_pydict({"set": ids[group][several], "id": ids[several], "sketch": sketch[several].view(np.int64),
+                                              "share": (ids % shares)[several].astype(np.int32), "shares": shares[several].astype(np.int32)})
 
 
 def paired_shares(members: DataFrame) -> DataFrame:
@@ -257,19 +258,20 @@ def paired_shares(members: DataFrame) -> DataFrame:
         "set", F.when(F.col("shares") == 1, F.col("set")).otherwise(pair)).drop("share", "shares", "other")
 
 
-def similar_links(ids: list[int], shingles: list[set[int]]) -> list[tuple[int, int]]:
+def similar_links(ids: list[int], sketch: np.ndarray, shingles: list[set[int]]) -> list[tuple[int, int]]:
     """Links that connect all lines whose shingle sets are similar enough.
 
     A line that has been reached is not compared with other reached ones.
     """
     left, links = list(range(len(ids))), []
+    signed, few = (sketch & SIGNED).tolist(), (lengths(sketch) < FEW_CHARACTERS).tolist()
     while left:
         reached = [left.pop()]
         for i in reached:
-            a, others = shingles[i], []
+            a, bits, short, others = shingles[i], signed[i], few[i], []
             for j in left:
                 b = shingles[j]
-                if min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and (
+                if ((bits ^ signed[j]).bit_count() <= MOST_BITS or short or few[j]) and min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and (
                         common := len(a & b)) >= SIMILARITY * (len(a) + len(b) - common):
                     links.append((ids[i], ids[j]))
                     reached.append(j)
@@ -280,14 +282,15 @@ def similar_links(ids: list[int], shingles: list[set[int]]) -> list[tuple[int, i
 
 
 def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) of similar lines, from (set, id, line) rows sorted by set."""
+    """Links (a, b) of similar lines, from (set, id, sketch, line) rows sorted by set."""
     for table in whole_runs(small_batches(batches, 1 << 20)):
         ids, links = table.column(1).to_pylist(), []
-        values, starts, ends = shingle_hashes(table.column(2).to_pylist())
+        sketch = table.column(2).to_numpy().view(np.uint64)
+        values, starts, ends = shingle_hashes(table.column(3).to_pylist())
         starts, ends = starts.tolist(), ends.tolist()
         for start, end in zip(*(x.tolist() for x in run_bounds(table.column(0).to_numpy()))):
             at = {ids[n]: n for n in range(start, end)}
-            links += similar_links(list(at), [set(values[starts[n]:ends[n]].tolist()) for n in at.values()])
+            links += similar_links(list(at), sketch[list(at.values())], [set(values[starts[n]:ends[n]].tolist()) for n in at.values()])
         if links:
             a, b = zip(*links)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -309,9 +312,9 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     firsts = reliable_checkpoint(lines.groupBy("id").agg(F.min(F.struct("doc", "n")).alias("first")))
     bands = docs.select("text").mapInArrow(band_rows, "band long, id long, sketch long")
     members = reliable_checkpoint(bands.repartition("band").sortWithinPartitions("band", "id")
-                                  .mapInArrow(candidate_sets, "set long, id long, share int, shares int").distinct())
+                                  .mapInArrow(candidate_sets, "set long, id long, sketch long, share int, shares int").distinct())
     # the same partitions serve the removal of copies and the join
-    links = (paired_shares(members.join(texts_of(docs, members), "id")).select("set", "id", "line").repartition("set").sortWithinPartitions("set", "id")
+    links = (paired_shares(members.join(texts_of(docs, members), "id")).select("set", "id", "sketch", "line").repartition("set").sortWithinPartitions("set", "id")
              .mapInArrow(verified, "a long, b long"))
     roots = connected_components(links)
     grouped = firsts.join(roots, firsts.id == roots.node, "left").select("id", "first", F.coalesce("root", "id").alias("root"))

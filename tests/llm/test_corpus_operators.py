@@ -209,7 +209,7 @@ def test_many_lines_of_one_template(spark):
     listed = [*line_dedup.candidate_sets(iter([batch]))]
     assert sum(b.num_rows for b in listed) == 20000
     shares = [r for b in listed for r in b.to_pylist() if r["id"] % 999 == 0]
-    assert shares[0]["shares"] == 8
+    assert shares[0]["shares"] == 32
     rows = spark.createDataFrame([(r["set"], r["id"], r["share"], r["shares"]) for r in shares], "set long, id long, share int, shares int")
     together = {}
     for row in line_dedup.paired_shares(rows).collect():

@@ -32,12 +32,14 @@ BANDS, ROWS = 12, 4
 #: LEAST_CHARACTERS, since time grows with the pairs of lines.
 SHARE_CHARACTERS, LEAST_CHARACTERS = 1 << 20, 1 << 10
 
-#: A sketch has one bit of each hash of the signature and, above them, a quarter of the line's
-#: length.  Lines with a similarity of 0.8 differ in 5 of 48 bits on average and hardly ever in
-#: more than 16; unlike lines differ in about 20.  Signatures of lines under 60 characters vary
-#: too much for that, so those are close to all.
+#: A sketch is two numbers: one holds the last bit of each hash of the signature and, above them,
+#: a quarter of the line's length, the other the hashes' last bit but one.  By these bits, lines
+#: with a similarity of 0.8 differ in 7 of 48 hashes on average and hardly ever in more than 20;
+#: unlike lines that share a band differ in about 32.  The number of unlike lines in a band grows
+#: with the corpus, so a sketch has to tell nearly all of them apart.  Signatures of lines under
+#: 60 characters vary too much for that, so those are close to all.
 SIGNED = np.uint64((1 << BANDS * ROWS) - 1)
-MOST_BITS, FEW_CHARACTERS = 16, 60
+MOST_DIFFERENT, FEW_CHARACTERS = 20, 60
 
 #: Runs of up to so many lines have all their pairs of sketches compared at once.
 SHORT_RUN = 512
@@ -158,24 +160,31 @@ def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def sketches(signed: np.ndarray, lines: list[str]) -> np.ndarray:
-    """The lowest bit of each hash of the signatures, and the line's length."""
-    out = np.fromiter((min(len(line) // 4, 65535) for line in lines), np.uint64, len(lines)) << np.uint64(BANDS * ROWS)
+    """The sketches of lines with these signatures, a column for each."""
+    out = np.zeros((2, len(lines)), np.uint64)
+    out[0] = np.fromiter((min(len(line) // 4, 65535) for line in lines), np.uint64, len(lines)) << np.uint64(BANDS * ROWS)
     for i in range(BANDS * ROWS):
-        out |= (signed[:, i] & np.uint32(1)).astype(np.uint64) << np.uint64(i)
+        for bit in range(2):
+            out[bit] |= (signed[:, i] >> np.uint32(bit) & np.uint32(1)).astype(np.uint64) << np.uint64(i)
     return out
 
 
+def sketch_columns(table: pa.Table, names: list[str]) -> np.ndarray:
+    return np.stack([table.column(name).to_numpy().view(np.uint64) for name in names])
+
+
 def lengths(sketch: np.ndarray) -> np.ndarray:
-    return (sketch >> np.uint64(BANDS * ROWS)).astype(np.int64) * 4
+    return (sketch[0] >> np.uint64(BANDS * ROWS)).astype(np.int64) * 4
 
 
 def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether lines with these sketches may be similar."""
-    return (np.bitwise_count((a ^ b) & SIGNED) <= MOST_BITS) | (np.minimum(lengths(a), lengths(b)) < FEW_CHARACTERS)
+    differ = np.bitwise_or.reduce(a ^ b, axis=0) & SIGNED
+    return (np.bitwise_count(differ) <= MOST_DIFFERENT) | (np.minimum(lengths(a), lengths(b)) < FEW_CHARACTERS)
 
 
 def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(band value, line id, sketch) from texts."""
+    """(band value, line id, both numbers of its sketch) from texts."""
     for lines in new_lines(batches):
         signed = signatures(list(lines.values()))
         parts = signed.reshape(-1, BANDS, ROWS).astype(np.uint64)
@@ -184,8 +193,8 @@ def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = (keys ^ parts[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
             keys ^= keys >> np.uint64(31)
         ids = np.repeat(np.fromiter(lines, np.uint64, len(lines)), BANDS)
-        sketch = np.repeat(sketches(signed, list(lines.values())), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys.ravel(), ids, sketch)], names=["band", "id", "sketch"])
+        sketch = np.repeat(sketches(signed, list(lines.values())), BANDS, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys.ravel(), ids, *sketch)], names=["band", "id", "sketch", "next_bits"])
 
 
 def alike_in_runs(sketch: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -193,15 +202,15 @@ def alike_in_runs(sketch: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
     Each row is compared with those after it up to its end.
     """
-    rows, step, left, right = np.arange(len(sketch)), 0, [], []
+    rows, step, left, right = np.arange(len(ends)), 0, [], []
     while len(rows):
         step += 1
         rows = rows[rows + step < ends[rows]]
-        linked = rows[close(sketch[rows], sketch[rows + step])]
+        linked = rows[close(sketch[:, rows], sketch[:, rows + step])]
         left.append(linked)
         right.append(linked + step)
     a, b = (np.concatenate(x) if x else np.zeros(0, int) for x in (left, right))
-    group = np.arange(len(sketch))
+    group = np.arange(len(ends))
     while True:
         least, smaller = np.minimum(group[a], group[b]), group.copy()
         np.minimum.at(smaller, a, least)
@@ -214,11 +223,11 @@ def alike_in_runs(sketch: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def alike_in_long_run(sketch: np.ndarray) -> np.ndarray:
     """The same groups for one long run: rows leave the search once reached, so like rows cost little."""
-    group, left = np.arange(len(sketch)), np.arange(len(sketch))
+    group, left = np.arange(sketch.shape[1]), np.arange(sketch.shape[1])
     while len(left):
         first, reached, left = left[0], left[:1], left[1:]
         while len(reached) and len(left):
-            near = close(sketch[reached[:16], None], sketch[None, left]).any(axis=0)
+            near = close(sketch[:, reached[:16], None], sketch[:, None, left]).any(axis=0)
             group[left[near]] = first
             reached, left = np.concatenate([reached[16:], left[near]]), left[~near]
     return group
@@ -227,25 +236,28 @@ def alike_in_long_run(sketch: np.ndarray) -> np.ndarray:
 def candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(set, id, sketch, share, shares) of the lines that share a band value, from (band, id, sketch) rows sorted by band and id.
 
+    A sketch takes up all columns after the id.
+
     Lines whose sketches differ too much are told apart.  A set is named after its smallest
     line, so the sets that one line has in several bands become one.  Sets with much text
     are cut into numbered shares.
     """
     for table in whole_runs(batches):
-        bands, ids, sketch = (table.column(i).to_numpy() for i in (0, 1, 2))
+        bands, ids, names = table.column(0).to_numpy(), table.column(1).to_numpy(), table.column_names[2:]
         first = np.concatenate([[True], (bands[1:] != bands[:-1]) | (ids[1:] != ids[:-1])])
-        bands, ids, sketch = bands[first], ids[first], sketch[first].view(np.uint64)
+        bands, ids, sketch = bands[first], ids[first], sketch_columns(table, names)[:, first]
         starts, ends = run_bounds(bands)
         sizes = ends - starts
         long = sizes > SHORT_RUN
         group = alike_in_runs(sketch, np.repeat(np.where(long, 0, ends), sizes))
         for start, end in zip(starts[long].tolist(), ends[long].tolist()):
-            group[start:end] = start + alike_in_long_run(sketch[start:end])
+            group[start:end] = start + alike_in_long_run(sketch[:, start:end])
         characters = np.bincount(group, np.maximum(lengths(sketch), LEAST_CHARACTERS), len(ids))[group]
         shares = np.where(characters > 2 * SHARE_CHARACTERS, 2 ** np.ceil(np.log2(np.maximum(characters / SHARE_CHARACTERS, 1))), 1).astype(np.int64)
         several = np.bincount(group, minlength=len(ids))[group] > 1
         if several.any():
-            yield pa.RecordBatch.from_pydict({"set": ids[group][several], "id": ids[several], "sketch": sketch[several].view(np.int64),
+            yield pa.RecordBatch.from_pydict({"set": ids[group][several], "id": ids[several],
+                                              **{name: x[several].view(np.int64) for name, x in zip(names, sketch)},
                                               "share": (ids % shares)[several].astype(np.int32), "shares": shares[several].astype(np.int32)})
 
 
@@ -264,14 +276,14 @@ def similar_links(ids: list[int], sketch: np.ndarray, shingles: list[set[int]])
     A line that has been reached is not compared with other reached ones.
     """
     left, links = list(range(len(ids))), []
-    signed, few = (sketch & SIGNED).tolist(), (lengths(sketch) < FEW_CHARACTERS).tolist()
+    (last, second), few = (sketch & SIGNED).tolist(), (lengths(sketch) < FEW_CHARACTERS).tolist()
     while left:
         reached = [left.pop()]
         for i in reached:
-            a, bits, short, others = shingles[i], signed[i], few[i], []
+            a, x, y, short, others = shingles[i], last[i], second[i], few[i], []
             for j in left:
                 b = shingles[j]
-                if ((bits ^ signed[j]).bit_count() <= MOST_BITS or short or few[j]) and min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and (
+                if (((x ^ last[j]) | (y ^ second[j])).bit_count() <= MOST_DIFFERENT or short or few[j]) and min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and (
                         common := len(a & b)) >= SIMILARITY * (len(a) + len(b) - common):
                     links.append((ids[i], ids[j]))
                     reached.append(j)
@@ -282,15 +294,15 @@ def similar_links(ids: list[int], sketch: np.ndarray, shingles: list[set[int]])
 
 
 def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) of similar lines, from (set, id, sketch, line) rows sorted by set."""
+    """Links (a, b) of similar lines, from (set, id, line, sketch) rows sorted by set."""
     for table in whole_runs(small_batches(batches, 1 << 20)):
         ids, links = table.column(1).to_pylist(), []
-        sketch = table.column(2).to_numpy().view(np.uint64)
-        values, starts, ends = shingle_hashes(table.column(3).to_pylist())
+        sketch = sketch_columns(table, ["sketch", "next_bits"])
+        values, starts, ends = shingle_hashes(table.column(2).to_pylist())
         starts, ends = starts.tolist(), ends.tolist()
         for start, end in zip(*(x.tolist() for x in run_bounds(table.column(0).to_numpy()))):
             at = {ids[n]: n for n in range(start, end)}
-            links += similar_links(list(at), sketch[list(at.values())], [set(values[starts[n]:ends[n]].tolist()) for n in at.values()])
+            links += similar_links(list(at), sketch[:, list(at.values())], [set(values[starts[n]:ends[n]].tolist()) for n in at.values()])
         if links:
             a, b = zip(*links)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -309,19 +321,21 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs = df.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     lines = (docs.select("doc", F.posexplode(F.split("text", "\n")).alias("n", "line"))
              .where(F.btrim("line", F.lit(SPACE)) != "").select("doc", "n", F.xxhash64("line").alias("id")))
-    firsts = reliable_checkpoint(lines.groupBy("id").agg(F.min(F.struct("doc", "n")).alias("first")))
-    bands = docs.select("text").mapInArrow(band_rows, "band long, id long, sketch long")
+    firsts = lines.groupBy("id").agg(F.min(F.struct("doc", "n")).alias("first"), F.count(F.lit(1)).alias("places"))
+    bands = docs.select("text").mapInArrow(band_rows, "band long, id long, sketch long, next_bits long")
     members = reliable_checkpoint(bands.repartition("band").sortWithinPartitions("band", "id")
-                                  .mapInArrow(candidate_sets, "set long, id long, sketch long, share int, shares int").distinct())
+                                  .mapInArrow(candidate_sets, "set long, id long, sketch long, next_bits long, share int, shares int").distinct())
     # the same partitions serve the removal of copies and the join
-    links = (paired_shares(members.join(texts_of(docs, members), "id")).select("set", "id", "sketch", "line").repartition("set").sortWithinPartitions("set", "id")
+    links = (paired_shares(members.join(texts_of(docs, members), "id")).select("set", "id", "line", "sketch", "next_bits").repartition("set").sortWithinPartitions("set", "id")
              .mapInArrow(verified, "a long, b long"))
     roots = connected_components(links)
-    grouped = firsts.join(roots, firsts.id == roots.node, "left").select("id", "first", F.coalesce("root", "id").alias("root"))
+    # a line that stands in one place and is like no other stays there
+    grouped = reliable_checkpoint(firsts.join(roots, firsts.id == roots.node, "left").where("places > 1 or root is not null")
+                                  .select("id", "first", F.coalesce("root", "id").alias("root")))
     stays = grouped.groupBy("root").agg(F.min("first").alias("stays"))
     kept = grouped.join(stays, "root").select(F.col("id").alias("line_id"), "stays")
-    judged = lines.join(kept, lines.id == kept.line_id).select(
-        "doc", "n", F.when(~F.struct("doc", "n").eqNullSafe(F.col("stays")), F.col("n")).alias("gone"))
+    judged = lines.join(kept, lines.id == kept.line_id, "left").select(
+        "doc", "n", F.when(F.col("stays").isNotNull() & ~F.struct("doc", "n").eqNullSafe(F.col("stays")), F.col("n")).alias("gone"))
     found = judged.groupBy("doc").agg(F.count_distinct("n").alias("n_lines"), F.array_sort(F.collect_set("gone")).alias("removed"))
     return (docs.select("doc").distinct().join(found.withColumnRenamed("doc", "with_lines"), F.col("doc").eqNullSafe(F.col("with_lines")), "left")
             .select(F.col("doc").alias(id_col), F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),

@@ -246,6 +246,16 @@ def test_similar_lines_become_candidates():
     assert found >= 0.995 * len(pairs)
 
 
+def test_unlike_lines_in_one_band_are_told_apart():
+    """Lines of unrelated characters, made up for the test; a large corpus puts hundreds of them in one band."""
+    r = random.Random(34)
+    lines = ["".join(r.choice("abcdefghijklmnop ") for _ in range(r.randrange(100, 300))) for _ in range(2000)]
+    rows = pa.Table.from_batches(line_dedup.band_rows(iter([pa.RecordBatch.from_pydict({"text": lines})])))
+    one_band = rows.filter(np.arange(rows.num_rows) % line_dedup.BANDS == 0).set_column(0, "band", pa.array([7] * 2000, pa.int64())).sort_by("id")
+    listed = [*line_dedup.candidate_sets(iter(one_band.combine_chunks().to_batches()))]
+    assert sum(b.num_rows for b in listed) < 100
+
+
 def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
     r, lines = random.Random(32), sentences(33, 60, 15)
     texts = []

@@ -37,9 +37,9 @@ SHARE_CHARACTERS, LEAST_CHARACTERS = 1 << 20, 1 << 10
 #: with a similarity of 0.8 differ in 7 of 48 hashes on average and hardly ever in more than 20;
 #: unlike lines that share a band differ in about 32.  The number of unlike lines in a band grows
 #: with the corpus, so a sketch has to tell nearly all of them apart.  Signatures of lines under
-#: 60 characters vary too much for that, so those are close to all.
+#: 60 characters vary a little more, so those may differ in more hashes.
 SIGNED = np.uint64((1 << BANDS * ROWS) - 1)
-MOST_DIFFERENT, FEW_CHARACTERS = 20, 60
+MOST_DIFFERENT, SHORT_DIFFERENT, FEW_CHARACTERS = 20, 24, 60
 
 #: Runs of up to so many lines have all their pairs of sketches compared at once.
 SHORT_RUN = 512
@@ -180,7 +180,7 @@ def lengths(sketch: np.ndarray) -> np.ndarray:
 def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether lines with these sketches may be similar."""
     differ = np.bitwise_or.reduce(a ^ b, axis=0) & SIGNED
-    return (np.bitwise_count(differ) <= MOST_DIFFERENT) | (np.minimum(lengths(a), lengths(b)) < FEW_CHARACTERS)
+    return np.bitwise_count(differ) <= np.where(np.minimum(lengths(a), lengths(b)) < FEW_CHARACTERS, SHORT_DIFFERENT, MOST_DIFFERENT)
 
 
 def band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,7 +283,7 @@ def similar_links(ids: list[int], sketch: np.ndarray, shingles: list[set[int]])
             a, x, y, short, others = shingles[i], last[i], second[i], few[i], []
             for j in left:
                 b = shingles[j]
-                if (((x ^ last[j]) | (y ^ second[j])).bit_count() <= MOST_DIFFERENT or short or few[j]) and min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and (
+                if ((x ^ last[j]) | (y ^ second[j])).bit_count() <= (SHORT_DIFFERENT if short or few[j] else MOST_DIFFERENT) and min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and (
                         common := len(a & b)) >= SIMILARITY * (len(a) + len(b) - common):
                     links.append((ids[i], ids[j]))
                     reached.append(j)

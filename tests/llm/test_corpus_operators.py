@@ -246,6 +246,14 @@ def test_similar_lines_become_candidates():
     assert found >= 0.995 * len(pairs)
 
 
+def test_short_unlike_lines_are_told_apart():
+    lines = [line[:45] for line in sentences(22, 300)]
+    sketch = line_dedup.sketches(line_dedup.signatures(lines), lines)
+    assert not line_dedup.close(sketch[:, :150], sketch[:, 150:]).any()
+    longer = [line + "s" for line in lines]
+    assert line_dedup.close(sketch, line_dedup.sketches(line_dedup.signatures(longer), longer)).all()
+
+
 def test_unlike_lines_in_one_band_are_told_apart():
     """Lines of unrelated characters, made up for the test; a large corpus puts hundreds of them in one band."""
     r = random.Random(34)

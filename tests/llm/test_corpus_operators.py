@@ -416,6 +416,21 @@ def test_all_neighbouring_words_count_as_pairs():
     assert quality.text_statistics("a")[-1] == 0
 
 
+def test_quality_learns_from_every_label(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TREES", 12)
+    # made-up texts; only one in ten is junk, and each kind of junk is told by another statistic
+    texts = [t if i % 10 else ["#$% " * 9, "AB CD " * 9, "77 123 " * 9][i // 10 % 3] + t[:20] for i, t in enumerate(sentences(21, 900))]
+    docs = frame(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 > 0).cast("int").alias("quality"))
+    alone, shared = (quality.fit(docs, labels, "quality", local_rows=n) for n in (900, 50))
+    assert shared.base == alone.base == quality.first_score(810, 900)
+    rows = np.array([quality.text_statistics(t) for t in texts])
+    assert np.abs(alone.score(rows) - shared.score(rows)).max() < 0.1
+    assert ((shared.score(rows) >= 0.5) == (np.arange(900) % 10 > 0)).all()
+    one_kind = quality.fit(docs, labels.withColumn("quality", F.lit(1)), "quality", local_rows=50)
+    assert one_kind.score(rows[:1]) == pytest.approx(901 / 902)
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     found = quality.document_quality_job(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").toPandas()
     held = found[found.held_out]

@@ -13,11 +13,11 @@ offsets and the state, so a stopped query resumes without loss or double countin
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -176,34 +176,57 @@ def _start_quarantine(data: DataFrame, quarantine: str, checkpoint: str) -> Stre
 
 CHANGE_COLUMNS = ["user_id", "before", "after"]
 
+#: Groups of users whose counts are kept together; each costs one Python call in a micro-batch.
+USER_GROUPS = 512
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """user_id, n: actions of each user in a batch of rows, so a busy user sends few rows on."""
+    for batch in batches:
+        users, n = np.unique(batch.column(0).to_numpy(), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(users, pa.int64()), pa.array(n, pa.int64())], names=["user_id", "n"])
+
 
 def _count_changes(key, batches, state):
-    """Per user and micro-batch: the count before and after this batch's actions."""
-    before = state.get[0] if state.exists else 0
-    after = before + sum(len(b) for b in batches)
-    state.update((after,))
-    row = np.array([[key[0], before, after]], dtype=np.int64)
-    yield pd.DataFrame(row, columns=CHANGE_COLUMNS, copy=False)
+    """Per user and micro-batch: the count before and after this batch's actions.
+
+    The state of a group of users is their sorted ids and their counts.
+    """
+    users, counts = (np.frombuffer(x, np.int64) for x in (state.get if state.exists else (b"", b"")))
+    rows = pd.concat(batches).groupby("user_id")["n"].sum()
+    touched, added = rows.index.to_numpy(np.int64), rows.to_numpy(np.int64)
+    place = np.searchsorted(users, touched)
+    known = np.isin(touched, users)
+    before = np.zeros(len(touched), np.int64)
+    before[known] = counts[place[known]]
+    after = before + added
+    counts = counts.copy()
+    counts[place[known]] = after[known]
+    users, counts = (np.insert(old, place[~known], new[~known]) for old, new in ((users, touched), (counts, after)))
+    state.update((users.tobytes(), counts.tobytes()))
+    yield pd.DataFrame(dict(zip(CHANGE_COLUMNS, (touched, before, after))))
 
 
 def start_activity_report(spark: SparkSession, log: Log, landing: str, folder: str,
                           checkpoint: str, files_per_batch: int | None = None) -> list[StreamingQuery]:
     """Maintain the activity report of the log lines landing in ``landing``.
 
-    Each user's count is kept in the state store; every micro-batch emits, for the
+    Each user's count is kept in the state store, in groups of users; every micro-batch emits, for the
     users it touched, the count before and after it.  Those changes upsert the
     per-user table ``folder/users`` and become histogram deltas (+1 user at the new
     count, -1 at the old one) stored under ``folder/deltas/batch=<id>``; the report
     after a batch is the sum of all deltas, which has one row per action count.  So
-    a batch costs in proportion to its own lines and the histogram, never to the
-    number of users seen so far.  Bad lines go to ``folder/quarantine``.
+    a batch costs in proportion to its own lines and the histogram; of the users seen so
+    far it only copies 16 bytes each.  Bad lines go to ``folder/quarantine``.
     """
     at = locate_first_line(log)
     lines = _source(spark, landing, LOG_LINE_SCHEMA, files_per_batch)
     data = drop_first_line(log, lines, mask=False, at=at)
     keyed = user_keys(data).where(F.col("user_id").isNotNull())
-    changes = keyed.groupBy("user_id").applyInPandasWithState(
-        _count_changes, "user_id long, before long, after long", "n long",
+    counted = (keyed.select("user_id").mapInArrow(_partial_counts, "user_id long, n long")
+               .withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS))))
+    changes = counted.groupBy("users").applyInPandasWithState(
+        _count_changes, "user_id long, before long, after long", "ids binary, counts binary",
         "update", GroupStateTimeout.NoTimeout)
     users = upsert_batches(f"{folder}/users")
 

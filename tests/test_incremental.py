@@ -4,6 +4,7 @@ import datetime
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyspark.operators.tokenize import count_words, tokenize
@@ -110,6 +111,21 @@ def test_streaming_report_follows_every_batch(spark):
     assert sorted(r.line for r in bad.collect()) == sorted(BAD[:2])
 
 
+def test_counts_of_a_group_of_users_change_in_one_call():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+    first = [pd.DataFrame({"user_id": [9, -3, 9], "n": [2, 1, 1]}), pd.DataFrame({"user_id": [9], "n": [4]})]
+    found = [df.to_numpy().tolist() for df in streams._count_changes((0,), iter(first), state)]
+    assert found == [[[-3, 0, 1], [9, 0, 7]]]
+    found = [df.to_numpy().tolist() for df in streams._count_changes((0,), iter([pd.DataFrame({"user_id": [5, 9, 12], "n": [1, 1, 3]})]), state)]
+    assert found == [[[5, 0, 1], [9, 7, 8], [12, 0, 3]]]
+
+
 def test_streaming_user_counts_read_each_file_once(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     log = make_log(spark, [(1, "log/a.tsv", LINES[:4]), (2, "log/b.tsv", LINES[4:] + BAD[:3])])

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.plans import paths, patterns
 
@@ -96,3 +97,24 @@ def test_common_paths_match_all_subsequences(spark, seed):
     visits = spark.createDataFrame(rows, "user_id long, category string, place long").repartition(5)
     assert set(map(tuple, paths.common_paths(visits).collect())) == expected
     assert paths.common_paths(visits.limit(0)).collect() == []
+
+
+def held_paths(visited):
+    found = {()}
+    for c in visited:
+        found |= {p + (c,) for p in found if len(p) < 4 and p[-1:] != (c,)}
+    return found
+
+
+def test_a_busy_user_is_thinned_to_the_searches_that_decide(spark):
+    r = random.Random(5)
+    for size in (0, 1, 2, 30, 3000):
+        visited = [r.choice("aaaabbcde") for _ in range(size)]
+        thinned = paths.thin(visited)
+        assert held_paths(thinned) == held_paths(visited) and len(thinned) <= 2 * 5 * 5
+    # some paths only come about where the thinned texts of different days meet
+    visited = [r.choice("abc") for _ in range(2500)] + ["d", "e"] + [r.choice("ab") for _ in range(2500)]
+    rows = [(1, c, n) for n, c in enumerate(visited)]
+    visits = spark.createDataFrame(rows, "user_id long, category string, place long").repartition(5)
+    found = paths.common_paths(visits, part=F.floor(F.col("place") / 2501))
+    assert {tuple(row.path.split("\t")) for row in found.collect()} == {p for p in held_paths(visited) if len(p) > 1}

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ from tallyspark.session import broadcast_if_bounded, reliable_checkpoint, work_d
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 PACKED = np.array((1, *COUNTS))
 
-#: Pieces of text that a Python worker remembers, and marks that may follow a word.
-KNOWN_PIECES, MARKS = 500_000, ".,;:!?"
+#: Marks that may follow a word.
+MARKS = ".,;:!?"
 
 #: Ids in a block, and in a chunk at least, unless the file ends.
 BLOCK, CHUNK = 1024, 1 << 18
@@ -120,57 +121,75 @@ def unpack_ids(blocks: np.ndarray, words: np.ndarray, first: int, last: int) ->
 class Encoder:
     """Token ids of whole texts by the tokenizers library.
 
-    Vocabularies that mark the ends of words drop white space and encode each run of letters
-    alone.  Such texts are cut at spaces and line breaks, and pieces that come again are
-    looked up; new words are encoded together, and their marked last tokens part them again.
+    Vocabularies that mark the ends of words drop white space, lower-case A-Z and encode each run
+    of letters alone.  Such texts are cut at spaces and line breaks, and pieces that occur more
+    than once are encoded once.  Words are encoded together, and their marked last tokens part
+    them again.
     """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # for lines of one lower-case ASCII word each, which need no other preparation
+        self.of_words = Tokenizer.from_str(self.tokenizer.to_str())
+        self.of_words.normalizer, self.of_words.pre_tokenizer = None, CharDelimiterSplit("\n")
         suffix = json.loads(spec)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab() if suffix else {}
         self.ends = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.known = {"": b""}
 
     def library_ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", f.ids).tobytes() for f in found]
 
-    def learn(self, pieces: set[str]) -> None:
-        known = self.known
-        words = {}
-        for piece in pieces:
-            word = piece.rstrip(MARKS)
-            if word.isalpha():
-                words[piece] = word.lower() if word.isascii() else word, piece[len(word):]
-        new = list({word for word, _ in words.values()} - known.keys())
-        [joined] = self.library_ids([" ".join(new)])
-        ends = np.flatnonzero(self.ends[np.frombuffer(joined, "<u4")]) * 4 + 4
-        alone = {marks for _, marks in words.values()} | (pieces - words.keys())
-        if len(ends) == len(new):
-            at = [0, *ends.tolist()]
-            known.update(zip(new, (joined[a:b] for a, b in zip(at, at[1:]))))
-        else:
-            alone.update(new)
-        alone = list(alone - known.keys())
-        known.update(zip(alone, self.library_ids(alone)))
-        for piece, (word, marks) in words.items():
-            known[piece] = known[word] + known[marks]
+    def word_ids(self, tokenizer, words: list[str], between: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters one after the other, and how many each has; one may be empty."""
+        [joined] = tokenizer.encode_batch_fast([between.join(words)], add_special_tokens=False)
+        ids = np.array(joined.ids, np.uint32)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        sizes = np.array([len(word) for word in words], np.int64)
+        if len(ends) != np.count_nonzero(sizes):
+            return self.other_ids(words)
+        sizes[sizes > 0] = np.diff(ends, prepend=0)
+        return ids, sizes
+
+    def other_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.library_ids(texts)
+        return np.frombuffer(b"".join(found), np.uint32), np.array([len(f) // 4 for f in found], np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text."""
         if not len(self.ends):
             return self.library_ids(texts)
-        if len(self.known) > KNOWN_PIECES:
-            self.known = {"": b""}
-        pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*pieces) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        cut = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        pieces = cut.flatten().dictionary_encode()
+        # each piece is a word, ASCII or not, and the marks after it, or no word and other text
+        distinct = pieces.dictionary
+        word = pc.ascii_rtrim(distinct, MARKS)
+        # in lower case, the capital I with a dot ends with a mark that joins those after it
+        letters = pc.and_not(pc.utf8_is_alpha(word), pc.match_substring(word, "\u0130"))
+        ascii_only = pc.string_is_ascii(word)
+        marks = pc.replace_substring_regex(distinct, f"(?s)^.*?([{MARKS}]*)$", r"\1")
+        short, wide, others = (c.dictionary_encode() for c in (
+            pc.ascii_lower(pc.if_else(pc.and_(letters, ascii_only), word, "")),
+            pc.if_else(pc.and_not(letters, ascii_only), word, ""), pc.if_else(letters, marks, distinct)))
+        found = [self.word_ids(self.of_words, short.dictionary.to_pylist(), "\n"),
+                 self.word_ids(self.tokenizer, wide.dictionary.to_pylist(), " "), self.other_ids(others.dictionary.to_pylist())]
+        ids, sizes = (np.concatenate(both) for both in zip(*found))
+        sizes = sizes.astype(np.int32)
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        parts = np.stack([short.indices.to_numpy(), wide.indices.to_numpy() + len(short.dictionary),
+                          others.indices.to_numpy() + len(short.dictionary) + len(wide.dictionary)], axis=1)
+        used = parts[pieces.indices.to_numpy()].ravel()
+        lengths = sizes[used]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        joined = ids[np.repeat(starts[used] - ends + lengths, lengths) + np.arange(lengths.sum(), dtype=np.int32)]
+        bounds = np.append(0, ends)[cut.offsets.to_numpy() * parts.shape[1]].tolist()
+        return [joined[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 _ENCODERS: dict[int, Encoder] = {}
@@ -217,7 +236,7 @@ def write_token_files(docs: DataFrame, dest: str, vocabulary: str, end_id: int |
             row, size = _chunk(part, number, first, keys, ids)
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, columns)], schema=columns), size
 
-        for batch in small_batches(batches, 3 << 20):
+        for batch in small_batches(batches):
             part = batch.column(2)[0].as_py()
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for key, packed in zip(batch.column(0).to_pylist(), encoder.encode(texts)):

@@ -46,3 +46,10 @@ def test_no_documents_give_no_rows(spark, scratch):
     df = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(df, f"{scratch}/none", tokenizer_file("word_bpe_49k.json"))
     assert token_files.read_token_files(spark, f"{scratch}/none").collect() == []
+
+
+def test_words_encoded_together_equal_whole_texts():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    texts = ["", "İ!? a", "The the, THE\nété! Été don't", "á e\t1x (b)..", "<|endoftext|> ÉTÉ,,", " \n "]
+    assert encoder.encode(texts) == encoder.library_ids(texts)

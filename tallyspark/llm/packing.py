@@ -132,7 +132,8 @@ class TokenCounter:
             if text and not text[0].isspace() and not text[-1].isspace():
                 alone[piece] = text if piece[0] == LINE else " " + text
         new = list({word for word, _ in words.values()})
-        ids = np.array(self.tokenizer.encode(" " + " ".join(new), add_special_tokens=False).ids if new else [], np.int64)
+        [joined] = self.tokenizer.encode_batch_fast([" " + " ".join(new) if new else ""], add_special_tokens=False)
+        ids = np.array(joined.ids, np.int64)
         starts = np.flatnonzero(self.begins[ids])
         sizes = np.diff(np.append(starts, len(ids))).tolist() if len(starts) == len(new) else self.lengths([" " + w for w in new])
         marks = list({marks for _, marks in words.values()})

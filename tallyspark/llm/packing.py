@@ -10,9 +10,12 @@ takes as many pieces as the budget allows.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.subwords import WordModel, word_and_marks
 from tallyspark.llm.tables import map_texts, read_table, tokenizer_file
 from tallyspark.session import reliable_checkpoint
 
@@ -22,13 +25,6 @@ CONTEXT, BUDGET, BUCKETS = 2048, 32_768, 12
 #: Full batches in a share of a bucket, about; only the last batch of a share isn't full.
 SHARE_BATCHES = 32
 
-#: Marks that may follow a word, a character that stands for the start of a line, and the one
-#: that byte-level vocabularies write for a space.
-MARKS, LINE, SPACE_CHAR = ".,;:!?", "\0", "Ġ"
-
-#: Pieces of text that a Python worker remembers, and texts that it cuts at once.
-KNOWN_PIECES, AT_ONCE = 300_000, 256
-
 
 def best_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` length ranges with the least padding in all.
@@ -101,8 +97,7 @@ class TokenCounter:
 
     Where single spaces and line breaks separate the words, each word with the space before it
     is encoded alone, and a line break between two words is one token.  Such texts are cut
-    there, and pieces that come again are looked up.  New words are encoded together; the
-    tokens that begin with a space part them again.  Other texts are encoded whole.
+    there, and each distinct piece is counted once.  Other texts are encoded whole.
     """
 
     def __init__(self, spec: str):
@@ -111,49 +106,53 @@ class TokenCounter:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.begins[[i for token, i in vocabulary.items() if token.startswith(SPACE_CHAR)]] = True
+        self.model = WordModel(spec)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, int] = {}
-
-    def lengths(self, texts: list[str]) -> list[int]:
-        return [len(found) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, pieces: set[str]) -> None:
-        """Count the tokens of pieces without white space at their ends; the first of a line begins with LINE."""
-        words, alone = {}, {}
-        for piece in pieces:
-            word = piece.rstrip(MARKS)
-            if word.isalpha():
-                words[piece] = word, piece[len(word):]
-                continue
-            text = piece.removeprefix(LINE)
-            if text and not text[0].isspace() and not text[-1].isspace():
-                alone[piece] = text if piece[0] == LINE else " " + text
-        new = list({word for word, _ in words.values()})
-        [joined] = self.tokenizer.encode_batch_fast([" " + " ".join(new) if new else ""], add_special_tokens=False)
-        ids = np.array(joined.ids, np.int64)
-        starts = np.flatnonzero(self.begins[ids])
-        sizes = np.diff(np.append(starts, len(ids))).tolist() if len(starts) == len(new) else self.lengths([" " + w for w in new])
-        marks = list({marks for _, marks in words.values()})
-        size, more = dict(zip(new, sizes)), dict(zip(marks, self.lengths(marks)))
-        self.known.update((piece, size[word] + more[rest]) for piece, (word, rest) in words.items())
-        self.known.update(zip(alone, self.lengths(list(alone.values()))))
+
+    def lengths(self, texts: list[str]) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(map(len, found), np.int64, len(texts))
+
+    def word_lengths(self, words: list[str]) -> np.ndarray:
+        """Tokens of words of letters, each with a space before it."""
+        found = self.model.encode(words)
+        return self.lengths([" " + word for word in words]) if found is None else found[1]
+
+    def piece_lengths(self, pieces: pa.Array) -> np.ndarray:
+        """Tokens of pieces with the space before them, or the line break that they begin with.
+
+        Pieces with other white space at an end, or without text, can't be counted alone and get -1.
+        """
+        first = pc.starts_with(pieces, "\n")
+        text = pc.ascii_ltrim(pieces, "\n")
+        word, marks = word_and_marks(text)
+        letters = pc.and_not(pc.utf8_is_alpha(word), first)
+        alone = pc.and_not(pc.and_not(pc.equal(text, pc.utf8_trim_whitespace(text)), pc.equal(text, "")), letters)
+        words, marks = word.filter(letters).dictionary_encode(), marks.filter(letters).dictionary_encode()
+        out = np.full(len(pieces), -1, np.int64)
+        out[letters.to_numpy(zero_copy_only=False)] = (
+            self.word_lengths(words.dictionary.to_pylist())[words.indices.to_numpy()]
+            + self.lengths(marks.dictionary.to_pylist())[marks.indices.to_numpy()])
+        out[alone.to_numpy(zero_copy_only=False)] = self.lengths(
+            [piece if piece[0] == "\n" else " " + piece for piece in pieces.filter(alone).to_pylist()])
+        return out
 
     def counts(self, texts: list[str]) -> list[int]:
-        if len(self.known) > KNOWN_PIECES:
-            self.known = {}
-        cut = [(LINE + text.replace("\n", " " + LINE)).split(" ") for text in texts]
-        self.learn(set().union(*cut) - self.known.keys())
-        found = []
-        for text, pieces in zip(texts, cut):
-            try:
-                plain = LINE not in text and not any(token in text for token in self.added)
-                found.append(sum(map(self.known.__getitem__, pieces)) + text.count("\n") if plain else self.lengths([text])[0])
-            except KeyError:
-                found.append(self.lengths([text])[0])
-        return found
+        if not texts:
+            return []
+        # a line break is put before each text, too
+        lines = pc.replace_substring(pa.array(["\n" + text for text in texts], pa.large_string()), "\n", " \n")
+        cut = pc.split_pattern(pc.utf8_slice_codeunits(lines, 1), " ")
+        pieces = cut.flatten().dictionary_encode()
+        found = self.piece_lengths(pieces.dictionary)[pieces.indices.to_numpy()]
+        starts = cut.offsets.to_numpy()[:-1]
+        out = np.add.reduceat(found, starts) - 1
+        whole = np.minimum.reduceat(found, starts) < 0
+        for token in self.added:
+            whole |= pc.match_substring(lines, token.replace("\n", " \n")).to_numpy(zero_copy_only=False)
+        at = np.flatnonzero(whole)
+        out[at] = self.lengths([texts[i] for i in at.tolist()])
+        return out.tolist()
 
 
 _COUNTERS: dict[int, TokenCounter] = {}
@@ -175,7 +174,7 @@ def with_lengths(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     def make():
         counter = _counter(spec.value)
-        return lambda texts: [[n for i in range(0, len(texts), AT_ONCE) for n in counter.counts(texts[i:i + AT_ONCE])]]
+        return lambda texts: [counter.counts(texts)]
 
     return map_texts(docs.select("doc_id", "text"), "text", make, "n_tokens long").select("doc_id", "n_tokens")
 

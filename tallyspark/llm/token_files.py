@@ -20,8 +20,10 @@ Each row of the stored table is a chunk of whole documents that follow each othe
 from __future__ import annotations
 
 import json
+import sys
 from array import array
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.subwords import WordModel, word_and_marks
 from tallyspark.llm.tables import read_table, small_batches, tokenizer_file
 from tallyspark.session import broadcast_if_bounded, reliable_checkpoint, work_dir
 
@@ -37,9 +40,6 @@ from tallyspark.session import broadcast_if_bounded, reliable_checkpoint, work_d
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 PACKED = np.array((1, *COUNTS))
 
-#: Marks that may follow a word.
-MARKS = ".,;:!?"
-
 #: Ids in a block, and in a chunk at least, unless the file ends.
 BLOCK, CHUNK = 1024, 1 << 18
 
@@ -123,39 +123,37 @@ class Encoder:
 
     Vocabularies that mark the ends of words drop white space, lower-case A-Z and encode each run
     of letters alone.  Such texts are cut at spaces and line breaks, and pieces that occur more
-    than once are encoded once.  Words are encoded together, and their marked last tokens part
-    them again.
+    than once are encoded once.
     """
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # for lines of one lower-case ASCII word each, which need no other preparation
-        self.of_words = Tokenizer.from_str(self.tokenizer.to_str())
-        self.of_words.normalizer, self.of_words.pre_tokenizer = None, CharDelimiterSplit("\n")
-        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
-        vocabulary = self.tokenizer.get_vocab() if suffix else {}
-        self.ends = np.zeros(max(vocabulary.values(), default=-1) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.model = WordModel(spec) if json.loads(spec)["model"].get("end_of_word_suffix") else None
+        # letters that become a letter and a mark, which joins the marks after it
+        self.parted = "[" + "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalpha() and not normalize("NFC", c).lower().isalpha()) + "]"
 
     def library_ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", f.ids).tobytes() for f in found]
 
-    def word_ids(self, tokenizer, words: list[str], between: str) -> tuple[np.ndarray, np.ndarray]:
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words of letters one after the other, and how many each has; one may be empty."""
-        [joined] = tokenizer.encode_batch_fast([between.join(words)], add_special_tokens=False)
-        ids = np.array(joined.ids, np.uint32)
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        sizes = np.array([len(word) for word in words], np.int64)
-        if len(ends) != np.count_nonzero(sizes):
+        held = [word for word in words if word]
+        # ASCII words are in lower case already
+        wide = [i for i, word in enumerate(held) if not word.isascii()]
+        if wide:
+            for i, word in zip(wide, self.tokenizer.normalizer.normalize_str(" ".join([held[i] for i in wide])).split(" ")):
+                held[i] = word
+        found = self.model.encode(held)
+        if found is None:
             return self.other_ids(words)
-        sizes[sizes > 0] = np.diff(ends, prepend=0)
-        return ids, sizes
+        sizes = np.array([word != "" for word in words], np.int64)
+        sizes[sizes > 0] = found[1]
+        return found[0], sizes
 
     def other_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = self.library_ids(texts)
@@ -163,27 +161,21 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text."""
-        if not len(self.ends):
+        if self.model is None:
             return self.library_ids(texts)
         cut = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
         pieces = cut.flatten().dictionary_encode()
-        # each piece is a word, ASCII or not, and the marks after it, or no word and other text
+        # each piece is a word and the marks after it, or no word and other text
         distinct = pieces.dictionary
-        word = pc.ascii_rtrim(distinct, MARKS)
-        # in lower case, the capital I with a dot ends with a mark that joins those after it
-        letters = pc.and_not(pc.utf8_is_alpha(word), pc.match_substring(word, "\u0130"))
-        ascii_only = pc.string_is_ascii(word)
-        marks = pc.replace_substring_regex(distinct, f"(?s)^.*?([{MARKS}]*)$", r"\1")
-        short, wide, others = (c.dictionary_encode() for c in (
-            pc.ascii_lower(pc.if_else(pc.and_(letters, ascii_only), word, "")),
-            pc.if_else(pc.and_not(letters, ascii_only), word, ""), pc.if_else(letters, marks, distinct)))
-        found = [self.word_ids(self.of_words, short.dictionary.to_pylist(), "\n"),
-                 self.word_ids(self.tokenizer, wide.dictionary.to_pylist(), " "), self.other_ids(others.dictionary.to_pylist())]
+        word, marks = word_and_marks(distinct)
+        letters = pc.and_not(pc.utf8_is_alpha(word), pc.match_substring_regex(word, self.parted))
+        words, others = (c.dictionary_encode() for c in (
+            pc.ascii_lower(pc.if_else(letters, word, "")), pc.if_else(letters, marks, distinct)))
+        found = [self.word_ids(words.dictionary.to_pylist()), self.other_ids(others.dictionary.to_pylist())]
         ids, sizes = (np.concatenate(both) for both in zip(*found))
         sizes = sizes.astype(np.int32)
         starts = np.cumsum(sizes, dtype=np.int32) - sizes
-        parts = np.stack([short.indices.to_numpy(), wide.indices.to_numpy() + len(short.dictionary),
-                          others.indices.to_numpy() + len(short.dictionary) + len(wide.dictionary)], axis=1)
+        parts = np.stack([words.indices.to_numpy(), others.indices.to_numpy() + len(words.dictionary)], axis=1)
         used = parts[pieces.indices.to_numpy()].ravel()
         lengths = sizes[used]
         ends = np.cumsum(lengths, dtype=np.int32)

@@ -53,3 +53,10 @@ def test_words_encoded_together_equal_whole_texts():
         encoder = token_files.Encoder(f.read())
     texts = ["", "İ!? a", "The the, THE\nété! Été don't", "á e\t1x (b)..", "<|endoftext|> ÉTÉ,,", " \n "]
     assert encoder.encode(texts) == encoder.library_ids(texts)
+
+
+def test_letters_that_fall_into_a_letter_and_a_mark():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    texts = ["\ufb1d. \ufb1d", "\u0958!? \u0130,", "e\u0301. \u2126."]
+    assert encoder.encode(texts) == encoder.library_ids(texts)

@@ -58,8 +58,8 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
-    values = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
-    for i in range(SHINGLE):
+    values = codes[:len(codes) - SHINGLE + 1].copy()
+    for i in range(1, SHINGLE):
         values *= np.uint64(0x100000001B3)
         values += codes[i:len(codes) - SHINGLE + 1 + i]
     values ^= values >> np.uint64(29)
@@ -79,13 +79,17 @@ def signatures(lines: list[str]) -> np.ndarray:
     size = BANDS * ROWS
     values, starts, ends = shingle_hashes(lines)
     lengths = np.diff(np.append(starts, len(values)))
-    place = (values >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
-    place = place.astype(np.int64) + np.repeat(np.arange(len(starts)) * size, lengths)
-    inside = np.ones(len(values), bool)
+    place = values >> np.uint64(32)
+    place *= np.uint64(size)
+    place >>= np.uint64(32)
+    place = place.view(np.int64)
+    place += np.repeat(np.arange(len(starts)) * size, lengths)
+    lower = values.astype(np.uint32)
+    # the largest value never wins a place
     for i in range(SHINGLE - 1):
-        inside[ends[:-1] + i] = False
+        lower[ends[:-1] + i] = 2 ** 32 - 1
     flat = np.full(len(starts) * size, 2 ** 32 - 1, np.uint32)
-    np.minimum.at(flat, place[inside], values[inside].astype(np.uint32))
+    np.minimum.at(flat, place, lower)
     out = flat.reshape(-1, size)
     empty = out == 2 ** 32 - 1
     other = np.random.default_rng(3)
@@ -101,7 +105,7 @@ def signatures(lines: list[str]) -> np.ndarray:
 def new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, str]]:
     """The lines of texts by their id, those that hold a shingle, mostly once for each task."""
     seen: set[int] = set()
-    for batch in small_batches(batches, 1 << 19):
+    for batch in small_batches(batches, 1 << 17):
         lines = {}
         for text in batch.column(0).to_pylist():
             for line in (text or "").split("\n"):
@@ -163,9 +167,10 @@ def sketches(signed: np.ndarray, lines: list[str]) -> np.ndarray:
     """The sketches of lines with these signatures, a column for each."""
     out = np.zeros((2, len(lines)), np.uint64)
     out[0] = np.fromiter((min(len(line) // 4, 65535) for line in lines), np.uint64, len(lines)) << np.uint64(BANDS * ROWS)
-    for i in range(BANDS * ROWS):
-        for bit in range(2):
-            out[bit] |= (signed[:, i] >> np.uint32(bit) & np.uint32(1)).astype(np.uint64) << np.uint64(i)
+    for bit in range(2):
+        packed = np.zeros((len(lines), 8), np.uint8)
+        packed[:, :BANDS * ROWS // 8] = np.packbits(signed >> np.uint32(bit) & np.uint32(1), axis=1, bitorder="little")
+        out[bit] |= packed.view("<u8").ravel()
     return out
 
 
@@ -270,25 +275,43 @@ def paired_shares(members: DataFrame) -> DataFrame:
         "set", F.when(F.col("shares") == 1, F.col("set")).otherwise(pair)).drop("share", "shares", "other")
 
 
-def similar_links(ids: list[int], sketch: np.ndarray, shingles: list[set[int]]) -> list[tuple[int, int]]:
+def shingle_sets(lines: list[str]) -> tuple[list[np.ndarray], int]:
+    """Each line's distinct shingles, numbered from 0 over all lines, and how many there are in all."""
+    values, starts, ends = shingle_hashes(lines)
+    sizes = ends - starts
+    bounds = np.cumsum(sizes)
+    inside = np.arange(bounds[-1]) + np.repeat(starts - bounds + sizes, sizes)
+    distinct, numbers = np.unique(values[inside], return_inverse=True)
+    of_lines = np.sort(numbers + np.repeat(np.arange(len(lines)) * len(distinct), sizes))
+    of_lines = of_lines[np.append(True, of_lines[1:] != of_lines[:-1])]
+    line, numbers = np.divmod(of_lines, len(distinct))
+    return np.split(numbers, np.searchsorted(line, np.arange(1, len(lines)))), len(distinct)
+
+
+def similar_links(ids: list[int], sketch: np.ndarray, shingles: list[np.ndarray], marked: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all lines whose shingle sets are similar enough.
 
-    A line that has been reached is not compared with other reached ones.
+    A line that has been reached is not compared with other reached ones.  ``marked`` has a
+    place for each shingle, all of them false before and after.
     """
-    left, links = list(range(len(ids))), []
+    left, links, sizes = list(range(len(ids))), [], list(map(len, shingles))
     (last, second), few = (sketch & SIGNED).tolist(), (lengths(sketch) < FEW_CHARACTERS).tolist()
     while left:
         reached = [left.pop()]
         for i in reached:
-            a, x, y, short, others = shingles[i], last[i], second[i], few[i], []
+            if not left:
+                break
+            a, x, y, short, others = sizes[i], last[i], second[i], few[i], []
+            marked[shingles[i]] = True
             for j in left:
-                b = shingles[j]
-                if ((x ^ last[j]) | (y ^ second[j])).bit_count() <= (SHORT_DIFFERENT if short or few[j] else MOST_DIFFERENT) and min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and (
-                        common := len(a & b)) >= SIMILARITY * (len(a) + len(b) - common):
+                b = sizes[j]
+                if ((x ^ last[j]) | (y ^ second[j])).bit_count() <= (SHORT_DIFFERENT if short or few[j] else MOST_DIFFERENT) and min(a, b) >= SIMILARITY * max(a, b) and (
+                        common := np.count_nonzero(marked[shingles[j]])) >= SIMILARITY * (a + b - common):
                     links.append((ids[i], ids[j]))
                     reached.append(j)
                 else:
                     others.append(j)
+            marked[shingles[i]] = False
             left = others
     return links
 
@@ -298,11 +321,11 @@ def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_runs(small_batches(batches, 1 << 20)):
         ids, links = table.column(1).to_pylist(), []
         sketch = sketch_columns(table, ["sketch", "next_bits"])
-        values, starts, ends = shingle_hashes(table.column(2).to_pylist())
-        starts, ends = starts.tolist(), ends.tolist()
+        shingles, size = shingle_sets(table.column(2).to_pylist())
+        marked = np.zeros(size, bool)
         for start, end in zip(*(x.tolist() for x in run_bounds(table.column(0).to_numpy()))):
             at = {ids[n]: n for n in range(start, end)}
-            links += similar_links(list(at), sketch[:, list(at.values())], [set(values[starts[n]:ends[n]].tolist()) for n in at.values()])
+            links += similar_links(list(at), sketch[:, list(at.values())], [shingles[n] for n in at.values()], marked)
         if links:
             a, b = zip(*links)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])

@@ -246,6 +246,17 @@ def test_similar_lines_become_candidates():
     assert found >= 0.995 * len(pairs)
 
 
+def test_numbered_shingles_have_the_overlaps_of_the_lines():
+    r = random.Random(9)
+    lines = ["".join(r.choice("ab") for _ in range(r.randrange(5, 40))) for _ in range(60)]
+    numbered, size = line_dedup.shingle_sets(lines)
+    assert size == len(set().union(*map(shingle_set, lines)))
+    for line, numbers in zip(lines, numbered):
+        assert len({*numbers.tolist()}) == len(numbers)
+        for other, others in zip(lines, numbered):
+            assert len(np.intersect1d(numbers, others)) == len(shingle_set(line) & shingle_set(other))
+
+
 def test_short_unlike_lines_are_told_apart():
     lines = [line[:45] for line in sentences(22, 300)]
     sketch = line_dedup.sketches(line_dedup.signatures(lines), lines)
